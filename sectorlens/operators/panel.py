@@ -53,7 +53,8 @@ def sector_name_matching(valuation_names: DataFrame, price_names: DataFrame) ->
     )
 
 
-def align_panels(valuations: DataFrame, closes: DataFrame) -> DataFrame:
+def align_panels(valuations: DataFrame, closes: DataFrame, valuation_keys: DataFrame | None = None,
+                 close_keys: DataFrame | None = None) -> DataFrame:
     """Dense aligned grid ``(universe_id, sector, trade_date, pbr, close)``.
 
     ``valuations``: current rows ``(universe_id, index_name, trade_date, pbr)``.
@@ -62,19 +63,27 @@ def align_panels(valuations: DataFrame, closes: DataFrame) -> DataFrame:
     dates are the market's valuation dates intersected with its close dates.
     Every (sector, date) cell of a market is a row, missing values as null.
     The grid is per market, so its size is bounded by sectors x trading days.
+
+    ``valuation_keys`` / ``close_keys`` optionally give the same
+    ``(universe_id, raw_name, trade_date)`` key sets straight from the landed
+    tables; name and date sets then come from cheap distincts (collapsed by
+    map-side partial aggregation) instead of re-running the current-row
+    aggregates for each of them.
     """
     v = valuations.select(
         "universe_id", F.col("index_name").alias("raw_name"), "trade_date", "pbr"
     )
     c = closes.select("universe_id", F.col("etf_name").alias("raw_name"), "trade_date", "close")
 
-    matching = sector_name_matching(v, c)
+    vk = v if valuation_keys is None else valuation_keys
+    ck = c if close_keys is None else close_keys
+    matching = sector_name_matching(vk, ck)
     sectors = matching.filter((F.col("side") == "both") & ~F.col("collision")).select(
         "universe_id", "sector"
     )
     dates = (
-        v.select("universe_id", "trade_date").distinct()
-        .join(c.select("universe_id", "trade_date").distinct(), ["universe_id", "trade_date"], "inner")
+        vk.select("universe_id", "trade_date").distinct()
+        .join(ck.select("universe_id", "trade_date").distinct(), ["universe_id", "trade_date"], "inner")
     )
     grid = sectors.join(dates, "universe_id", "inner")
 

@@ -18,17 +18,61 @@ def series_window(keys: list[str], order: str = "trade_date") -> Window:
     return Window.partitionBy(*keys).orderBy(order)
 
 
-def rolling_zscore(x: Column, keys: list[str], window: int = YEAR_ROWS,
-                   order: str = "trade_date", eps: float = ZSCORE_EPS) -> Column:
-    """``(x - mean) / (std + eps)`` over the last ``window`` rows, current included.
+def with_rolling_moments(df: DataFrame, keys: list[str], x: str, window: int = YEAR_ROWS,
+                         order: str = "trade_date", prefix: str = "_rm") -> DataFrame:
+    """Add ``<prefix>_n, <prefix>_mean, <prefix>_std``: count, mean and sample std of the
+    non-null ``x`` among the last ``window`` rows of each series (current included).
+
+    A sliding frame makes Spark re-aggregate every frame (rows x window
+    updates).  Instead each series is cut into blocks of ``window`` rows; the
+    frame ending at row t is the running prefix of t's block plus the suffix of
+    the previous block starting at row t - window + 1.  Prefix and suffix
+    moments are running aggregates (one pass each, partitioned by series and
+    block, so no extra shuffle), and the two parts are merged with the
+    pairwise update of Chan, Golub and LeVeque, which has no cancellation of
+    large running sums.  The result is exact up to rounding and O(rows).
+    """
+    pos, blk = f"{prefix}_pos", f"{prefix}_blk"
+    d = df.withColumn(pos, F.row_number().over(series_window(keys, order)) - 1)
+    d = d.withColumn(blk, F.floor(F.col(pos) / window))
+    grow = Window.partitionBy(*keys, blk).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    back = Window.partitionBy(*keys, blk).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    xc = F.col(x)
+    d = d.select(
+        "*",
+        F.count(xc).over(grow).alias("_pn"), F.avg(xc).over(grow).alias("_pm"), F.var_pop(xc).over(grow).alias("_pv"),
+    ).select(
+        "*",
+        F.count(xc).over(back).alias("_sn"), F.avg(xc).over(back).alias("_sm"), F.var_pop(xc).over(back).alias("_sv"),
+    )
+    w = series_window(keys, order)
+    use_tail = (F.col(pos) % window != window - 1)
+    tn = F.when(use_tail, F.lag("_sn", window - 1).over(w))
+    tm = F.when(use_tail, F.lag("_sm", window - 1).over(w))
+    tv = F.when(use_tail, F.lag("_sv", window - 1).over(w))
+    d = d.select("*", F.coalesce(tn, F.lit(0)).alias("_tn"), tm.alias("_tm"), tv.alias("_tv"))
+    pn, tn_, pm, tm_ = F.col("_pn"), F.col("_tn"), F.col("_pm"), F.col("_tm")
+    n = pn + tn_
+    p_m2 = F.coalesce(F.col("_pv") * pn, F.lit(0.0))
+    t_m2 = F.coalesce(F.col("_tv") * tn_, F.lit(0.0))
+    both = (pn > 0) & (tn_ > 0)
+    mean = (F.when(both, pm + (tm_ - pm) * tn_ / n).when(pn > 0, pm).when(tn_ > 0, tm_))
+    m2 = F.when(both, p_m2 + t_m2 + (tm_ - pm) * (tm_ - pm) * pn * tn_ / n).otherwise(p_m2 + t_m2)
+    std = F.when(n >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1)))
+    out = d.withColumn(f"{prefix}_n", n).withColumn(f"{prefix}_mean", mean).withColumn(f"{prefix}_std", std)
+    return out.drop(pos, blk, "_pn", "_pm", "_pv", "_sn", "_sm", "_sv", "_tn", "_tm", "_tv")
+
+
+def with_rolling_zscore(df: DataFrame, keys: list[str], x: str, out: str, window: int = YEAR_ROWS,
+                        order: str = "trade_date", eps: float = ZSCORE_EPS) -> DataFrame:
+    """Add ``out = (x - mean) / (std + eps)`` over the last ``window`` rows, current included.
 
     Mean and sample standard deviation skip nulls; the std needs two values,
     so the first value of a series is null.  A constant window gives 0.
     """
-    w = series_window(keys, order).rowsBetween(-(window - 1), 0)
-    mean = F.avg(x).over(w)
-    std = F.stddev_samp(x).over(w)
-    return (x - mean) / (std + F.lit(eps))
+    d = with_rolling_moments(df, keys, x, window, order, prefix="_z")
+    z = (F.col(x) - F.col("_z_mean")) / (F.col("_z_std") + F.lit(eps))
+    return d.withColumn(out, z).drop("_z_n", "_z_mean", "_z_std")
 
 
 def carry_forward(x: Column, keys: list[str], order: str = "trade_date") -> Column:

@@ -32,8 +32,8 @@ from sectorlens.operators.panel import align_panels, sector_name_matching
 from sectorlens.operators.windows import (
     carry_forward,
     percent_change,
-    rolling_zscore,
     series_window,
+    with_rolling_zscore,
 )
 from sectorlens.sources.tables import (
     current_closes,
@@ -50,22 +50,26 @@ FACTOR_KEYS = ["universe_id", "factor"]
 
 
 def aligned_panels_frame(pbr_history: DataFrame, etf_bars: DataFrame, etf_listings: DataFrame) -> DataFrame:
-    return align_panels(current_valuations(pbr_history), current_closes(etf_bars, etf_listings))
+    v_keys = pbr_history.select("universe_id", F.col("index_name").alias("raw_name"), "trade_date")
+    c_keys = etf_bars.select("ticker", "trade_date").join(
+        etf_listings.select("ticker", "universe_id", F.col("etf_name").alias("raw_name")), "ticker"
+    ).select("universe_id", "raw_name", "trade_date")
+    return align_panels(current_valuations(pbr_history), current_closes(etf_bars, etf_listings), v_keys, c_keys)
 
 
 def daily_zscores_frame(aligned: DataFrame, window: int = YEAR_ROWS) -> DataFrame:
     """pbr_z, mom_pct and mom_z per aligned row; later rows never change earlier values."""
-    z = aligned.withColumn("pbr_z", rolling_zscore(F.col("pbr"), SECTOR_KEYS, window))
+    z = with_rolling_zscore(aligned, SECTOR_KEYS, "pbr", "pbr_z", window)
     z = z.withColumn("_ff", carry_forward(F.col("close"), SECTOR_KEYS))
     z = z.withColumn("mom_pct", percent_change(F.col("_ff"), SECTOR_KEYS, window))
-    z = z.withColumn("mom_z", rolling_zscore(F.col("mom_pct"), SECTOR_KEYS, window))
+    z = with_rolling_zscore(z, SECTOR_KEYS, "mom_pct", "mom_z", window)
     return z.select(*SECTOR_KEYS, "trade_date", "pbr_z", "mom_pct", "mom_z")
 
 
 def benchmark_momentum_frame(zscores: DataFrame, window: int = YEAR_ROWS) -> DataFrame:
     """Equal-weight mean of sector momentum per market date, and its rolling z-score."""
     bench = zscores.groupBy("universe_id", "trade_date").agg(F.avg("mom_pct").alias("bench_pct"))
-    return bench.withColumn("bench_z", rolling_zscore(F.col("bench_pct"), ["universe_id"], window))
+    return with_rolling_zscore(bench, ["universe_id"], "bench_pct", "bench_z", window)
 
 
 def factor_long(zscores: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def dispersion_frame(zscores: DataFrame, window: int = YEAR_ROWS) -> DataFrame:
         F.stddev_samp("z").alias("z_std"),
         F.count("z").alias("n_sectors"),
     )
-    return cross.withColumn("z_std_z", rolling_zscore(F.col("z_std"), FACTOR_KEYS, window)).select(
+    return with_rolling_zscore(cross, FACTOR_KEYS, "z_std", "z_std_z", window).select(
         "universe_id", "factor", "trade_date", "z_mean", "z_std", "z_std_z", "n_sectors"
     )
 

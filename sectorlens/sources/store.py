@@ -39,3 +39,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and return it read back.
+
+    Used for intermediate tables that several later steps read (model series,
+    fits): they are computed once, and a lost executor recomputes from the
+    written files rather than from the whole upstream plan.
+    """
+    return write_table(df, new_run_dir(df.sparkSession, job))
