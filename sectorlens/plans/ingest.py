@@ -37,14 +37,6 @@ def _date(value: str | _dt.date | Column) -> Column:
 # ---------------------------------------------------------------- valuations
 
 
-def latest_usable_responses(classified: DataFrame) -> DataFrame:
-    """Per (universe_id, trade_date) the ok response fetched last: ``response_id``."""
-    ok = classified.filter(F.col("outcome") == "ok")
-    return ok.groupBy("universe_id", F.col("trade_day").alias("trade_date")).agg(
-        F.max(F.struct("fetched_at", "response_id"))["response_id"].alias("response_id")
-    )
-
-
 def refresh_valuation_panel(stored: DataFrame, classified: DataFrame, index_watchlist: DataFrame) -> DataFrame:
     """Conformed panel after replacing whole market-dates with the latest usable responses.
 
@@ -53,10 +45,24 @@ def refresh_valuation_panel(stored: DataFrame, classified: DataFrame, index_watc
     replaced; a replaced date takes every value from its response (a name the
     response lacks becomes null); other dates keep the stored value.
     """
-    chosen = latest_usable_responses(classified)
-    parsed = parse_ok_responses(classified).join(chosen.select("response_id"), "response_id", "left_semi")
-    new_vals = parsed.select(*VAL_KEYS, F.col("pbr").alias("new_pbr"))
+    ok = classified.filter(F.col("outcome") == "ok").select(
+        "response_id", "universe_id", F.col("trade_day").alias("trade_date"), "fetched_at")
+    values = parse_ok_responses(classified).select("response_id", "index_name", "pbr")
+    return conform_valuation_panel(stored, ok, values, index_watchlist)
+
 
+def conform_valuation_panel(stored: DataFrame, ok_responses: DataFrame, values: DataFrame,
+                            index_watchlist: DataFrame) -> DataFrame:
+    """Whole-date replacement from usable responses, conformed to the watched names.
+
+    ``ok_responses``: ``response_id, universe_id, trade_date, fetched_at`` of usable
+    responses; ``values``: ``response_id, index_name, pbr`` parsed from them.
+    Per market-date the response fetched last wins, whatever order they came in.
+    """
+    chosen = ok_responses.groupBy("universe_id", "trade_date").agg(
+        F.max(F.struct("fetched_at", "response_id"))["response_id"].alias("response_id")
+    )
+    new_vals = values.join(chosen, "response_id").select(*VAL_KEYS, F.col("pbr").alias("new_pbr"))
     dates = (
         stored.select("universe_id", "trade_date")
         .unionByName(chosen.select("universe_id", "trade_date"))
