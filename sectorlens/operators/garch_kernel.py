@@ -37,6 +37,8 @@ BLOCK = 64
 # (alpha, beta) starting pairs tried before the Newton iterations.
 START_GRID = ((0.05, 0.90), (0.10, 0.80), (0.15, 0.70), (0.05, 0.50), (0.02, 0.96), (0.25, 0.50), (0.02, 0.20))
 PARAM_NAMES = ("const", "phi", "omega", "alpha", "beta")
+# Smallest omega, in units of the series variance (fits run on standardised data).
+OMEGA_FLOOR = 1e-10
 
 
 def linear_filter(u: np.ndarray, coef: np.ndarray, s0: np.ndarray) -> np.ndarray:
@@ -100,14 +102,14 @@ def theta_to_params(theta: np.ndarray) -> np.ndarray:
     """Unconstrained (P, 5) -> natural (c, phi, omega, alpha, beta).
 
     ``alpha + beta = sin^2(theta3)`` and ``alpha / (alpha + beta) = sin^2(theta4)``
-    cover the closed constraint set, and an optimum on its boundary
-    (``alpha + beta = 1`` or ``alpha = 0`` or ``beta = 0``) is an ordinary
+    cover the closed constraint set, and ``omega = theta2^2 + OMEGA_FLOOR`` keeps
+    omega positive.  An optimum on the boundary (``alpha + beta = 1``,
+    ``alpha = 0``, ``beta = 0`` or omega at its floor) is then an ordinary
     stationary point in theta, so Newton's method converges there too.
     """
     p = np.sin(theta[:, 3]) ** 2
     s = np.sin(theta[:, 4]) ** 2
-    with np.errstate(over="ignore"):
-        omega = np.exp(np.clip(theta[:, 2], -700, 700))
+    omega = theta[:, 2] ** 2 + OMEGA_FLOOR
     return np.column_stack([theta[:, 0], theta[:, 1], omega, p * s, p * (1.0 - s)])
 
 
@@ -116,7 +118,7 @@ def params_to_theta(params: np.ndarray) -> np.ndarray:
     beta = np.maximum(params[:, 4], 0.0)
     p = np.clip(alpha + beta, 0.0, 1.0)
     s = np.clip(np.where(alpha + beta > 0, alpha / np.maximum(alpha + beta, 1e-300), 0.5), 0.0, 1.0)
-    return np.column_stack([params[:, 0], params[:, 1], np.log(np.maximum(params[:, 2], 1e-300)),
+    return np.column_stack([params[:, 0], params[:, 1], np.sqrt(np.maximum(params[:, 2] - OMEGA_FLOOR, 0.0)),
                             np.arcsin(np.sqrt(p)), np.arcsin(np.sqrt(s))])
 
 
@@ -225,7 +227,7 @@ def _newton(prob: _Problem, theta: np.ndarray, max_iter: int = 100, gtol: float
                 return theta, f0, True, it
         gain = f0 - fc[j]
         theta = cand[j]
-        if gain < 1e-13 * max(1.0, abs(f0)):
+        if gain < 1e-13 * max(1.0, abs(f0)) or (gain < 1e-10 * max(1.0, abs(f0)) and np.max(np.abs(g)) < 1e-5):
             stall += 1
             if stall >= 3:
                 return theta, float(fc[j]), True, it
@@ -249,7 +251,7 @@ def fit_garch(y: np.ndarray, warm: np.ndarray | None = None, multi_start: bool =
         grid = prob.starts()
         fg = prob.objective(grid)
         order = np.argsort(fg)
-        starts.extend(grid[order[:2]])
+        starts.extend(grid[order[:1 if starts else 2]])
     best = None
     total_it = 0
     for s in starts:

@@ -251,15 +251,18 @@ def weekly_directions(weekly_fc: DataFrame) -> DataFrame:
         "actual_dir", sign_int(F.col("actual") - F.col("prev_actual")))
 
 
-def residual_sources(ar1: DataFrame, std_resid: DataFrame, weekly_fc: DataFrame) -> DataFrame:
-    """Long ``(universe_id, factor, variant, source, trade_date, x, max_lag)`` of residual series."""
+def residual_sources(ar1: DataFrame, std_resid: DataFrame, weekly_fc: DataFrame | None) -> DataFrame:
+    """Long ``(universe_id, factor, variant, source, trade_date, x)`` of residual series."""
     a = ar1.select(*SERIES_KEYS, F.lit("ar1_sq").alias("source"), "trade_date", F.col("resid_sq").alias("x"))
     s1 = std_resid.select(*SERIES_KEYS, F.lit("std_resid").alias("source"), "trade_date", F.col("std_resid").alias("x"))
     s2 = std_resid.select(*SERIES_KEYS, F.lit("std_resid_sq").alias("source"), "trade_date",
                           F.col("std_resid_sq").alias("x"))
+    out = a.unionByName(s1).unionByName(s2)
+    if weekly_fc is None:
+        return out
     wk = weekly_fc.select(*FACTOR_KEYS, F.lit("weekly").alias("variant"), F.lit("weekly_error").alias("source"),
                           F.col("week_end").alias("trade_date"), (F.col("actual") - F.col("pred")).alias("x"))
-    return a.unionByName(s1).unionByName(s2).unionByName(wk)
+    return out.unionByName(wk)
 
 
 def residual_autocorrelation_frame(sources: DataFrame) -> DataFrame:
@@ -551,6 +554,6 @@ def model_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     adf = adf_report(s.series, SERIES_KEYS)
     arch = arch_lm_report(s.ar1, SERIES_KEYS)
-    racf = residual_autocorrelation_frame(residual_sources(s.ar1, s.std_resid, s.weekly_forecasts.limit(0)))
+    racf = residual_autocorrelation_frame(residual_sources(s.ar1, s.std_resid, None))
     keys = s.series.select(*SERIES_KEYS).distinct()
     return checklist_frame(adf, arch, s.full_fits, racf, keys)

@@ -6,17 +6,20 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "sectorlens") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "sectorlens",
+                  driver_memory: str = "8g") -> SparkSession:
     """Session for local runs and tests.
 
     On a cluster, pass the cluster's master and let ``spark.checkpoint.dir`` come
     from the cluster configuration; ``checkpoint_dir`` is only applied when the
-    session has none.
+    session has none.  ``driver_memory`` matters in local mode, where the
+    driver JVM runs every task.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
