@@ -52,7 +52,9 @@ def test_rolling_moments_match_brute_force(spark, window):
 def test_momentum_carries_forward(spark):
     df = _series(spark, [None, 10, None, 12, None])
     df = df.withColumn("ff", carry_forward(F.col("x"), ["k"])).withColumn("m", percent_change(F.col("ff"), ["k"], 1))
-    assert [r.m for r in df.orderBy("trade_date").collect()] == [None, None, 0.0, 20.0, 0.0]
+    got = [r.m for r in df.orderBy("trade_date").collect()]
+    assert got[:2] == [None, None]
+    assert got[2:] == pytest.approx([0.0, 20.0, 0.0], abs=1e-12)
 
 
 def test_ewma_worked_examples():
