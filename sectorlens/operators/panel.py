@@ -20,20 +20,30 @@ def sector_name_matching(valuation_names: DataFrame, price_names: DataFrame) ->
     Inputs are ``(universe_id, raw_name)`` pairs per side.  Output:
     ``universe_id, sector, side ('both'|'valuation'|'price'), raw_names, collision``,
     where ``collision`` marks a name reached by two raw names on one side.
+    Names are normalised once per distinct (market, raw name), never per row.
     """
+    return _classify(_name_map(valuation_names, "v"), _name_map(price_names, "p"))
 
-    def per_side(df: DataFrame, side: str) -> DataFrame:
-        return (
-            df.select("universe_id", "raw_name")
-            .distinct()
-            .withColumn("sector", normalize_sector_name(F.col("raw_name")))
-            .groupBy("universe_id", "sector")
-            .agg(F.collect_set("raw_name").alias(f"{side}_raw"))
-        )
 
-    v = per_side(valuation_names, "v")
-    p = per_side(price_names, "p")
-    both = v.join(p, ["universe_id", "sector"], "full")
+def _name_map(df: DataFrame, side: str) -> DataFrame:
+    """Distinct ``(universe_id, raw_name, sector)`` of one side.
+
+    The per-market name set is collected first (tens of names per market) and
+    normalised after it is exploded, so the regular expressions run once per
+    distinct name; a plain ``distinct`` would let the optimiser push the
+    normalisation (and filters inferred on it) down to every scanned row.
+    """
+    names = df.groupBy("universe_id").agg(F.collect_set("raw_name").alias("_names"))
+    return names.select("universe_id", F.explode("_names").alias("raw_name")).withColumn(
+        "sector", normalize_sector_name(F.col("raw_name"))
+    ).withColumn("side", F.lit(side))
+
+
+def _classify(v_map: DataFrame, p_map: DataFrame) -> DataFrame:
+    def per_side(m: DataFrame, side: str) -> DataFrame:
+        return m.groupBy("universe_id", "sector").agg(F.collect_set("raw_name").alias(f"{side}_raw"))
+
+    both = per_side(v_map, "v").join(per_side(p_map, "p"), ["universe_id", "sector"], "full")
     side = (
         F.when(F.col("v_raw").isNotNull() & F.col("p_raw").isNotNull(), "both")
         .when(F.col("v_raw").isNotNull(), "valuation")
@@ -68,17 +78,17 @@ def align_panels(valuations: DataFrame, closes: DataFrame, valuation_keys: DataF
     ``(universe_id, raw_name, trade_date)`` key sets straight from the landed
     tables; name and date sets then come from cheap distincts (collapsed by
     map-side partial aggregation) instead of re-running the current-row
-    aggregates for each of them.
+    aggregates for each of them.  Names are normalised on the distinct
+    (market, raw name) pairs and joined back through that small mapping, which
+    also drops cells of unaligned names before the grid is built.
     """
-    v = valuations.select(
-        "universe_id", F.col("index_name").alias("raw_name"), "trade_date", "pbr"
-    )
+    v = valuations.select("universe_id", F.col("index_name").alias("raw_name"), "trade_date", "pbr")
     c = closes.select("universe_id", F.col("etf_name").alias("raw_name"), "trade_date", "close")
-
     vk = v if valuation_keys is None else valuation_keys
     ck = c if close_keys is None else close_keys
-    matching = sector_name_matching(vk, ck)
-    sectors = matching.filter((F.col("side") == "both") & ~F.col("collision")).select(
+
+    v_map, p_map = _name_map(vk, "v"), _name_map(ck, "p")
+    sectors = _classify(v_map, p_map).filter((F.col("side") == "both") & ~F.col("collision")).select(
         "universe_id", "sector"
     )
     dates = (
@@ -87,13 +97,13 @@ def align_panels(valuations: DataFrame, closes: DataFrame, valuation_keys: DataF
     )
     grid = sectors.join(dates, "universe_id", "inner")
 
-    v_cells = v.withColumn("sector", normalize_sector_name(F.col("raw_name"))).select(
-        "universe_id", "sector", "trade_date", "pbr"
-    )
-    c_cells = c.withColumn("sector", normalize_sector_name(F.col("raw_name"))).select(
-        "universe_id", "sector", "trade_date", "close"
-    )
+    def cells(df: DataFrame, names: DataFrame, value: str) -> DataFrame:
+        aligned_names = names.join(sectors, ["universe_id", "sector"], "left_semi").select(
+            "universe_id", "raw_name", "sector")
+        return df.join(aligned_names, ["universe_id", "raw_name"]).select(
+            "universe_id", "sector", "trade_date", value)
+
     keys = ["universe_id", "sector", "trade_date"]
-    return grid.join(v_cells, keys, "left").join(c_cells, keys, "left").select(
+    return grid.join(cells(v, v_map, "pbr"), keys, "left").join(cells(c, p_map, "close"), keys, "left").select(
         *keys, "pbr", "close"
     )

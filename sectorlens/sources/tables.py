@@ -32,23 +32,27 @@ def current_valuations(pbr_history: DataFrame) -> DataFrame:
 
     Rows sharing the greatest batch are identical, so ``max_by`` is exact.
     ``n_copies`` counts every stored row of the key, repeats and stale rows included.
+    One ``max_by`` per column keeps every aggregation buffer fixed-width, so the
+    planner uses code-generated hash aggregation with map-side partial results
+    (a ``max_by`` over a struct would fall back to sort-based aggregation).
     """
     keys = ["universe_id", "index_name", "trade_date"]
-    best = F.max_by(F.struct("pbr", "batch_id", "loaded_at"), F.col("batch_id"))
-    return (
-        pbr_history.groupBy(*keys)
-        .agg(best.alias("r"), F.count(F.lit(1)).alias("n_copies"))
-        .select(*keys, "r.pbr", "r.batch_id", "r.loaded_at", "n_copies")
+    return pbr_history.groupBy(*keys).agg(
+        F.max_by("pbr", "batch_id").alias("pbr"),
+        F.max("batch_id").alias("batch_id"),
+        F.max_by("loaded_at", "batch_id").alias("loaded_at"),
+        F.count(F.lit(1)).alias("n_copies"),
     )
 
 
 def current_bars(bars: DataFrame, value_cols: list[str]) -> DataFrame:
-    """One row per (ticker, trade_date): the row with the latest ``loaded_at`` wins."""
-    best = F.max_by(F.struct(*value_cols, "loaded_at"), F.col("loaded_at"))
-    return (
-        bars.groupBy("ticker", "trade_date")
-        .agg(best.alias("r"))
-        .select("ticker", "trade_date", *[F.col(f"r.{c}").alias(c) for c in value_cols])
+    """One row per (ticker, trade_date): the row with the latest ``loaded_at`` wins.
+
+    Rows sharing the latest ``loaded_at`` are identical, so per-column ``max_by``
+    picks one consistent row while keeping hash aggregation.
+    """
+    return bars.groupBy("ticker", "trade_date").agg(
+        *[F.max_by(c, "loaded_at").alias(c) for c in value_cols]
     )
 
 
