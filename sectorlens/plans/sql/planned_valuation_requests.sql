@@ -1,6 +1,6 @@
 -- Weekday requests of the next valuation load per market, from its resume date to the as-of date.
-WITH asof AS (SELECT max(trade_date) AS a FROM (SELECT trade_date FROM etf_bars UNION ALL SELECT trade_date FROM index_bars)),
-t AS (SELECT (a - CASE isodow(a) WHEN 6 THEN 1 WHEN 7 THEN 2 ELSE 0 END)::DATE AS to_d FROM asof),
+WITH lastday AS (SELECT max(trade_date) AS a FROM (SELECT trade_date FROM etf_bars UNION ALL SELECT trade_date FROM index_bars)),
+t AS (SELECT (a - CASE isodow(a) WHEN 6 THEN 1 WHEN 7 THEN 2 ELSE 0 END)::DATE AS to_d FROM lastday),
 r AS (SELECT m.universe_id, coalesce(max(h.trade_date) - 30, DATE '2010-01-01') AS f
       FROM markets m LEFT JOIN pbr_history h USING (universe_id) GROUP BY 1),
 days AS (
