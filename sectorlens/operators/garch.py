@@ -117,14 +117,14 @@ def fit_folds(series: DataFrame, plan: DataFrame, keys: list[str], block_size: i
         y_all = np.full(int(pos[-1]) - lo + 1 if len(pos) else 0, np.nan)
         y_all[pos - lo] = vals
         out = []
-        warm = None
+        warm = hess = None
         for rec in folds_pdf.sort_values("fold").itertuples(index=False):
             y = y_all[int(rec.train_start) - lo:int(rec.train_end) - lo]
-            fit = K.fit_garch(y, warm=warm, multi_start=not (warm_only and warm is not None))
+            fit = K.fit_garch(y, warm=warm, multi_start=not (warm_only and warm is not None), warm_hessian=hess)
             if warm_only and warm is not None and not fit.converged:
                 fit = K.fit_garch(y, warm=warm, multi_start=True)
             if fit.converged:
-                warm = fit.params
+                warm, hess = fit.params, fit.hessian
             row = {k: getattr(rec, k) for k in keys}
             row.update({"scheme": rec.scheme, "fold": int(rec.fold), **_fit_record(fit)})
             out.append(row)

@@ -132,6 +132,7 @@ class GarchFit:
     last_resid: float | None = None
     last_var: float | None = None
     iterations: int = 0
+    hessian: np.ndarray | None = None  # of the objective in theta, reusable by a neighbouring fit
 
 
 class _Problem:
@@ -170,7 +171,7 @@ class _Problem:
 _STEPS = 2.0 ** -np.arange(0, 14)
 
 
-def _derivatives(prob: _Problem, theta: np.ndarray, h: float = 1e-4):
+def _points(theta: np.ndarray, h: float, with_pairs: bool):
     k = len(theta)
     pts = [theta]
     for i in range(k):
@@ -178,21 +179,29 @@ def _derivatives(prob: _Problem, theta: np.ndarray, h: float = 1e-4):
             t = theta.copy()
             t[i] += sgn * h
             pts.append(t)
-    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)] if with_pairs else []
     for i, j in pairs:
         for si, sj in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
             t = theta.copy()
             t[i] += si * h
             t[j] += sj * h
             pts.append(t)
-    f = prob.objective(np.array(pts))
+    return np.array(pts), pairs
+
+
+def _derivatives(prob: _Problem, theta: np.ndarray, h: float = 1e-4, hessian: bool = True):
+    """Objective, central-difference gradient and (optionally) Hessian, in one batched evaluation."""
+    k = len(theta)
+    pts, pairs = _points(theta, h, hessian)
+    f = prob.objective(pts)
     f0 = f[0]
     g = np.zeros(k)
-    H = np.zeros((k, k))
+    H = np.zeros((k, k)) if hessian else None
     for i in range(k):
         fp, fm = f[1 + 2 * i], f[2 + 2 * i]
         g[i] = (fp - fm) / (2 * h)
-        H[i, i] = (fp - 2 * f0 + fm) / (h * h)
+        if hessian:
+            H[i, i] = (fp - 2 * f0 + fm) / (h * h)
     base = 1 + 2 * k
     for n, (i, j) in enumerate(pairs):
         fpp, fpm, fmp, fmm = f[base + 4 * n: base + 4 * n + 4]
@@ -200,45 +209,81 @@ def _derivatives(prob: _Problem, theta: np.ndarray, h: float = 1e-4):
     return f0, g, H
 
 
-def _newton(prob: _Problem, theta: np.ndarray, max_iter: int = 100, gtol: float = 1e-7):
+def _direction(g: np.ndarray, H: np.ndarray) -> np.ndarray:
+    lam, V = np.linalg.eigh(H)
+    lam = np.maximum(np.abs(lam), 1e-6 * max(1.0, np.max(np.abs(lam))))
+    return -(V @ ((V.T @ g) / lam))
+
+
+def _line_search(prob: _Problem, theta: np.ndarray, d: np.ndarray, f0: float, slope: float):
+    """Full step if it satisfies Armijo, else the first of a batched backtracking ladder."""
+    full = theta + d
+    f_full = float(prob.objective(full[None, :])[0])
+    if f_full <= f0 + 1e-4 * slope:
+        return full, f_full, True
+    cand = theta[None, :] + _STEPS[1:, None] * d[None, :]
+    fc = prob.objective(cand)
+    ok = np.where(fc <= f0 + 1e-4 * _STEPS[1:] * slope)[0]
+    if len(ok):
+        return cand[ok[0]], float(fc[ok[0]]), True
+    j = int(np.argmin(fc))
+    if fc[j] < f0 and fc[j] < f_full:
+        return cand[j], float(fc[j]), True
+    if f_full < f0:
+        return full, f_full, True
+    return theta, f0, False
+
+
+def _newton(prob: _Problem, theta: np.ndarray, max_iter: int = 100, gtol: float = 1e-7,
+            hessian: np.ndarray | None = None):
+    """Damped Newton; with ``hessian`` given, iterate on it (gradients only) until it stops helping."""
     f0 = float(prob.objective(theta[None, :])[0])
+    H = None
     if not np.isfinite(f0):
-        return theta, f0, False, 0
+        return theta, f0, False, 0, H
+    fixed = hessian is not None and np.all(np.isfinite(hessian))
+    H = hessian if fixed else None
     it = 0
     stall = 0
+    fixed_iters = 0
     for it in range(1, max_iter + 1):
-        f0, g, H = _derivatives(prob, theta)
+        if fixed:
+            f0, g, _ = _derivatives(prob, theta, hessian=False)
+            fixed_iters += 1
+        else:
+            f0, g, H = _derivatives(prob, theta)
         if not (np.isfinite(f0) and np.all(np.isfinite(g)) and np.all(np.isfinite(H))):
-            return theta, f0, False, it
+            return theta, f0, False, it, H
         if np.max(np.abs(g)) < gtol:
-            return theta, f0, True, it
-        lam, V = np.linalg.eigh(H)
-        lam = np.maximum(np.abs(lam), 1e-6 * max(1.0, np.max(np.abs(lam))))
-        d = -(V @ ((V.T @ g) / lam))
-        cand = theta[None, :] + _STEPS[:, None] * d[None, :]
-        fc = prob.objective(cand)
-        slope = float(g @ d)
-        ok = np.where(fc <= f0 + 1e-4 * _STEPS * slope)[0]
-        if len(ok):
-            j = ok[0]
-        else:
-            j = int(np.argmin(fc))
-            if not fc[j] < f0:
-                return theta, f0, True, it
-        gain = f0 - fc[j]
-        theta = cand[j]
+            return theta, f0, True, it, H
+        d = _direction(g, H)
+        new_theta, f1, moved = _line_search(prob, theta, d, f0, float(g @ d))
+        if not moved:
+            if fixed:
+                fixed = False
+                continue
+            return theta, f0, True, it, H
+        gain = f0 - f1
+        theta = new_theta
+        if fixed and (fixed_iters >= 8 or gain < 0):
+            fixed = False
         if gain < 1e-13 * max(1.0, abs(f0)) or (gain < 1e-10 * max(1.0, abs(f0)) and np.max(np.abs(g)) < 1e-5):
             stall += 1
             if stall >= 3:
-                return theta, float(fc[j]), True, it
+                return theta, f1, True, it, H
         else:
             stall = 0
     f1 = float(prob.objective(theta[None, :])[0])
-    return theta, f1, bool(abs(f0 - f1) < 1e-9 * max(1.0, abs(f1))), it
+    return theta, f1, bool(abs(f0 - f1) < 1e-9 * max(1.0, abs(f1))), it, H
 
 
-def fit_garch(y: np.ndarray, warm: np.ndarray | None = None, multi_start: bool = True) -> GarchFit:
-    """Fit one series ``y`` (already scaled).  ``warm``: natural parameters to start from."""
+def fit_garch(y: np.ndarray, warm: np.ndarray | None = None, multi_start: bool = True,
+              warm_hessian: np.ndarray | None = None) -> GarchFit:
+    """Fit one series ``y`` (already scaled).
+
+    ``warm``: natural parameters to start from (a neighbouring fold's optimum);
+    ``warm_hessian``: that fit's objective Hessian, reused for the warm start.
+    """
     y = np.asarray(y, dtype="float64")
     T = len(y)
     if T < 8 or not np.all(np.isfinite(y)) or np.std(y) <= 0:
@@ -254,11 +299,12 @@ def fit_garch(y: np.ndarray, warm: np.ndarray | None = None, multi_start: bool =
         starts.extend(grid[order[:1 if starts else 2]])
     best = None
     total_it = 0
-    for s in starts:
-        theta, f, conv, it = _newton(prob, np.array(s, dtype="float64"))
+    for n, s in enumerate(starts):
+        reuse = warm_hessian if (n == 0 and warm is not None) else None
+        theta, f, conv, it, H = _newton(prob, np.array(s, dtype="float64"), hessian=reuse)
         total_it += it
         if np.isfinite(f) and (best is None or f < best[1] - 1e-12):
-            best = (theta, f, conv)
+            best = (theta, f, conv, H)
     if best is None:
         return GarchFit(converged=False, nobs=T - 1, iterations=total_it)
     params = prob.to_original(theta_to_params(best[0][None, :])[0])
@@ -268,7 +314,7 @@ def fit_garch(y: np.ndarray, warm: np.ndarray | None = None, multi_start: bool =
         return GarchFit(converged=False, nobs=T - 1, iterations=total_it)
     return GarchFit(converged=bool(best[2]), params=params, loglik=loglik, nobs=T - 1,
                     last_y=float(y[-1]), last_resid=float(e[0, -1]), last_var=float(s2[0, -1]),
-                    iterations=total_it)
+                    iterations=total_it, hessian=best[3])
 
 
 def loglik_at(params: np.ndarray, y: np.ndarray) -> float:

@@ -150,7 +150,7 @@ def fold_plan_frame(series: DataFrame, weekly_series: DataFrame, schemes=("daily
                       "origin_date", "n")
 
 
-BLOCKS = {"daily": (8, False), "expanding": (16, True), "weekly": (16, False)}
+BLOCKS = {"daily": (8, False), "expanding": (32, True), "weekly": (16, False)}
 
 
 def fold_fits_frame(series: DataFrame, plan: DataFrame, scheme: str) -> DataFrame:
