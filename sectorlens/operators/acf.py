@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sectorlens.config import Z95
+from sectorlens.operators.grouping import group_keys, spread
 from sectorlens.sources.shipping import ship_package
 
 
@@ -104,4 +105,5 @@ def partial_autocorrelation(acf: DataFrame, keys: list[str]) -> DataFrame:
         out["band"] = pd.Series([None if k == 0 else Z95 / np.sqrt(n) for k in out["lag"]], dtype="object")
         return out
 
-    return acf.select(*keys, "lag", "acf", "n").groupBy(*keys).applyInPandas(run, schema)
+    sel = spread(acf.select(*keys, "lag", "acf", "n"), keys)
+    return sel.groupBy(*group_keys(keys)).applyInPandas(run, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sectorlens.functions.distributions import chi2_sf, f_sf, normal_cdf
+from sectorlens.operators.grouping import group_keys, spread
 from sectorlens.sources.shipping import ship_package
 
 # MacKinnon (1994) response-surface p-value approximation, constant-only
@@ -154,7 +155,7 @@ def adf_report(series: DataFrame, keys: list[str], value: str = "value", order:
                          **{n: _none(res[n]) for n, _ in ADF_FIELDS}})
         return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
-    return series.select(*keys, order, value).groupBy(*keys).applyInPandas(run, schema)
+    return spread(series.select(*keys, order, value), keys).groupBy(*group_keys(keys)).applyInPandas(run, schema)
 
 
 ARCH_FIELDS = [("nobs", T.IntegerType()), ("lm", T.DoubleType()), ("lm_p", T.DoubleType()),
@@ -174,7 +175,7 @@ def arch_lm_report(resid: DataFrame, keys: list[str], value: str = "resid", orde
         row = {**{k: pdf[k].iloc[0] for k in keys}, **{n: _none(res[n]) for n, _ in ARCH_FIELDS}}
         return pd.DataFrame([row], columns=[f.name for f in schema.fields])
 
-    return resid.select(*keys, order, value).groupBy(*keys).applyInPandas(run, schema)
+    return spread(resid.select(*keys, order, value), keys).groupBy(*group_keys(keys)).applyInPandas(run, schema)
 
 
 def ar1_residuals(series: DataFrame, keys: list[str], value: str = "value", order: str = "pos") -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from sectorlens.config import MODEL_SCALE
 from sectorlens.operators import garch_kernel as K
+from sectorlens.operators.grouping import GID, group_keys, per_key_cogroup, spread
 from sectorlens.sources.shipping import ship_package
 
 FIT_FIELDS = [
@@ -31,10 +32,6 @@ PVALUE_FIELDS = [(f"se_{n}", T.DoubleType()) for n in K.PARAM_NAMES] + \
     [(f"p_{n}", T.DoubleType()) for n in K.PARAM_NAMES]
 
 
-def _task_partitions(df: DataFrame) -> int:
-    return max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
-
-
 def _fit_record(fit: K.GarchFit) -> dict:
     if not fit.converged or fit.params is None:
         return {"nobs": fit.nobs, "const": None, "phi": None, "omega": None, "alpha": None, "beta": None,
@@ -69,8 +66,8 @@ def fit_series(series: DataFrame, keys: list[str], value: str = "value", order:
             row.update({f"p_{n}": pv[i] for i, n in enumerate(K.PARAM_NAMES)})
         return pd.DataFrame([row], columns=names)
 
-    sel = series.select(*keys, order, value)
-    return sel.repartition(_task_partitions(sel), *keys).groupBy(*keys).applyInPandas(run, schema)
+    sel = spread(series.select(*keys, order, value), keys)
+    return sel.groupBy(*group_keys(keys)).applyInPandas(run, schema)
 
 
 def fit_folds(series: DataFrame, plan: DataFrame, keys: list[str], block_size: int = 8,
@@ -95,11 +92,10 @@ def fit_folds(series: DataFrame, plan: DataFrame, keys: list[str], block_size: i
     rows = s.join(ranges, keys).filter((F.col("pos") >= F.col("_lo")) & (F.col("pos") < F.col("_hi"))).select(
         *gkeys, "pos", value
     )
-    n_parts = _task_partitions(series)
     # Fresh attribute ids on each side: both derive from ``series``, and the
     # co-group must not see them as one ambiguous self-join.
-    rows = rows.select(*[F.col(c).alias(c) for c in rows.columns]).repartition(n_parts, *gkeys)
-    p = p.select(*[F.col(c).alias(c) for c in p.columns]).repartition(n_parts, *gkeys)
+    rows = spread(rows.select(*[F.col(c).alias(c) for c in rows.columns]), gkeys)
+    p = spread(p.select(*[F.col(c).alias(c) for c in p.columns]), gkeys)
 
     key_fields = [f for f in plan.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("scheme", T.StringType()),
@@ -107,7 +103,7 @@ def fit_folds(series: DataFrame, plan: DataFrame, keys: list[str], block_size: i
                           + [T.StructField(n, t) for n, t in FIT_FIELDS])
     names = [f.name for f in schema.fields]
 
-    def run(rows_pdf: pd.DataFrame, folds_pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit_block(rows_pdf: pd.DataFrame, folds_pdf: pd.DataFrame) -> pd.DataFrame:
         if folds_pdf.empty:
             return pd.DataFrame(columns=names)
         rows_pdf = rows_pdf.sort_values("pos")
@@ -130,7 +126,8 @@ def fit_folds(series: DataFrame, plan: DataFrame, keys: list[str], block_size: i
             out.append(row)
         return pd.DataFrame(out, columns=names)
 
-    return rows.groupBy(*gkeys).cogroup(p.groupBy(*gkeys)).applyInPandas(run, schema)
+    run = per_key_cogroup(fit_block, gkeys, names)
+    return rows.groupBy(GID).cogroup(p.groupBy(GID)).applyInPandas(run, schema)
 
 
 def standardized_residuals(series: DataFrame, fits: DataFrame, keys: list[str], value: str = "value",
@@ -145,7 +142,7 @@ def standardized_residuals(series: DataFrame, fits: DataFrame, keys: list[str],
     names = [f.name for f in schema.fields]
     ok = fits.filter(F.col("converged")).select(*keys, *K.PARAM_NAMES)
 
-    def run(s_pdf: pd.DataFrame, f_pdf: pd.DataFrame) -> pd.DataFrame:
+    def resid_one(s_pdf: pd.DataFrame, f_pdf: pd.DataFrame) -> pd.DataFrame:
         if s_pdf.empty or f_pdf.empty:
             return pd.DataFrame(columns=names)
         s_pdf = s_pdf.sort_values(order)
@@ -157,9 +154,10 @@ def standardized_residuals(series: DataFrame, fits: DataFrame, keys: list[str],
         out["std_resid_sq"] = z * z
         return out[names]
 
-    s = series.select(*[F.col(c).alias(c) for c in (*keys, order, date_col, value)])
-    ok = ok.select(*[F.col(c).alias(c) for c in ok.columns])
-    return s.groupBy(*keys).cogroup(ok.groupBy(*keys)).applyInPandas(run, schema)
+    s = spread(series.select(*[F.col(c).alias(c) for c in (*keys, order, date_col, value)]), keys)
+    ok = spread(ok.select(*[F.col(c).alias(c) for c in ok.columns]), keys)
+    run = per_key_cogroup(resid_one, keys, names)
+    return s.groupBy(GID).cogroup(ok.groupBy(GID)).applyInPandas(run, schema)
 
 
 def forecast_columns(step: Column) -> tuple[Column, Column]:

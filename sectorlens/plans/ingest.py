@@ -411,11 +411,12 @@ def refresh_restart_points(spark: SparkSession, data_dir: str,
 
 
 def wide_valuation_lines(panel: DataFrame, index_watchlist: DataFrame) -> DataFrame:
-    """CSV lines of each market's wide panel: header then one line per date, in date order.
+    """CSV lines of each market's wide panel, one file per market and year.
 
     Columns are the market's watched names in code-point order after ``날짜``;
-    dates are ISO; a missing value is an empty cell.  Output:
-    ``universe_id, line_no (0 = header), line``.
+    dates are ISO; a missing value is an empty cell.  Every (market, year)
+    file starts with the header line.  Output: ``universe_id, year, line_no
+    (0 = header, then date order), line``.
     """
     names = watched_names(index_watchlist).groupBy("universe_id").agg(
         F.array_sort(F.collect_list("index_name")).alias("cols")
@@ -424,32 +425,32 @@ def wide_valuation_lines(panel: DataFrame, index_watchlist: DataFrame) -> DataFr
         F.map_from_entries(F.collect_list(F.struct("index_name", F.col("pbr").cast("string")))).alias("m")
     ).join(names, "universe_id")
     body = cells.select(
-        "universe_id",
-        F.date_format("trade_date", "yyyy-MM-dd").alias("_d"),
+        "universe_id", F.year("trade_date").alias("year"), "trade_date",
         F.concat_ws(",", F.date_format("trade_date", "yyyy-MM-dd"),
                     F.transform("cols", lambda c: F.coalesce(F.col("m")[c], F.lit("")))).alias("line"),
     )
-    w = Window.partitionBy("universe_id").orderBy("_d")
-    body = body.withColumn("line_no", F.row_number().over(w)).drop("_d")
-    header = names.select(
-        "universe_id", F.lit(0).alias("line_no"),
+    w = Window.partitionBy("universe_id", "year").orderBy("trade_date")
+    body = body.withColumn("line_no", F.row_number().over(w)).drop("trade_date")
+    header = body.select("universe_id", "year").distinct().join(names, "universe_id").select(
+        "universe_id", "year", F.lit(0).alias("line_no"),
         F.concat_ws(",", F.array_prepend(F.col("cols"), F.lit("날짜"))).alias("line"),
     )
-    return header.unionByName(body.select("universe_id", "line_no", "line"))
+    return header.unionByName(body.select("universe_id", "year", "line_no", "line"))
 
 
 def wide_valuation_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each market's refreshed valuation panel as one wide date-by-index CSV.
+    """Write each market's refreshed valuation panel as wide date-by-index CSV files.
 
-    Each market's lines go to one task (one file per market, as the export is a
-    single file by nature), sorted header first and then by date.  Returns the
-    written lines read back.
+    One file per market and year (header first, then dates in order), so a
+    task holds at most one market-year however large a market is.  Returns the
+    written lines.
     """
     t = Tables(spark, data_dir)
     out = new_run_dir(spark, "wide_valuation_export")
     classified = classify_responses_frame(t.pbr_responses, t.index_watchlist)
     panel = refresh_valuation_panel(stored_panel(t.pbr_history), classified, t.index_watchlist)
     lines = wide_valuation_lines(panel, t.index_watchlist)
-    (lines.repartition("universe_id").sortWithinPartitions("universe_id", "line_no")
-     .select("universe_id", "line").write.mode("overwrite").partitionBy("universe_id").text(f"{out}/csv"))
+    (lines.repartition("universe_id", "year").sortWithinPartitions("universe_id", "year", "line_no")
+     .select("universe_id", "year", "line").write.mode("overwrite").partitionBy("universe_id", "year")
+     .text(f"{out}/csv"))
     return lines
