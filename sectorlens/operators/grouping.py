@@ -24,8 +24,8 @@ GID = "_gid"
 
 
 def task_partitions(df: DataFrame) -> int:
-    """Twice the cluster's default parallelism: enough tasks to balance uneven groups."""
-    return max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
+    """Four tasks per core: groups differ in cost, and many small tasks balance them."""
+    return max(4 * df.sparkSession.sparkContext.defaultParallelism, 1)
 
 
 def spread(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
