@@ -318,7 +318,7 @@ def fit_garch(y: np.ndarray, warm: np.ndarray | None = None, multi_start: bool =
 
 
 def loglik_at(params: np.ndarray, y: np.ndarray) -> float:
-    """The log-likelihood of natural ``params`` on scaled ``y`` (the contract's L)."""
+    """The log-likelihood L of natural ``params`` on scaled ``y``, with the backcast of the OLS residuals."""
     _c, _phi, resid = ols_ar1(y)
     ll, _e, _s2 = terms(np.asarray(params, dtype="float64")[None, :], y, backcast(resid))
     return float(ll.sum())

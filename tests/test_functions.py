@@ -51,3 +51,24 @@ def test_binomial_upper_tail(spark, n, hits, expected):
     df = spark.createDataFrame([(n, hits)], "n int, h int")
     got = df.select(binomial_upper_tail(F.col("n"), F.col("h"))).first()[0]
     assert got == pytest.approx(expected, rel=1e-9)
+
+
+def test_wide_csv_round_trip(spark, sf0001, tmp_path):
+    from sectorlens.plans.dashboard import Tables
+    from sectorlens.plans.ingest import refresh_valuation_panel, stored_panel, wide_valuation_lines
+    from sectorlens.sources.csv import read_wide_csv
+    from sectorlens.sources.responses import classify_responses_frame
+
+    t = Tables(spark, sf0001)
+    panel = refresh_valuation_panel(stored_panel(t.pbr_history),
+                                    classify_responses_frame(t.pbr_responses, t.index_watchlist), t.index_watchlist)
+    market = panel.select("universe_id").distinct().orderBy("universe_id").first()[0]
+    lines = wide_valuation_lines(panel, t.index_watchlist).filter(F.col("universe_id") == market)
+    year = lines.filter(F.col("line_no") > 0).agg(F.min("year")).first()[0]
+    text = [r.line for r in lines.filter(F.col("year") == year).orderBy("line_no").collect()]
+    path = tmp_path / "panel.csv"
+    path.write_text("\ufeff" + "\n".join(text) + "\n", encoding="utf-8")
+    back = read_wide_csv(spark, str(path))
+    want = panel.filter((F.col("universe_id") == market) & (F.year("trade_date") == year)).drop("universe_id")
+    assert back.exceptAll(want.select(*back.columns)).count() == 0
+    assert want.select(*back.columns).exceptAll(back).count() == 0
