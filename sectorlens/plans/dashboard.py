@@ -35,6 +35,7 @@ from sectorlens.operators.windows import (
     series_window,
     with_rolling_zscore,
 )
+from sectorlens.sources.store import materialize
 from sectorlens.sources.tables import (
     current_closes,
     current_index_bars,
@@ -179,9 +180,8 @@ def market_overlay_frame(dispersion: DataFrame, intervals: DataFrame, asof: Data
     """Smoothed mean/dispersion, index cumulative log return and stress flag per row."""
     smooth = adjusted_ewma(
         dispersion.select("universe_id", "factor", "trade_date", "z_mean", "z_std"),
-        FACTOR_KEYS, "z_mean", "mean_ema", span,
+        FACTOR_KEYS, {"z_mean": "mean_ema", "z_std": "std_ema"}, span=span,
     )
-    smooth = adjusted_ewma(smooth, FACTOR_KEYS, "z_std", "std_ema", span)
 
     w = series_window(["universe_id"])
     present = asof.filter(F.col("close").isNotNull())
@@ -237,6 +237,33 @@ def _aligned(t: Tables) -> DataFrame:
     return aligned_panels_frame(t.pbr_history, t.etf_bars, t.etf_listings)
 
 
+class Dashboard:
+    """Intermediates shared by several branches of one dashboard job.
+
+    Column pruning makes each branch's copy of the upstream plan different, so
+    the planner cannot reuse one exchange for them; writing the aligned grid and
+    the z-scores once to the shared folder and reading them back computes each
+    only once and cuts the lineage.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.t = Tables(spark, data_dir)
+        self._aligned = None
+        self._z = None
+
+    @property
+    def aligned(self) -> DataFrame:
+        if self._aligned is None:
+            self._aligned = materialize(_aligned(self.t), "dashboard_aligned")
+        return self._aligned
+
+    @property
+    def zscores(self) -> DataFrame:
+        if self._z is None:
+            self._z = materialize(daily_zscores_frame(self.aligned), "dashboard_zscores")
+        return self._z
+
+
 def _dispersion(t: Tables) -> DataFrame:
     return dispersion_frame(daily_zscores_frame(_aligned(t)))
 
@@ -258,9 +285,8 @@ def benchmark_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end PBR and momentum z-scores per sector over the trailing year, with benchmark."""
-    aligned = _aligned(Tables(spark, data_dir))
-    z = daily_zscores_frame(aligned)
-    return zscore_heatmap_frame(z, benchmark_momentum_frame(z), aligned)
+    d = Dashboard(spark, data_dir)
+    return zscore_heatmap_frame(d.zscores, benchmark_momentum_frame(d.zscores), d.aligned)
 
 
 def month_end_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,10 +312,9 @@ def index_asof_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed mean and dispersion, index cumulative log return and stress flag."""
-    t = Tables(spark, data_dir)
-    aligned = _aligned(t)
-    disp = dispersion_frame(daily_zscores_frame(aligned))
-    asof = index_asof_frame(aligned, index_closes_frame(t.index_bars, t.markets))
+    d = Dashboard(spark, data_dir)
+    disp = materialize(dispersion_frame(d.zscores), "dashboard_dispersion")
+    asof = index_asof_frame(d.aligned, index_closes_frame(d.t.index_bars, d.t.markets))
     return market_overlay_frame(disp, stress_intervals_frame(disp), asof)
 
 

@@ -24,7 +24,7 @@ from sectorlens.sources.responses import (
     parse_ok_responses,
     parsed_responses,
 )
-from sectorlens.sources.store import new_run_dir, write_table
+from sectorlens.sources.store import materialize, new_run_dir, write_table
 from sectorlens.sources.tables import current_bars, current_index_bars, current_valuations, watched_names
 
 VAL_KEYS = ["universe_id", "index_name", "trade_date"]
@@ -117,9 +117,15 @@ def valuation_resume_points(stored: DataFrame, markets: DataFrame,
     )
 
 
+def classified_table(t: Tables) -> DataFrame:
+    """Classified responses with their parsed records, written once for the branches that read them."""
+    return materialize(classify_responses_frame(t.pbr_responses, t.index_watchlist).drop("body", "_v"),
+                       "classified_responses")
+
+
 def run_valuation_refresh(spark: SparkSession, t: Tables, out_dir: str) -> dict[str, DataFrame]:
     """The valuation load as a batch job; writes panel, outcome counts and resume points."""
-    classified = classify_responses_frame(t.pbr_responses, t.index_watchlist)
+    classified = classified_table(t)
     panel = write_table(
         refresh_valuation_panel(stored_panel(t.pbr_history), classified, t.index_watchlist),
         f"{out_dir}/valuation_panel",
@@ -302,8 +308,8 @@ def refresh_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a refresh adds or removes; publishing happens only when this is non-empty."""
     t = Tables(spark, data_dir)
-    classified = classify_responses_frame(t.pbr_responses, t.index_watchlist)
-    stored = stored_panel(t.pbr_history)
+    classified = classified_table(t)
+    stored = materialize(stored_panel(t.pbr_history), "stored_valuations")
     before = refresh_valuation_panel(stored, classified.filter(F.lit(False)), t.index_watchlist)
     after = refresh_valuation_panel(stored, classified, t.index_watchlist)
     return changed_rows(before, after, VAL_KEYS, "pbr")
