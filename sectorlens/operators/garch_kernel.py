@@ -172,6 +172,7 @@ _STEPS = 2.0 ** -np.arange(0, 14)
 
 
 def _points(theta: np.ndarray, h: float, with_pairs: bool):
+    """theta, theta +- h e_i, and (for the Hessian) theta + h e_i + h e_j for i < j."""
     k = len(theta)
     pts = [theta]
     for i in range(k):
@@ -181,16 +182,20 @@ def _points(theta: np.ndarray, h: float, with_pairs: bool):
             pts.append(t)
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)] if with_pairs else []
     for i, j in pairs:
-        for si, sj in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
-            t = theta.copy()
-            t[i] += si * h
-            t[j] += sj * h
-            pts.append(t)
+        t = theta.copy()
+        t[i] += h
+        t[j] += h
+        pts.append(t)
     return np.array(pts), pairs
 
 
 def _derivatives(prob: _Problem, theta: np.ndarray, h: float = 1e-4, hessian: bool = True):
-    """Objective, central-difference gradient and (optionally) Hessian, in one batched evaluation."""
+    """Objective, central-difference gradient and (optionally) Hessian, in one batched evaluation.
+
+    The Hessian's diagonal is central; its off-diagonal terms are forward
+    differences, which need 21 points instead of 51 and are accurate enough
+    for the Newton direction (convergence is judged on the central gradient).
+    """
     k = len(theta)
     pts, pairs = _points(theta, h, hessian)
     f = prob.objective(pts)
@@ -204,8 +209,8 @@ def _derivatives(prob: _Problem, theta: np.ndarray, h: float = 1e-4, hessian: bo
             H[i, i] = (fp - 2 * f0 + fm) / (h * h)
     base = 1 + 2 * k
     for n, (i, j) in enumerate(pairs):
-        fpp, fpm, fmp, fmm = f[base + 4 * n: base + 4 * n + 4]
-        H[i, j] = H[j, i] = (fpp - fpm - fmp + fmm) / (4 * h * h)
+        fij = f[base + n]
+        H[i, j] = H[j, i] = (fij - f[1 + 2 * i] - f[1 + 2 * j] + f0) / (h * h)
     return f0, g, H
 
 

@@ -332,3 +332,23 @@ def sector_name_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "universe_id", F.col("etf_name").alias("raw_name")
     )
     return sector_name_matching(v, p)
+
+
+def sector_relative_frame(zscores: DataFrame) -> DataFrame:
+    """Each sector's z-scores minus the cross-sector mean of the same market and date.
+
+    The window is one market-date (its sectors), so it is bounded by the
+    number of sectors.
+    """
+    w = Window.partitionBy("universe_id", "trade_date")
+    return zscores.select(
+        "universe_id", "sector", "trade_date", "pbr_z",
+        (F.col("pbr_z") - F.avg("pbr_z").over(w)).alias("rel_pbr_z"),
+        "mom_z",
+        (F.col("mom_z") - F.avg("mom_z").over(w)).alias("rel_mom_z"),
+    )
+
+
+def sector_relative_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative cheapness: sector PBR and momentum z-scores against the market's sector mean."""
+    return sector_relative_frame(daily_zscores(spark, data_dir))

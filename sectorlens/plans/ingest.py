@@ -460,3 +460,17 @@ def wide_valuation_export(spark: SparkSession, data_dir: str) -> DataFrame:
      .select("universe_id", "year", "line").write.mode("overwrite").partitionBy("universe_id", "year")
      .text(f"{out}/csv"))
     return lines
+
+
+def valuation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of re-read valuations: per index and date stored by more than one load batch,
+    the first and current values, whether the value was revised, and the spread of values."""
+    h = Tables(spark, data_dir).pbr_history
+    keys = ["universe_id", "index_name", "trade_date"]
+    agg = h.groupBy(*keys).agg(
+        F.count_distinct("batch_id").alias("n_batches"),
+        F.min_by("pbr", "batch_id").alias("first_pbr"),
+        F.max_by("pbr", "batch_id").alias("current_pbr"),
+        (F.max("pbr") - F.min("pbr")).alias("value_range"),
+    ).filter(F.col("n_batches") > 1)
+    return agg.withColumn("revised", ~F.col("first_pbr").eqNullSafe(F.col("current_pbr")))
