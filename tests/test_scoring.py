@@ -101,3 +101,63 @@ def test_weekly_direction_brute_force(st):
                                                                           == np.sign(x.actual - x.prev_actual))
     for key, g in kept.groupby(KEYS):
         assert (res.loc[key].n, res.loc[key].hits) == (len(g), int(g.h.sum()))
+
+
+def test_regime_accuracy_and_misses_brute_force(st):
+    ex = st.expanding_forecasts.toPandas()
+    raw = st.series.filter(F.col("variant") == "raw").toPandas()
+    pairs = ex.merge(raw[[*KEYS, "trade_date", "value"]], on=[*KEYS, "trade_date"]).sort_values([*KEYS, "trade_date"])
+    acc = S.regime_accuracy_frame(S.regime_pairs(st.expanding_forecasts, st.series)).toPandas().set_index(KEYS)
+    for key, g in pairs.groupby(KEYS):
+        dr, dp = np.sign(np.diff(g.value.to_numpy())), np.sign(np.diff(g.pred_mean.to_numpy()))
+        hit = dr == dp
+        med = float(np.median(g.value))
+        later = g.value.to_numpy()[1:]
+        r = acc.loc[key]
+        assert (r.n, r.n_pairs) == (len(g), len(g) - 1)
+        assert r.dir_acc == pytest.approx(hit.mean())
+        assert r["median"] == pytest.approx(med)
+        if (later >= med).any():
+            assert r.dir_acc_high == pytest.approx(hit[later >= med].mean())
+        assert bool(r.useful) == bool(hit.mean() > 0.52)
+    dm = S.regime_pairs(st.expanding_forecasts, st.series).toPandas().sort_values([*KEYS, "trade_date"])
+    first = dm.groupby(KEYS).head(1)
+    assert first.hit.eq(False).all() and first.pred_dir.isna().all()
+
+
+def test_numeric_metrics_brute_force(st):
+    ex = st.expanding_forecasts.toPandas().dropna(subset=["pred_mean", "actual"])
+    got = E.numeric_metrics(st.expanding_forecasts, KEYS, "pred_mean", "actual", "trade_date").toPandas().set_index(KEYS)
+    for key, g in ex.groupby(KEYS):
+        a, p = g.actual.to_numpy(), g.pred_mean.to_numpy()
+        r = got.loc[key]
+        assert r.n == len(g) and r.actual_max == a.max() and r.last_date == g.trade_date.max()
+        assert r.resid_std == pytest.approx(np.std(a - p, ddof=1))
+        assert r.resid_max == pytest.approx(np.max(np.abs(a - p)))
+        assert r.rmse_pct == pytest.approx(100 * np.sqrt(np.mean((a - p) ** 2)) / a.mean())
+
+
+def test_standardized_residuals_follow_the_recursion(st):
+    fits = st.full_fits.filter(F.col("converged")).toPandas()
+    series = st.series.toPandas()
+    resid = st.std_resid.toPandas()
+    f = fits.iloc[0]
+    key = (f.universe_id, f.factor, f.variant)
+    s = series[(series.universe_id == key[0]) & (series.factor == key[1]) & (series.variant == key[2])]
+    y = s.sort_values("pos").value.to_numpy() * 100
+    params = np.array([f.const, f.phi, f.omega, f.alpha, f.beta])
+    c, phi, omega, alpha, beta = params
+    _c, _p, ols = K.ols_ar1(y)
+    w = 0.94 ** np.arange(min(75, len(ols)))
+    b = np.sum(ols[:len(w)] ** 2 * w / w.sum())
+    e = y[1:] - c - phi * y[:-1]
+    s2 = np.empty_like(e)
+    prev_e2, prev_s2 = b, b
+    for t in range(len(e)):
+        s2[t] = omega + alpha * prev_e2 + beta * prev_s2
+        prev_e2, prev_s2 = e[t] ** 2, s2[t]
+    mine = resid[(resid.universe_id == key[0]) & (resid.factor == key[1]) & (resid.variant == key[2])]
+    np.testing.assert_allclose(mine.sort_values("trade_date").std_resid.to_numpy(), e / np.sqrt(s2), rtol=1e-9)
+    ll = -0.5 * np.sum(np.log(2 * np.pi) + np.log(s2) + e ** 2 / s2)
+    assert f.loglik == pytest.approx(ll, rel=1e-10)
+    assert f.aic == pytest.approx(-2 * ll + 10) and f.nobs == len(e)
