@@ -11,7 +11,6 @@ unit of recomputation) and written with dynamic partition overwrite on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectorlens.plans.dashboard import (
     Tables,
