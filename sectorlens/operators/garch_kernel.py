@@ -154,6 +154,53 @@ class _Problem:
         f[~np.isfinite(f)] = np.inf
         return f
 
+    def gradient(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
+        """Objective and its exact gradient at one ``theta``.
+
+        The derivatives of the variance recursion with respect to each
+        parameter are first-order filters with the same coefficient ``beta``,
+        so they are evaluated together with one call of ``linear_filter``.
+        """
+        prm = theta_to_params(theta[None, :])[0]
+        c, phi, omega, alpha, beta = prm
+        z, b, m = self.z, self.b, self.m
+        y1, y0 = z[1:], z[:-1]
+        e = y1 - c - phi * y0
+        e2 = e * e
+        prev_e2 = np.concatenate([[b], e2[:-1]])
+        s2 = linear_filter((omega + alpha * prev_e2)[None, :], np.array([beta]), np.array([b]))[0]
+        if not np.all(s2 > 0):
+            return float("inf"), np.full(5, np.nan)
+        prev_s2 = np.concatenate([[b], s2[:-1]])
+        prev_e = np.concatenate([[0.0], e[:-1]])
+        prev_y0 = np.concatenate([[0.0], y0[:-1]])
+        inputs = np.stack([
+            alpha * 2.0 * prev_e * -1.0,      # d s2 / d c
+            alpha * 2.0 * prev_e * -prev_y0,  # d s2 / d phi
+            np.ones(m),                       # d s2 / d omega
+            prev_e2,                          # d s2 / d alpha
+            prev_s2,                          # d s2 / d beta
+        ])
+        ds2 = linear_filter(inputs, np.full(5, beta), np.zeros(5))
+        w_s2 = 1.0 / s2 - e2 / (s2 * s2)
+        w_e = 2.0 * e / s2
+        dl = -0.5 * (ds2 @ w_s2)
+        dl[0] += -0.5 * np.sum(w_e * -1.0)
+        dl[1] += -0.5 * np.sum(w_e * -y0)
+        ll = -0.5 * np.sum(LN2PI + np.log(s2) + e2 / s2)
+        # Chain rule from (c, phi, omega, alpha, beta) to theta.
+        t2, t3, t4 = theta[2], theta[3], theta[4]
+        pp, ss = np.sin(t3) ** 2, np.sin(t4) ** 2
+        dp, ds = np.sin(2 * t3), np.sin(2 * t4)
+        g_theta = np.array([
+            dl[0],
+            dl[1],
+            dl[2] * 2.0 * t2,
+            dl[3] * ss * dp + dl[4] * (1.0 - ss) * dp,
+            dl[3] * pp * ds - dl[4] * pp * ds,
+        ])
+        return float(-ll / m), -g_theta / m
+
     def to_original(self, params_std: np.ndarray) -> np.ndarray:
         c, phi, omega, alpha, beta = params_std
         return np.array([self.sd * c + self.mean * (1.0 - phi), phi, self.sd ** 2 * omega, alpha, beta])
@@ -190,12 +237,18 @@ def _points(theta: np.ndarray, h: float, with_pairs: bool):
 
 
 def _derivatives(prob: _Problem, theta: np.ndarray, h: float = 1e-4, hessian: bool = True):
-    """Objective, central-difference gradient and (optionally) Hessian, in one batched evaluation.
+    """Objective, gradient and (optionally) Hessian.
+
+    Without the Hessian the exact gradient is used.  With it, one batched
+    evaluation gives a central-difference gradient and the Hessian.
 
     The Hessian's diagonal is central; its off-diagonal terms are forward
     differences, which need 21 points instead of 51 and are accurate enough
-    for the Newton direction (convergence is judged on the central gradient).
+    for the Newton direction (convergence is judged on the gradient).
     """
+    if not hessian:
+        f0, g = prob.gradient(theta)
+        return f0, g, None
     k = len(theta)
     pts, pairs = _points(theta, h, hessian)
     f = prob.objective(pts)

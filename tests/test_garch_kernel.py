@@ -76,3 +76,16 @@ def test_forecast_variance_accumulates_mean_uncertainty():
     v2 = 0.2 + 0.9 * v1
     assert mu[0] == pytest.approx(1 + 0.5 * 3) and mu[1] == pytest.approx(1 + 0.5 * mu[0])
     assert V[0] == pytest.approx(v1) and V[1] == pytest.approx(v2 + 0.25 * v1)
+
+
+def test_exact_gradient_matches_finite_differences():
+    rng = np.random.default_rng(3)
+    for n in (60, 400):
+        prob = K._Problem(simulate(n, seed=n))
+        for _ in range(4):
+            theta = np.array([rng.normal(0, 0.1), rng.uniform(0.3, 0.95), rng.uniform(0.05, 0.8),
+                              rng.uniform(0.3, 1.3), rng.uniform(0.1, 1.4)])
+            f, g = prob.gradient(theta)
+            f_num, g_num, _ = K._derivatives(prob, theta, h=1e-5, hessian=True)
+            assert f == pytest.approx(f_num, rel=1e-12)
+            np.testing.assert_allclose(g, g_num, rtol=1e-5, atol=1e-8)
