@@ -89,3 +89,16 @@ def test_stress_intervals_worked_example(spark):
     got = merge_day_intervals(stress_days(trig, ["f"], 2), ["f"], 3).orderBy("start_date").collect()
     assert [(r.start_date, r.end_date, r.n_days) for r in got] == [
         (d(2024, 1, 5), d(2024, 1, 9), 3), (d(2024, 1, 16), d(2024, 1, 17), 2)]
+
+
+def test_ewma_trend_lines_job_matches_pandas(spark, sf0001):
+    from sectorlens.plans import dashboard, study
+
+    disp = dashboard.dispersion_timeseries(spark, sf0001).toPandas()
+    got = study.ewma_trend_lines(spark, sf0001).toPandas()
+    for (u, f), g in disp.groupby(["universe_id", "factor"]):
+        x = g.sort_values("trade_date").z_std.astype(float).reset_index(drop=True)
+        for span in (20, 60, 200):
+            mine = got[(got.universe_id == u) & (got.factor == f) & (got.span == span)].sort_values("trade_date")
+            np.testing.assert_allclose(mine.ema.astype(float).to_numpy(), x.ewm(span=span, adjust=False).mean(),
+                                       rtol=1e-10, equal_nan=True)
