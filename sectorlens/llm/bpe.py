@@ -19,12 +19,14 @@ from sectorlens.sources.shipping import ship_package
 
 # Texts of more bytes than this are encoded in halves of halves.
 LEAF_BYTES = 1 << 14
+# Bytes of text whose words are looked up together.
+TOGETHER = 1 << 21
 # First reach of the window on either side of a join, in bytes.
 WINDOW_BYTES = 64
 # Tokens that a window must share with the text beside it.
 AGREEING = 2
 # Words whose tokens are remembered in a Python worker, and the longest of them.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 800_000, 64
 _SPACE = b" \t\n\r\x0b\x0c"
 
 
@@ -120,6 +122,9 @@ class Encoder:
         pieces are encoded side by side; then neighbours are joined, pair by pair, up
         to the whole text.
         """
+        return [ids for some in _in_turn(texts, TOGETHER) for ids in self._encode(some)]
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         cuts = [self._cuts(t) for t in texts]
         found = iter(self.encode_pieces([t[a:b] for t, c in zip(texts, cuts, strict=True)
                                          for a, b in zip(c, c[1:], strict=False)]))
@@ -173,6 +178,19 @@ class Encoder:
         return " ".join(map(self.strings.__getitem__, ids.tolist()))
 
 
+def _in_turn(texts: list[bytes], size: int) -> Iterator[list[bytes]]:
+    """``texts`` in lists of about ``size`` bytes."""
+    some, total = [], 0
+    for text in texts:
+        some.append(text)
+        total += len(text)
+        if total >= size:
+            yield some
+            some, total = [], 0
+    if some:
+        yield some
+
+
 def _room(array: np.ndarray, size: int) -> np.ndarray:
     """``array``, or a longer copy with room for ``size`` entries."""
     if size <= len(array):
