@@ -15,18 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from sectorlens.llm.batches import by_size, texts_of
 from sectorlens.sources.shipping import ship_package
 
 # Texts of more bytes than this are encoded in halves of halves.
 LEAF_BYTES = 1 << 14
-# Bytes of text whose words are looked up together.
-TOGETHER = 1 << 21
 # First reach of the window on either side of a join, in bytes.
 WINDOW_BYTES = 64
 # Tokens that a window must share with the text beside it.
 AGREEING = 2
 # Words whose tokens are remembered in a Python worker, and the longest of them.
-REMEMBERED, LONGEST = 800_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 _SPACE = b" \t\n\r\x0b\x0c"
 
 
@@ -122,9 +121,6 @@ class Encoder:
         pieces are encoded side by side; then neighbours are joined, pair by pair, up
         to the whole text.
         """
-        return [ids for some in _in_turn(texts, TOGETHER) for ids in self._encode(some)]
-
-    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         cuts = [self._cuts(t) for t in texts]
         found = iter(self.encode_pieces([t[a:b] for t, c in zip(texts, cuts, strict=True)
                                          for a, b in zip(c, c[1:], strict=False)]))
@@ -178,19 +174,6 @@ class Encoder:
         return " ".join(map(self.strings.__getitem__, ids.tolist()))
 
 
-def _in_turn(texts: list[bytes], size: int) -> Iterator[list[bytes]]:
-    """``texts`` in lists of about ``size`` bytes."""
-    some, total = [], 0
-    for text in texts:
-        some.append(text)
-        total += len(text)
-        if total >= size:
-            yield some
-            some, total = [], 0
-    if some:
-        yield some
-
-
 def _room(array: np.ndarray, size: int) -> np.ndarray:
     """``array``, or a longer copy with room for ``size`` entries."""
     if size <= len(array):
@@ -235,11 +218,6 @@ def encoder(tokenizer_file: str, leaf_bytes: int = LEAF_BYTES) -> Encoder:
     return _ENCODERS[key]
 
 
-def texts_of(column: pa.Array) -> list[bytes]:
-    """UTF-8 texts of a binary column; null counts as empty."""
-    return [t or b"" for t in column.to_pylist()]
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", digests: bool = False,
                  leaf_bytes: int = LEAF_BYTES) -> DataFrame:
     """``docs`` with the tokens of each whole text instead of the text.
@@ -260,7 +238,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", diges
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = encoder(tokenizer_file, leaf_bytes)
         decimal = [str(i) for i in range(len(tree.strings))]
-        for batch in batches:
+        for batch in by_size(batches, at):
             found = tree.encode(texts_of(batch.column(at)))
             out = {"n_tokens": pa.array([len(ids) for ids in found], pa.int64())}
             if digests:
@@ -268,7 +246,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", diges
                 out["ids_sha256"] = pa.array([_sha256(n) for n in numbers], pa.string())
                 out["decoded_sha256"] = pa.array([_sha256(tree.decode(ids)) for ids in found], pa.string())
             else:
-                out["ids"] = pa.array([ids.astype(np.int32) for ids in found], pa.list_(pa.int32()))
+                out["ids"] = _lists(found)
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], *out.values()], names=[*columns, *out])
 
     kept = docs.select(*columns).schema
@@ -276,5 +254,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", diges
     return docs.withColumn(text, docs[text].cast("binary")).select(*columns, text).mapInArrow(run, schema)
 
 
+def _lists(found: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
+
+
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()

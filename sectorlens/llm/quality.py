@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from sectorlens.llm.bpe import texts_of
+from sectorlens.llm.batches import by_size, texts_of
 from sectorlens.sources.shipping import ship_package
 
 _SPACE = b" \t\n\r\x0b\x0c"
@@ -119,7 +119,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, 1):
             out = judge(texts_of(batch.column(1)), rules)
             yield pa.RecordBatch.from_arrays([batch.column(0), *out.values()], names=[id_col, *out])
 
@@ -134,7 +134,7 @@ def keep_good_texts(docs: DataFrame, text: str = "text", rules: Rules = Rules())
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, at):
             kept = judge(texts_of(pc.cast(batch.column(at), pa.binary())), rules)["kept"]
             yield batch.filter(kept)
 

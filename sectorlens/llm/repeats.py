@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorlens.llm.batches import by_size, texts_of
 from sectorlens.llm.files import new_file, open_mapped
 from sectorlens.sources.shipping import ship_package
 from sectorlens.sources.store import materialize, new_run_dir
@@ -97,20 +98,9 @@ def anchors(text: np.ndarray, ends: np.ndarray, least: int = LEAST) -> dict[str,
             for k in ("start", "strings", "lead", "gram", "context")}
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows with about BLOCK_BYTES of text each."""
-    for batch in batches:
-        sizes = np.array([len(t) if t is not None else 0 for t in batch.column(1).to_pylist()])
-        part = np.cumsum(sizes) // BLOCK_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            if b > a:
-                yield pa.Table.from_batches([batch.slice(a, b - a)])
-
-
 def _laid_out(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All texts one after another, and where each ends."""
-    parts = [t or b"" for t in texts.to_pylist()]
+    parts = texts_of(texts)
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts])
 
 
@@ -124,7 +114,8 @@ def _write_blocks(docs: DataFrame, folder: str, least: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for i, table in enumerate(_blocks(batches)):
+        for i, table in enumerate(by_size(batches, 1, BLOCK_BYTES)):
+            table = pa.Table.from_batches([table])
             block = (task << 24) + i
             with new_file(f"{folder}/{block}.parquet") as out:
                 pq.write_table(table, out, compression="zstd", compression_level=1)

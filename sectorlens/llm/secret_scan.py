@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorlens.llm.batches import by_size
 from sectorlens.sources.shipping import ship_package
 from sectorlens.sources.store import materialize
 
@@ -118,7 +119,7 @@ def _scan(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
     at = len(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, at):
             texts = [t or "" for t in batch.column(at).to_pylist()]
             known = [known_spans(t) for t in texts]
             found = [_candidates(t, k) for t, k in zip(texts, known, strict=True)]
@@ -189,7 +190,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]", fa
     at = columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, at):
             spans = batch.column(len(columns)).to_pylist()
             texts = [mask(t, s, mark) if s else t for t, s in zip(batch.column(at).to_pylist(), spans, strict=True)]
             arrays = batch.columns[:len(columns)]

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorlens.llm.batches import by_size, texts_of
 from sectorlens.llm.components import connected_components
 from sectorlens.sources.shipping import ship_package
 from sectorlens.sources.store import materialize
@@ -25,13 +26,13 @@ _LOW_BITS = 0x5555555555555555
 _SIGN = 1 << 63
 
 
-def fingerprint(text: bytes | None, shingle: int = 3) -> int:
+def fingerprint(text: bytes, shingle: int = 3) -> int:
     """SimHash of a UTF-8 text over its word shingles, each weighed by how often it occurs.
 
     Words are separated by ASCII white space and A-Z are lower-cased.  A text with
     fewer words than a shingle counts as one shingle; one without words gives 0.
     """
-    words = (text or b"").lower().split()
+    words = text.lower().split()
     if not words:
         return 0
     joined = b" ".join(words)
@@ -55,8 +56,8 @@ def with_fingerprints(docs: DataFrame, text: str, shingle: int, name: str) -> Da
     at = len(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks = [fingerprint(t, shingle) for t in batch.column(at).to_pylist()]
+        for batch in by_size(batches, at):
+            marks = [fingerprint(t, shingle) for t in texts_of(batch.column(at))]
             marks = np.array(marks, dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(marks)], names=[*columns, name])
 

@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorlens.llm.bpe import encoder, texts_of
+from sectorlens.llm.batches import by_size, texts_of
+from sectorlens.llm.bpe import encoder
 from sectorlens.llm.files import new_file, open_mapped
 from sectorlens.sources.shipping import ship_package
 from sectorlens.sources.store import write_table
@@ -46,7 +47,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         path = f"{folder}/part-{part:06d}"
         counts, ids, end = [], [], np.array([end_id], tokens.width)
         with new_file(f"{path}.bin") as out:
-            for batch in batches:
+            for batch in by_size(batches, 1):
                 ids.append(batch.column(0).fill_null(NO_ID).to_numpy())
                 found = tokens.encode(texts_of(batch.column(1)))
                 counts.append(np.array([len(x) + 1 for x in found], np.int64))
