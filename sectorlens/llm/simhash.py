@@ -162,7 +162,9 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
         F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col("simhash row").alias("row")).alias("at"))
     first = rows.groupBy("mark").agg(F.min("at").alias("at")).join(_placed(rows, max_bits), "mark") \
         .groupBy("component").agg(F.min("at").alias("at")).select(F.col("at.row").alias("simhash row"))
-    return marked.join(materialize(first, "simhash_kept"), "simhash row", "left_semi").select(*[F.col(f"`{c}`") for c in columns])
+    # The rows kept grow with the table, so they are never broadcast.
+    kept = materialize(first, "simhash_kept").hint("merge")
+    return marked.join(kept, "simhash row", "left_semi").select(*[F.col(f"`{c}`") for c in columns])
 
 
 def _placed(marked: DataFrame, max_bits: int) -> DataFrame:
