@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Price-side labels that differ from the valuation-side sector name.
-SECTOR_ALIASES = {"IT": "정보기술", "K콘텐츠": "K콘텐츠"}
-
 
 def normalize_sector_name(name: Column) -> Column:
     """Map a raw valuation index or ETF label to its sector name.
 
     Strip Unicode white space; drop a leading ``KODEX`` and then a leading
     ``KRX``, each only when white space follows; delete all remaining white
-    space; apply the alias map.  Matching is case-sensitive, so ``kodex 운송``
+    space; ``IT`` is the price-side label of 정보기술.  Matching is case-sensitive, so ``kodex 운송``
     stays distinct.  ``(?U)`` makes ``\\s`` cover Unicode white space such as the
     ideographic space and tabs.
     """
@@ -22,5 +19,4 @@ def normalize_sector_name(name: Column) -> Column:
     s = F.regexp_replace(s, r"(?U)^KODEX\s+", "")
     s = F.regexp_replace(s, r"(?U)^KRX\s+", "")
     s = F.regexp_replace(s, r"(?U)\s+", "")
-    aliases = F.create_map(*[F.lit(x) for kv in SECTOR_ALIASES.items() for x in kv])
-    return F.coalesce(F.try_element_at(aliases, s), s)
+    return F.when(s == "IT", "정보기술").otherwise(s)

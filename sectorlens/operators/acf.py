@@ -32,18 +32,18 @@ def autocorrelation(df: DataFrame, keys: list[str], value: str, max_lag: int,
     w = Window.partitionBy(*keys).orderBy(order)
     base = df.select(*keys, order, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
     d = base.withColumn("_d", F.col("_x") - F.avg("_x").over(w_all))
-    lagged = d.select(*keys, *[
+    lagged = d.select(*keys, "_x", *[
         (F.col("_d") * (F.col("_d") if k == 0 else F.lag("_d", k).over(w))).alias(f"_p{k}")
         for k in range(max_lag + 1)
     ])
     sums = lagged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(max_lag + 1)]
+        F.count(F.lit(1)).alias("n"), (F.min("_x") < F.max("_x")).alias("_varies"), *[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(max_lag + 1)]
     )
     long = sums.select(
         *keys, "n",
         F.explode(F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_s{k}").alias("s")) for k in range(max_lag + 1)])
                   ).alias("e"),
-        F.col("_s0").alias("s0"),
+        F.when(F.col("_varies"), F.col("_s0")).alias("s0"),
     ).filter(F.col("e.lag") <= F.col("n") - 1)
     acf = F.when(F.col("lag") == 0, F.lit(1.0)).otherwise(
         F.when(F.col("s0") > 0, F.col("e.s") / F.col("s0"))

@@ -77,9 +77,9 @@ def fit_folds(series: DataFrame, plan: DataFrame, keys: list[str], block_size: i
     ``series``: ``keys, pos, value``.  ``plan``: ``keys, scheme, fold, train_start,
     train_end`` (other columns ignored).  Folds are grouped in blocks of
     ``block_size`` consecutive folds; each block is one task that receives the
-    union of its folds' training rows.  Within a block each fit starts from the
-    previous fold's optimum; ``warm_only`` skips the grid search after the
-    first fold of a block (used for expanding folds, which differ by one row).
+    union of its folds' training rows.  Each fold is searched on its own, so its fit does
+    not depend on its neighbours.  Only with ``warm_only``, for expanding folds, which
+    differ by one row of thousands, does a fit start from the previous fold's optimum.
     Output: ``keys, scheme, fold`` + ``FIT_FIELDS``.
     """
     ship_package(series.sparkSession)
@@ -116,10 +116,10 @@ def fit_folds(series: DataFrame, plan: DataFrame, keys: list[str], block_size: i
         warm = hess = None
         for rec in folds_pdf.sort_values("fold").itertuples(index=False):
             y = y_all[int(rec.train_start) - lo:int(rec.train_end) - lo]
-            fit = K.fit_garch(y, warm=warm, multi_start=not (warm_only and warm is not None), warm_hessian=hess)
-            if warm_only and warm is not None and not fit.converged:
-                fit = K.fit_garch(y, warm=warm, multi_start=True)
-            if fit.converged:
+            fit = K.fit_garch(y, warm=warm, multi_start=warm is None, warm_hessian=hess)
+            if warm is not None and not fit.converged:
+                fit = K.fit_garch(y)
+            if warm_only and fit.converged:
                 warm, hess = fit.params, fit.hessian
             row = {k: getattr(rec, k) for k in keys}
             row.update({"scheme": rec.scheme, "fold": int(rec.fold), **_fit_record(fit)})

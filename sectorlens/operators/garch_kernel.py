@@ -36,6 +36,8 @@ BACKCAST_ROWS = 75
 BLOCK = 64
 # (alpha, beta) starting pairs tried before the Newton iterations.
 START_GRID = ((0.05, 0.90), (0.10, 0.80), (0.15, 0.70), (0.05, 0.50), (0.02, 0.96), (0.25, 0.50), (0.02, 0.20))
+# Optima often lie where alpha is 0 or alpha + beta is 1, so each edge has starts of its own.
+EDGE_GRID = ((0.0, 0.5), (0.0, 0.9), (0.1, 0.9), (0.5, 0.5))
 PARAM_NAMES = ("const", "phi", "omega", "alpha", "beta")
 # Smallest omega, in units of the series variance (fits run on standardised data).
 OMEGA_FLOOR = 1e-10
@@ -211,7 +213,7 @@ class _Problem:
 
     def starts(self) -> np.ndarray:
         c, phi, v = self.ols
-        rows = [[c, phi, max(v * (1.0 - a - bb), 1e-8), a, bb] for a, bb in START_GRID]
+        rows = [[c, phi, v * max(1.0 - a - bb, 0.02), a, bb] for a, bb in (*START_GRID, *EDGE_GRID)]
         return params_to_theta(np.array(rows))
 
 
@@ -337,7 +339,7 @@ def _newton(prob: _Problem, theta: np.ndarray, max_iter: int = 100, gtol: float
 
 def fit_garch(y: np.ndarray, warm: np.ndarray | None = None, multi_start: bool = True,
               warm_hessian: np.ndarray | None = None) -> GarchFit:
-    """Fit one series ``y`` (already scaled).
+    """Fit one series ``y`` (already scaled), searching from every start and keeping the best optimum.
 
     ``warm``: natural parameters to start from (a neighbouring fold's optimum);
     ``warm_hessian``: that fit's objective Hessian, reused for the warm start.
@@ -351,10 +353,7 @@ def fit_garch(y: np.ndarray, warm: np.ndarray | None = None, multi_start: bool =
     if warm is not None and np.all(np.isfinite(warm)):
         starts.append(params_to_theta(prob.from_original(warm)[None, :])[0])
     if multi_start or not starts:
-        grid = prob.starts()
-        fg = prob.objective(grid)
-        order = np.argsort(fg)
-        starts.extend(grid[order[:1 if starts else 2]])
+        starts.extend(prob.starts())
     best = None
     total_it = 0
     for n, s in enumerate(starts):

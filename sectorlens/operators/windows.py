@@ -41,16 +41,20 @@ def with_rolling_moments(df: DataFrame, keys: list[str], x: str, window: int = Y
     d = d.select(
         "*",
         F.count(xc).over(grow).alias("_pn"), F.avg(xc).over(grow).alias("_pm"), F.var_pop(xc).over(grow).alias("_pv"),
+        F.min(xc).over(grow).alias("_pl"), F.max(xc).over(grow).alias("_ph"),
     ).select(
         "*",
         F.count(xc).over(back).alias("_sn"), F.avg(xc).over(back).alias("_sm"), F.var_pop(xc).over(back).alias("_sv"),
+        F.min(xc).over(back).alias("_sl"), F.max(xc).over(back).alias("_sh"),
     )
     w = series_window(keys, order)
     use_tail = (F.col(pos) % window != window - 1)
     tn = F.when(use_tail, F.lag("_sn", window - 1).over(w))
     tm = F.when(use_tail, F.lag("_sm", window - 1).over(w))
     tv = F.when(use_tail, F.lag("_sv", window - 1).over(w))
-    d = d.select("*", F.coalesce(tn, F.lit(0)).alias("_tn"), tm.alias("_tm"), tv.alias("_tv"))
+    low = F.least("_pl", F.when(use_tail, F.lag("_sl", window - 1).over(w)))
+    high = F.greatest("_ph", F.when(use_tail, F.lag("_sh", window - 1).over(w)))
+    d = d.select("*", F.coalesce(tn, F.lit(0)).alias("_tn"), tm.alias("_tm"), tv.alias("_tv"), low.alias("_low"), high.alias("_high"))
     pn, tn_, pm, tm_ = F.col("_pn"), F.col("_tn"), F.col("_pm"), F.col("_tm")
     n = pn + tn_
     p_m2 = F.coalesce(F.col("_pv") * pn, F.lit(0.0))
@@ -59,8 +63,13 @@ def with_rolling_moments(df: DataFrame, keys: list[str], x: str, window: int = Y
     mean = (F.when(both, pm + (tm_ - pm) * tn_ / n).when(pn > 0, pm).when(tn_ > 0, tm_))
     m2 = F.when(both, p_m2 + t_m2 + (tm_ - pm) * (tm_ - pm) * pn * tn_ / n).otherwise(p_m2 + t_m2)
     std = F.when(n >= 2, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1)))
+    # Equal values have that value as their mean and no spread, without rounding.
+    same = F.col("_low") == F.col("_high")
+    mean = F.when(same, F.col("_low")).otherwise(mean)
+    std = F.when(same & (n >= 2), 0.0).otherwise(std)
     out = d.withColumn(f"{prefix}_n", n).withColumn(f"{prefix}_mean", mean).withColumn(f"{prefix}_std", std)
-    return out.drop(pos, blk, "_pn", "_pm", "_pv", "_sn", "_sm", "_sv", "_tn", "_tm", "_tv")
+    return out.drop(pos, blk, "_pn", "_pm", "_pv", "_sn", "_sm", "_sv", "_tn", "_tm", "_tv",
+                    "_pl", "_ph", "_sl", "_sh", "_low", "_high")
 
 
 def with_rolling_zscore(df: DataFrame, keys: list[str], x: str, out: str, window: int = YEAR_ROWS,

@@ -4,13 +4,14 @@ Both landed tables are read as streams and appended, per batch id, to landed
 logs.  After each micro-batch the alert table of every market touched by the
 batch is recomputed from the logs (a late row for an old date changes the
 rolling windows of all later dates of that market, so the market is the
-unit of recomputation) and written with dynamic partition overwrite on
-``universe_id``; untouched markets keep their alerts.
+unit of recomputation) and written as a new version, with a row that names each
+market even if it has no alerts left.  A market's newest version counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorlens.plans.dashboard import (
     Tables,
@@ -23,15 +24,26 @@ from sectorlens.sources.store import new_run_dir
 from sectorlens.streaming.common import read_batches, run_to_end, stream_table, write_batch
 
 
-def _recompute(spark: SparkSession, run_dir: str, listings: DataFrame, markets: list | DataFrame,
-               pbr_schema, bar_schema) -> None:
+ALERTS = "universe_id bigint, factor string, trade_date date, z_std_z double, stress_until date, version int"
+# Versions made from bars follow all those made from valuations.
+_BARS_AFTER = 1 << 30
+
+
+def _recompute(spark: SparkSession, run_dir: str, listings: DataFrame, touched: DataFrame,
+               pbr_schema, bar_schema, version: int) -> None:
     pbr = read_batches(spark, f"{run_dir}/pbr_log", pbr_schema).drop("micro_batch")
     bars = read_batches(spark, f"{run_dir}/bar_log", bar_schema).drop("micro_batch")
-    touched = markets
     pbr = pbr.join(touched, "universe_id", "left_semi")
     alerts = stress_triggers_frame(dispersion_frame(daily_zscores_frame(aligned_panels_frame(pbr, bars, listings))))
-    (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("universe_id").parquet(f"{run_dir}/alerts"))
+    touched.unionByName(alerts, allowMissingColumns=True).write.mode("overwrite").parquet(f"{run_dir}/alerts/version={version}")
+
+
+def newest_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The alerts in each market's newest version."""
+    versions = read_batches(spark, f"{run_dir}/alerts", ALERTS)
+    newest = versions.groupBy("universe_id").agg(F.max("version").alias("version"))
+    return versions.join(newest, ["universe_id", "version"]).where("factor is not null") \
+        .select("universe_id", "factor", "trade_date", "z_std_z", "stress_until")
 
 
 def dispersion_alerts(spark: SparkSession, data_dir: str, run_dir: str, max_files: int = 1) -> DataFrame:
@@ -42,17 +54,16 @@ def dispersion_alerts(spark: SparkSession, data_dir: str, run_dir: str, max_file
 
     def on_pbr(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{run_dir}/pbr_log", batch_id)
-        _recompute(spark, run_dir, listings, batch.select("universe_id").distinct(), pbr_schema, bar_schema)
+        _recompute(spark, run_dir, listings, batch.select("universe_id").distinct(), pbr_schema, bar_schema, batch_id)
 
     def on_bars(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{run_dir}/bar_log", batch_id)
         touched = batch.select("ticker").distinct().join(listings, "ticker").select("universe_id").distinct()
-        _recompute(spark, run_dir, listings, touched, pbr_schema, bar_schema)
+        _recompute(spark, run_dir, listings, touched, pbr_schema, bar_schema, _BARS_AFTER + batch_id)
 
     run_to_end(stream_table(spark, data_dir, "pbr_history", max_files), on_pbr, f"{run_dir}/cp_pbr")
     run_to_end(stream_table(spark, data_dir, "etf_bars", max_files), on_bars, f"{run_dir}/cp_bars")
-    out = spark.read.parquet(f"{run_dir}/alerts")
-    return out.select("universe_id", "factor", "trade_date", "z_std_z", "stress_until")
+    return newest_alerts(spark, run_dir)
 
 
 def streaming_dispersion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
