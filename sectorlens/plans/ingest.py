@@ -206,6 +206,31 @@ def latest_valuations(spark: SparkSession, data_dir: str, n_dates: int = 5) -> D
     )
 
 
+def unchanged_runs(current: DataFrame) -> DataFrame:
+    """Longest stretches of two or more consecutive trading days with the same PBR, per market and index.
+
+    A market trades on the dates on which it has any row.  A day without a row or a value
+    ends an index's run.
+    """
+    dates = current.select("universe_id", "trade_date").distinct()
+    days = dates.withColumn("day", F.row_number().over(Window.partitionBy("universe_id").orderBy("trade_date")))
+    last = dates.groupBy("universe_id").agg(F.max("trade_date").alias("last_date"))
+    series = Window.partitionBy("universe_id", "index_name").orderBy("day")
+    goes_on = (F.lag("pbr").over(series) == F.col("pbr")) & (F.lag("day").over(series) == F.col("day") - 1)
+    marked = current.join(days, ["universe_id", "trade_date"]).withColumn("new", F.when(goes_on, 0).otherwise(1))
+    runs = marked.withColumn("run", F.sum("new").over(series)).where("pbr is not null") \
+        .groupBy("universe_id", "index_name", "run", "pbr") \
+        .agg(F.min("trade_date").alias("start_date"), F.max("trade_date").alias("end_date"), F.count("*").alias("n_days"))
+    return runs.where("n_days > 1").join(last, "universe_id").select(
+        "universe_id", "index_name", "start_date", "end_date", "n_days", "pbr",
+        (F.col("end_date") == F.col("last_date")).alias("ongoing"))
+
+
+def valuation_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of unchanged stored valuations, to flag indices whose published values stopped updating."""
+    return unchanged_runs(current_valuations(Tables(spark, data_dir).pbr_history))
+
+
 def valuation_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest stored valuation date and stored row count per market."""
     t = Tables(spark, data_dir)
