@@ -63,6 +63,17 @@ def _classify(v_map: DataFrame, p_map: DataFrame) -> DataFrame:
     )
 
 
+def names_by_dates(names: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every name of a market on each of its dates; both tables hold distinct rows with ``universe_id``.
+
+    Names are first repeated for each month and then joined by market and month, so the
+    rows of a market with very many names are made in many tasks.
+    """
+    dated = dates.withColumn("_month", F.trunc("trade_date", "month"))
+    monthly = names.join(dated.select("universe_id", "_month").distinct(), "universe_id")
+    return monthly.join(dated, ["universe_id", "_month"]).drop("_month")
+
+
 def align_panels(valuations: DataFrame, closes: DataFrame, valuation_keys: DataFrame | None = None,
                  close_keys: DataFrame | None = None) -> DataFrame:
     """Dense aligned grid ``(universe_id, sector, trade_date, pbr, close)``.
@@ -95,7 +106,7 @@ def align_panels(valuations: DataFrame, closes: DataFrame, valuation_keys: DataF
         vk.select("universe_id", "trade_date").distinct()
         .join(ck.select("universe_id", "trade_date").distinct(), ["universe_id", "trade_date"], "inner")
     )
-    grid = sectors.join(dates, "universe_id", "inner")
+    grid = names_by_dates(sectors, dates)
 
     def cells(df: DataFrame, names: DataFrame, value: str) -> DataFrame:
         aligned_names = names.join(sectors, ["universe_id", "sector"], "left_semi").select(

@@ -1,9 +1,8 @@
 """Stored-table maintenance: refreshes, upserts, resume points and load monitoring.
 
-The loaders land raw responses and bars; these jobs turn them into the stored
-panels.  Every refresh replaces whole keys (a market-date for valuations, a
-ticker-date for bars), so rerunning it over its own output is a no-op, and an
-empty batch changes nothing.  Written tables go to a new folder per run.
+The loaders land raw responses; these jobs turn them into the stored panel.  Every
+refresh replaces whole market-dates, so rerunning it over its own output is a no-op,
+and an empty batch changes nothing.  Written tables go to a new folder per run.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sectorlens.config import INDEX_START, PRICE_START, VALUATION_REREAD_DAYS, VALUATION_START
 from sectorlens.functions.dates import roll_back_to_friday, weekdays_between
+from sectorlens.operators.panel import names_by_dates
 from sectorlens.plans.dashboard import Tables
 from sectorlens.sources.responses import (
     classify_responses,
@@ -25,7 +25,7 @@ from sectorlens.sources.responses import (
     parsed_responses,
 )
 from sectorlens.sources.store import materialize, new_run_dir, write_table
-from sectorlens.sources.tables import current_bars, current_index_bars, current_valuations, watched_names
+from sectorlens.sources.tables import current_valuations, watched_names
 
 VAL_KEYS = ["universe_id", "index_name", "trade_date"]
 
@@ -68,7 +68,7 @@ def conform_valuation_panel(stored: DataFrame, ok_responses: DataFrame, values:
         .unionByName(chosen.select("universe_id", "trade_date"))
         .distinct()
     )
-    grid = dates.join(watched_names(index_watchlist), "universe_id", "inner")
+    grid = names_by_dates(watched_names(index_watchlist), dates)
     replaced = chosen.select("universe_id", "trade_date", F.lit(True).alias("_replaced"))
     old_vals = stored.select(*VAL_KEYS, F.col("pbr").alias("old_pbr"))
     return (
@@ -135,54 +135,6 @@ def run_valuation_refresh(spark: SparkSession, t: Tables, out_dir: str) -> dict[
     return {"panel": panel, "outcomes": counts, "resume": resume}
 
 
-# ---------------------------------------------------------------- bars
-
-
-def sector_close_batch(etf_bars: DataFrame, etf_listings: DataFrame, from_date=PRICE_START,
-                       to_date=None) -> DataFrame:
-    """Latest close per listed (ticker, trade_date) in ``[from_date, to_date)``."""
-    bars = etf_bars.filter(F.col("trade_date") >= _date(from_date))
-    if to_date is not None:
-        bars = bars.filter(F.col("trade_date") < _date(to_date))
-    listings = etf_listings.select("ticker", "universe_id", F.col("etf_name").alias("sector"))
-    return current_bars(bars, ["close"]).join(listings, "ticker", "inner").select(
-        "universe_id", "ticker", "sector", "trade_date", "close"
-    )
-
-
-def index_bar_batch(index_bars: DataFrame, markets: DataFrame, from_date=INDEX_START, to_date=None) -> DataFrame:
-    """Latest OHLCV per (ticker, trade_date); ``adj_close`` is a copy of ``close``."""
-    bars = index_bars.filter(F.col("trade_date") >= _date(from_date))
-    if to_date is not None:
-        bars = bars.filter(F.col("trade_date") < _date(to_date))
-    m = markets.select(F.col("index_ticker").alias("ticker"), "universe_id")
-    return current_index_bars(bars).join(m, "ticker", "left").select(
-        "ticker", "universe_id", "trade_date", "open", "high", "low", "close", "volume",
-        F.col("close").alias("adj_close"),
-    )
-
-
-def upsert_by_key(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored rows whose key is not in the batch, plus the batch; empty batch = stored."""
-    return stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-
-
-def resume_after_last(stored: DataFrame, keys: list[str], default_start: str) -> DataFrame:
-    """Per key, the day after the last stored date (``default_start`` when none)."""
-    return stored.groupBy(*keys).agg(F.date_add(F.max("trade_date"), 1).alias("from_date"))
-
-
-def refresh_bars(stored: DataFrame | None, batch_all: DataFrame, key: str, default_start: str) -> DataFrame:
-    """Incremental bar refresh: keep only landed rows from each key's resume date, then upsert."""
-    if stored is None:
-        return batch_all
-    resume = resume_after_last(stored, [key], default_start)
-    batch = batch_all.join(resume, key, "left").filter(
-        F.col("trade_date") >= F.coalesce(F.col("from_date"), _date(default_start))
-    ).drop("from_date")
-    return upsert_by_key(stored, batch, [key, "trade_date"])
-
-
 # ---------------------------------------------------------------- jobs
 
 
@@ -251,12 +203,12 @@ def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("universe_id", "trade_date", "name")
 
     def summary(df: DataFrame, panel: str) -> DataFrame:
-        return df.groupBy("universe_id").agg(
-            F.min("trade_date").alias("first_date"),
-            F.max("trade_date").alias("last_date"),
-            F.count_distinct("trade_date").alias("n_dates"),
-            F.sort_array(F.collect_set("name")).alias("sectors"),
-        ).select(
+        dates = df.select("universe_id", "trade_date").distinct().groupBy("universe_id").agg(
+            F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+            F.count("trade_date").alias("n_dates"))
+        names = df.select("universe_id", "name").distinct().groupBy("universe_id").agg(
+            F.sort_array(F.collect_list("name")).alias("sectors"))
+        return dates.join(names, "universe_id").select(
             "universe_id", F.lit(panel).alias("panel"), "first_date", "last_date", "n_dates",
             F.size("sectors").cast("int").alias("n_sectors"), "sectors",
         )
@@ -331,29 +283,17 @@ def refresh_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows a refresh adds or removes; publishing happens only when this is non-empty."""
+    """Rows a refresh adds or removes; if there are any, the refreshed panel is published."""
     t = Tables(spark, data_dir)
     classified = classified_table(t)
     stored = materialize(stored_panel(t.pbr_history), "stored_valuations")
     before = refresh_valuation_panel(stored, classified.filter(F.lit(False)), t.index_watchlist)
     after = refresh_valuation_panel(stored, classified, t.index_watchlist)
-    return changed_rows(before, after, VAL_KEYS, "pbr")
-
-
-def refresh_sector_closes(spark: SparkSession, data_dir: str, from_date=PRICE_START, to_date=None) -> DataFrame:
-    """Build the stored sector ETF close panel from landed bars and write it as a table."""
-    t = Tables(spark, data_dir)
-    panel = refresh_bars(None, sector_close_batch(t.etf_bars, t.etf_listings, from_date, to_date), "ticker",
-                         PRICE_START)
-    return write_table(panel, f"{new_run_dir(spark, 'refresh_sector_closes')}/sector_closes")
-
-
-def refresh_index_bars(spark: SparkSession, data_dir: str, from_date=INDEX_START, to_date=None) -> DataFrame:
-    """Build the stored index OHLCV bars from landed index bars and write them as a table."""
-    t = Tables(spark, data_dir)
-    panel = refresh_bars(None, index_bar_batch(t.index_bars, t.markets, from_date, to_date), "ticker",
-                         INDEX_START)
-    return write_table(panel, f"{new_run_dir(spark, 'refresh_index_bars')}/index_bars")
+    out = new_run_dir(spark, "publish_changed_rows")
+    changes = write_table(changed_rows(before, after, VAL_KEYS, "pbr"), f"{out}/changes")
+    if not changes.isEmpty():
+        write_table(after, f"{out}/published/valuation_panel")
+    return changes
 
 
 def default_as_of(t: Tables) -> _dt.date:
@@ -441,6 +381,12 @@ def refresh_restart_points(spark: SparkSession, data_dir: str,
     )
 
 
+def _csv_field(name: Column) -> Column:
+    """``name`` as a CSV field, in quotes where it holds a comma, a quote or a line break."""
+    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(name.rlike('[",\\r\\n]'), quoted).otherwise(name)
+
+
 def wide_valuation_lines(panel: DataFrame, index_watchlist: DataFrame) -> DataFrame:
     """CSV lines of each market's wide panel, one file per market and year.
 
@@ -464,7 +410,7 @@ def wide_valuation_lines(panel: DataFrame, index_watchlist: DataFrame) -> DataFr
     body = body.withColumn("line_no", F.row_number().over(w)).drop("trade_date")
     header = body.select("universe_id", "year").distinct().join(names, "universe_id").select(
         "universe_id", "year", F.lit(0).alias("line_no"),
-        F.concat_ws(",", F.array_prepend(F.col("cols"), F.lit("날짜"))).alias("line"),
+        F.concat_ws(",", F.lit("날짜"), F.transform("cols", _csv_field)).alias("line"),
     )
     return header.unionByName(body.select("universe_id", "year", "line_no", "line"))
 
@@ -480,7 +426,7 @@ def wide_valuation_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "wide_valuation_export")
     classified = classify_responses_frame(t.pbr_responses, t.index_watchlist)
     panel = refresh_valuation_panel(stored_panel(t.pbr_history), classified, t.index_watchlist)
-    lines = wide_valuation_lines(panel, t.index_watchlist)
+    lines = write_table(wide_valuation_lines(panel, t.index_watchlist), f"{out}/lines")
     (lines.repartition("universe_id", "year").sortWithinPartitions("universe_id", "year", "line_no")
      .select("universe_id", "year", "line").write.mode("overwrite").partitionBy("universe_id", "year")
      .text(f"{out}/csv"))

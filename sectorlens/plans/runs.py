@@ -7,13 +7,14 @@ with its row count (counted on the written files).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sectorlens.plans import dashboard, ingest, study
-from sectorlens.sources.responses import classify_responses_frame
-from sectorlens.sources.store import new_run_dir, write_table
+from sectorlens.plans import bars, dashboard, ingest, study
+from sectorlens.sources.store import materialize, new_run_dir, write_table
 
 RUN_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("n_rows", T.LongType()),
@@ -21,20 +22,22 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-def _changed(before: DataFrame | None, after: DataFrame, keys: list[str], value: str) -> bool:
-    if before is None:
-        return after.limit(1).count() > 0
-    return ingest.changed_rows(before, after, keys, value).limit(1).count() > 0
+def differs(before: DataFrame, after: DataFrame) -> bool:
+    """Whether two tables with the columns of ``after`` hold different rows; nulls are equal."""
+    columns = after.columns
+    rows = before.select(*columns, F.lit(-1).alias("_side")).unionByName(after.withColumn("_side", F.lit(1)))
+    return not rows.groupBy(*columns).agg(F.sum("_side").alias("_n")).where("_n != 0").isEmpty()
 
 
 def run_daily_update(spark: SparkSession, data_dir: str, previous: dict[str, str] | None = None,
-                     out_dir: str | None = None) -> tuple[DataFrame, dict[str, str]]:
-    """Refresh stored tables, rebuild the dashboard tables, and flag what changed.
+                     out_dir: str | None = None, publish_dir: str | None = None) -> tuple[DataFrame, dict[str, str]]:
+    """Refresh stored tables, rebuild the dashboard tables, and publish the refreshed tables that changed.
 
     ``previous`` maps refreshed table names to the folders of an earlier run;
     their rows are then the stored state the refresh starts from (so a second
-    run over its own outputs changes nothing).  Returns the summary and the
-    folders written.
+    run over its own outputs changes nothing).  Each changed table is written to a new
+    version folder under ``publish_dir``.  Returns the summary and the folders written,
+    those of published tables under ``published/<name>``.
     """
     t = dashboard.Tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "daily_update_run")
@@ -42,30 +45,29 @@ def run_daily_update(spark: SparkSession, data_dir: str, previous: dict[str, str
     paths: dict[str, str] = {}
     rows = []
 
-    classified = classify_responses_frame(t.pbr_responses, t.index_watchlist)
-    stored_vals = prev.get("refresh_valuations", ingest.stored_panel(t.pbr_history))
-    panel = write_table(ingest.refresh_valuation_panel(stored_vals, classified, t.index_watchlist),
-                        f"{out}/refresh_valuations")
-    paths["refresh_valuations"] = f"{out}/refresh_valuations"
-    rows.append(("refresh_valuations", panel.count(), _changed(stored_vals, panel, ingest.VAL_KEYS, "pbr")))
-
-    closes_new = ingest.sector_close_batch(t.etf_bars, t.etf_listings)
-    closes = write_table(ingest.refresh_bars(prev.get("refresh_sector_closes"), closes_new, "ticker",
-                                             ingest.PRICE_START), f"{out}/refresh_sector_closes")
-    paths["refresh_sector_closes"] = f"{out}/refresh_sector_closes"
-    rows.append(("refresh_sector_closes", closes.count(),
-                 _changed(prev.get("refresh_sector_closes"), closes, ["ticker", "trade_date"], "close")))
-
-    bars_new = ingest.index_bar_batch(t.index_bars, t.markets)
-    bars = write_table(ingest.refresh_bars(prev.get("refresh_index_bars"), bars_new, "ticker", ingest.INDEX_START),
-                       f"{out}/refresh_index_bars")
-    paths["refresh_index_bars"] = f"{out}/refresh_index_bars"
-    rows.append(("refresh_index_bars", bars.count(),
-                 _changed(prev.get("refresh_index_bars"), bars, ["ticker", "trade_date"], "close")))
+    def keep(name: str, table: DataFrame, before: DataFrame | None) -> None:
+        paths[name] = f"{out}/{name}"
+        written = write_table(table, paths[name])
+        data = written.drop("loaded_at")
+        changed = differs(before, data) if before is not None else not data.isEmpty()
+        if changed:
+            paths[f"published/{name}"] = f"{publish_dir or f'{out}/published'}/{name}/{uuid.uuid4().hex}"
+            write_table(data, paths[f"published/{name}"])
+        rows.append((name, written.count(), changed))
+
+    classified = ingest.classified_table(t)
+    stored = prev.get("refresh_valuations")
+    if stored is None:
+        stored = materialize(ingest.refresh_valuation_panel(
+            ingest.stored_panel(t.pbr_history), classified.limit(0), t.index_watchlist), "stored_valuations")
+    keep("refresh_valuations", ingest.refresh_valuation_panel(stored, classified, t.index_watchlist), stored)
+    closes, index = prev.get("refresh_sector_closes"), prev.get("refresh_index_bars")
+    keep("refresh_sector_closes", bars.sector_closes(t.etf_bars, t.etf_listings, closes), closes)
+    keep("refresh_index_bars", bars.market_index_bars(t.index_bars, t.markets, index), index)
 
     aligned = write_table(dashboard.aligned_panels_frame(t.pbr_history, t.etf_bars, t.etf_listings),
                           f"{out}/_aligned")
-    z = dashboard.daily_zscores_frame(aligned)
+    z = materialize(dashboard.daily_zscores_frame(aligned), "daily_zscores")
     disp = write_table(dashboard.dispersion_frame(z), f"{out}/dispersion_timeseries")
     heat = write_table(dashboard.zscore_heatmap_frame(z, dashboard.benchmark_momentum_frame(z), aligned),
                        f"{out}/zscore_heatmap")
@@ -80,7 +82,7 @@ def run_daily_update(spark: SparkSession, data_dir: str, previous: dict[str, str
 
 
 def daily_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily update: refresh stored tables, rebuild dashboard tables, flag changes to publish."""
+    """Daily update: refresh stored tables, rebuild dashboard tables, publish what changed."""
     summary, _paths = run_daily_update(spark, data_dir)
     return summary
 

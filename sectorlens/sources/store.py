@@ -1,7 +1,7 @@
 """Where jobs write their result tables, and how they read them back.
 
 Tables go to a fresh folder under the shared directory the cluster names in
-``spark.checkpoint.dir`` (falling back to the session's warehouse directory), so
+``spark.checkpoint.dir`` (in local mode, the warehouse directory if none is set), so
 concurrent runs never overwrite each other and nothing is ever deleted.
 """
 
@@ -16,7 +16,8 @@ OUTPUT_CONF = "sectorlens.output.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for written tables and streaming checkpoints."""
-    for key in (OUTPUT_CONF, "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+    local = spark.conf.get("spark.master", "").startswith("local")
+    for key in (OUTPUT_CONF, "spark.checkpoint.dir", *(["spark.sql.warehouse.dir"] if local else [])):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")

@@ -45,13 +45,13 @@ def current_valuations(pbr_history: DataFrame) -> DataFrame:
     )
 
 
-def current_bars(bars: DataFrame, value_cols: list[str]) -> DataFrame:
-    """One row per (ticker, trade_date): the row with the latest ``loaded_at`` wins.
+def current_bars(bars: DataFrame, value_cols: list[str], more_keys: list[str] = []) -> DataFrame:
+    """One row per (ticker, trade_date) and ``more_keys``: the row with the latest ``loaded_at`` wins.
 
     Rows sharing the latest ``loaded_at`` are identical, so per-column ``max_by``
     picks one consistent row while keeping hash aggregation.
     """
-    return bars.groupBy("ticker", "trade_date").agg(
+    return bars.groupBy("ticker", "trade_date", *more_keys).agg(
         *[F.max_by(c, "loaded_at").alias(c) for c in value_cols]
     )
 

@@ -1,5 +1,6 @@
 """Column functions and small operators on rows the tests build (odd rows included)."""
 
+import csv
 import datetime as dt
 
 import pytest
@@ -9,6 +10,8 @@ from sectorlens.functions.dates import business_days_after, roll_back_to_friday,
 from sectorlens.functions.names import normalize_sector_name
 from sectorlens.functions.numeric import clean_numeric_text
 from sectorlens.functions.stats import binomial_upper_tail
+from sectorlens.operators.panel import names_by_dates
+from sectorlens.plans.ingest import wide_valuation_lines
 
 D = dt.date
 
@@ -72,3 +75,20 @@ def test_wide_csv_round_trip(spark, sf0001, tmp_path):
     want = panel.filter((F.col("universe_id") == market) & (F.year("trade_date") == year)).drop("universe_id")
     assert back.exceptAll(want.select(*back.columns)).count() == 0
     assert want.select(*back.columns).exceptAll(back).count() == 0
+
+
+def test_wide_csv_header_quotes_names(spark, tmp_path):
+    names = ["a,b", 'say "x"', "plain"]
+    watched = spark.createDataFrame([(1, n) for n in names], "universe_id bigint, index_name string")
+    panel = watched.selectExpr("*", "date'2024-03-04' as trade_date", "1.37D as pbr")
+    lines = wide_valuation_lines(panel, watched).orderBy("line_no").select("line")
+    lines.coalesce(1).write.text(f"{tmp_path}/wide")
+    with open(next(tmp_path.glob("wide/*.txt")), encoding="utf-8", newline="") as f:
+        assert list(csv.reader(f)) == [["날짜", *sorted(names)], ["2024-03-04", "1.37", "1.37", "1.37"]]
+
+
+def test_names_of_a_large_market_are_spread_by_month(spark):
+    names = spark.range(3000).selectExpr("1L as universe_id", "concat('n', id) as sector")
+    dates = spark.sql("select 1L as universe_id, explode(sequence(date'2024-01-01', date'2024-12-31', interval 7 day)) as trade_date")
+    grid = names_by_dates(names, dates)
+    assert grid.distinct().count() == grid.count() == 3000 * dates.count()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sectorlens.plans import dashboard, runs
+from sectorlens.plans import dashboard, ingest, runs
 
 
 def test_daily_update_second_run_changes_nothing(spark, sf0001):
@@ -13,12 +13,22 @@ def test_daily_update_second_run_changes_nothing(spark, sf0001):
     assert got["zscore_heatmap"][0] == dashboard.zscore_heatmap(spark, sf0001).count()
     assert got["zscore_heatmap"][1] is None
     previous = {k: paths[k] for k in ("refresh_valuations", "refresh_sector_closes", "refresh_index_bars")}
-    second, _ = runs.run_daily_update(spark, sf0001, previous=previous)
+    changes = ingest.publish_changed_rows(spark, sf0001)
+    assert got["refresh_valuations"][1] == (not changes.isEmpty()) == ("published/refresh_valuations" in paths)
+    second, later = runs.run_daily_update(spark, sf0001, previous=previous)
+    assert not [p for p in later if p.startswith("published/")]
     again = {r.table_name: (r.n_rows, r.changed) for r in second.collect()}
     for name in previous:
         assert again[name] == (got[name][0], False)
 
 
+def test_any_column_counts_as_a_change(spark):
+    before = spark.createDataFrame([(1, 1.37, None), (2, None, 5)], "k int, close double, volume int")
+    assert not runs.differs(before, before.orderBy("k", ascending=False))
+    assert runs.differs(before, before.withColumn("volume", F.lit(5)))
+    assert runs.differs(before, before.where("k = 1")) and runs.differs(before.limit(0), before)
+
+
 def test_backtest_study_counts(spark, sf0001):
     summary = {r.table_name: r.n_rows for r in runs.backtest_study_run(spark, sf0001).collect()}
     assert set(summary) == set(runs.STUDY_TABLES)
