@@ -352,3 +352,31 @@ def sector_relative_frame(zscores: DataFrame) -> DataFrame:
 def sector_relative_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative cheapness: sector PBR and momentum z-scores against the market's sector mean."""
     return sector_relative_frame(daily_zscores(spark, data_dir))
+
+
+def changes_after_stress(dispersion: DataFrame, index_closes: DataFrame, threshold: float = STRESS_THRESHOLD,
+                         horizons: tuple[int, ...] = (1, 5, 21)) -> DataFrame:
+    """Percent log changes of the market index after days of high dispersion and after the others.
+
+    Each dispersion date starts from the latest positive index close on or before it and
+    looks ``horizons`` index rows ahead.
+    """
+    close = F.col("close")
+    names = {h: f"after_{h}" for h in horizons}
+    ahead = index_closes.where("close > 0").select("universe_id", "trade_date", *[
+        (100 * F.log(F.lead(close, h).over(series_window(["universe_id"])) / close)).alias(name) for h, name in names.items()])
+    days = dispersion.where("z_std_z is not null").select(
+        "universe_id", "factor", "trade_date", F.when(F.col("z_std_z") > threshold, "stress").otherwise("calm").alias("regime"))
+    changes = F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(name).alias("pct")) for h, name in names.items()]))
+    return asof_latest(days, ahead, ["universe_id"], list(names.values())) \
+        .select("universe_id", "factor", "regime", changes.alias("c")).where("c.pct is not null") \
+        .groupBy("universe_id", "factor", "c.horizon", "regime").agg(
+            F.count("*").alias("n"), F.avg("c.pct").alias("mean_pct"), F.median("c.pct").alias("median_pct"),
+            F.min("c.pct").alias("worst_pct"), F.avg((F.col("c.pct") < 0).cast("double")).alias("fall_share"))
+
+
+def index_after_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the market index falls after dispersion spikes: its next changes after spikes and otherwise."""
+    t = Tables(spark, data_dir)
+    return changes_after_stress(_dispersion(t), index_closes_frame(t.index_bars, t.markets)).select(
+        "universe_id", "factor", "horizon", "regime", "n", "mean_pct", "median_pct", "worst_pct", "fall_share")

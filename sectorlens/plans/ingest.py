@@ -445,3 +445,31 @@ def valuation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.max("pbr") - F.min("pbr")).alias("value_range"),
     ).filter(F.col("n_batches") > 1)
     return agg.withColumn("revised", ~F.col("first_pbr").eqNullSafe(F.col("current_pbr")))
+
+
+def suspect_valuations(panel: DataFrame, neighbours: int = 5, factor: float = 5.0) -> DataFrame:
+    """Values at least ``factor`` times the median of the values around them, or at most that fraction of it.
+
+    The median covers up to ``neighbours`` values before and after, the value itself left
+    out.  Nulls are passed over, so gaps between dates don't matter.
+    """
+    series = Window.partitionBy("universe_id", "index_name").orderBy("trade_date")
+    around = F.array_sort(F.concat(F.collect_list("pbr").over(series.rowsBetween(-neighbours, -1)),
+                                   F.collect_list("pbr").over(series.rowsBetween(1, neighbours))))
+    n = F.size("around")
+    middle = [F.get("around", F.floor(i).cast("int")) for i in ((n - 1) / 2, n / 2)]
+    judged = panel.where("pbr is not null").select(*VAL_KEYS, "pbr", around.alias("around")).where(n > 0) \
+        .select(*VAL_KEYS, "pbr", ((middle[0] + middle[1]) / 2).alias("typical"))
+    return judged.where((F.col("typical") > 0) & (
+        (F.col("pbr") >= factor * F.col("typical")) | (F.col("pbr") <= F.col("typical") / factor)))
+
+
+def valuation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back refreshed valuations with slipped decimals: write them and the panel without them."""
+    out = new_run_dir(spark, "valuation_quarantine")
+    panel = run_valuation_refresh(spark, Tables(spark, data_dir), out)["panel"]
+    suspects = write_table(suspect_valuations(panel), f"{out}/suspect_valuations")
+    held = suspects.select(*VAL_KEYS, F.lit(True).alias("held"))
+    write_table(panel.join(held, VAL_KEYS, "left").select(*VAL_KEYS, F.when(F.col("held").isNull(), F.col("pbr")).alias("pbr")),
+                f"{out}/screened_panel")
+    return suspects

@@ -11,7 +11,8 @@ from sectorlens.functions.names import normalize_sector_name
 from sectorlens.functions.numeric import clean_numeric_text
 from sectorlens.functions.stats import binomial_upper_tail
 from sectorlens.operators.panel import names_by_dates
-from sectorlens.plans.ingest import wide_valuation_lines
+from sectorlens.plans.dashboard import changes_after_stress
+from sectorlens.plans.ingest import suspect_valuations, wide_valuation_lines
 
 D = dt.date
 
@@ -92,3 +93,20 @@ def test_names_of_a_large_market_are_spread_by_month(spark):
     dates = spark.sql("select 1L as universe_id, explode(sequence(date'2024-01-01', date'2024-12-31', interval 7 day)) as trade_date")
     grid = names_by_dates(names, dates)
     assert grid.distinct().count() == grid.count() == 3000 * dates.count()
+
+
+def test_slipped_decimals_are_suspect(spark):
+    values = [1.0, 1.1, 11.0, None, 0.9, 0.0, 1.2]
+    rows = [(1, "a", D(2024, 3, 1 + i), v) for i, v in enumerate(values)] + [(1, "single", D(2024, 3, 1), 50.0)]
+    panel = spark.createDataFrame(rows, "universe_id bigint, index_name string, trade_date date, pbr double")
+    found = suspect_valuations(panel).orderBy("trade_date").collect()
+    assert [(r.index_name, r.pbr, r.typical) for r in found] == [("a", 11.0, 1.0), ("a", 0.0, 1.1)]
+
+
+def test_changes_after_stress(spark):
+    days = [(1, "pbr", D(2024, 3, 2), 2.0), (1, "pbr", D(2024, 3, 3), 0.5), (1, "pbr", D(2024, 3, 9), 3.0), (1, "pbr", D(2024, 2, 1), 3.0)]
+    dispersion = spark.createDataFrame(days, "universe_id bigint, factor string, trade_date date, z_std_z double")
+    closes = spark.createDataFrame([(1, D(2024, 3, 1), 100.0), (1, D(2024, 3, 3), 50.0), (1, D(2024, 3, 4), None), (1, D(2024, 3, 5), 100.0)],
+                                   "universe_id bigint, trade_date date, close double")
+    got = {(r.horizon, r.regime): (r.n, round(r.mean_pct, 3), r.fall_share) for r in changes_after_stress(dispersion, closes).collect()}
+    assert got == {(1, "stress"): (1, -69.315, 1.0), (1, "calm"): (1, 69.315, 0.0)}
