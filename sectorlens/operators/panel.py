@@ -74,8 +74,7 @@ def names_by_dates(names: DataFrame, dates: DataFrame) -> DataFrame:
     return monthly.join(dated, ["universe_id", "_month"]).drop("_month")
 
 
-def align_panels(valuations: DataFrame, closes: DataFrame, valuation_keys: DataFrame | None = None,
-                 close_keys: DataFrame | None = None) -> DataFrame:
+def align_panels(valuations: DataFrame, closes: DataFrame) -> DataFrame:
     """Dense aligned grid ``(universe_id, sector, trade_date, pbr, close)``.
 
     ``valuations``: current rows ``(universe_id, index_name, trade_date, pbr)``.
@@ -85,26 +84,21 @@ def align_panels(valuations: DataFrame, closes: DataFrame, valuation_keys: DataF
     Every (sector, date) cell of a market is a row, missing values as null.
     The grid is per market, so its size is bounded by sectors x trading days.
 
-    ``valuation_keys`` / ``close_keys`` optionally give the same
-    ``(universe_id, raw_name, trade_date)`` key sets straight from the landed
-    tables; name and date sets then come from cheap distincts (collapsed by
-    map-side partial aggregation) instead of re-running the current-row
-    aggregates for each of them.  Names are normalised on the distinct
+    Both inputs are read several times, for names, dates and cells, so pass tables
+    that are stored rather than long plans.  Names are normalised on the distinct
     (market, raw name) pairs and joined back through that small mapping, which
     also drops cells of unaligned names before the grid is built.
     """
     v = valuations.select("universe_id", F.col("index_name").alias("raw_name"), "trade_date", "pbr")
     c = closes.select("universe_id", F.col("etf_name").alias("raw_name"), "trade_date", "close")
-    vk = v if valuation_keys is None else valuation_keys
-    ck = c if close_keys is None else close_keys
 
-    v_map, p_map = _name_map(vk, "v"), _name_map(ck, "p")
+    v_map, p_map = _name_map(v, "v"), _name_map(c, "p")
     sectors = _classify(v_map, p_map).filter((F.col("side") == "both") & ~F.col("collision")).select(
         "universe_id", "sector"
     )
     dates = (
-        vk.select("universe_id", "trade_date").distinct()
-        .join(ck.select("universe_id", "trade_date").distinct(), ["universe_id", "trade_date"], "inner")
+        v.select("universe_id", "trade_date").distinct()
+        .join(c.select("universe_id", "trade_date").distinct(), ["universe_id", "trade_date"], "inner")
     )
     grid = names_by_dates(sectors, dates)
 

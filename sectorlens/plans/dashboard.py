@@ -51,11 +51,14 @@ FACTOR_KEYS = ["universe_id", "factor"]
 
 
 def aligned_panels_frame(pbr_history: DataFrame, etf_bars: DataFrame, etf_listings: DataFrame) -> DataFrame:
-    v_keys = pbr_history.select("universe_id", F.col("index_name").alias("raw_name"), "trade_date")
-    c_keys = etf_bars.select("ticker", "trade_date").join(
-        etf_listings.select("ticker", "universe_id", F.col("etf_name").alias("raw_name")), "ticker"
-    ).select("universe_id", "raw_name", "trade_date")
-    return align_panels(current_valuations(pbr_history), current_closes(etf_bars, etf_listings), v_keys, c_keys)
+    """The aligned grid of both landed tables.
+
+    Names, dates and cells all derive from the current rows, so these are written
+    once: each landed table is scanned and resolved a single time.
+    """
+    valuations = current_valuations(pbr_history).select("universe_id", "index_name", "trade_date", "pbr")
+    closes = current_closes(etf_bars, etf_listings).select("universe_id", "etf_name", "trade_date", "close")
+    return align_panels(materialize(valuations, "current_valuations"), materialize(closes, "current_closes"))
 
 
 def daily_zscores_frame(aligned: DataFrame, window: int = YEAR_ROWS) -> DataFrame:
@@ -221,6 +224,37 @@ def sector_month_matrix_frame(heatmap: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def sector_rotation_frame(aligned: DataFrame, zscores: DataFrame) -> DataFrame:
+    """Monthly returns of the most and least favoured third of each market's sectors.
+
+    Low PBR scores and high momentum scores are favoured, the first sector in code-point
+    order among equals.  Positions are taken on a market's last date of a month and
+    closed on that of the next month, at the latest positive close known by then.
+    """
+    traded = F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True).over(
+        series_window(SECTOR_KEYS).rowsBetween(Window.unboundedPreceding, 0))
+    ends = aligned.groupBy("universe_id", F.trunc("trade_date", "month").alias("month")).agg(F.max("trade_date").alias("trade_date"))
+    # Every sector has a row on every date of its market, so the next month end is the next row.
+    monthly = aligned.withColumn("traded", traded).join(ends.drop("month"), ["universe_id", "trade_date"], "left_semi") \
+        .withColumn("exit_date", F.lead("trade_date").over(series_window(SECTOR_KEYS))) \
+        .withColumn("pct", 100 * (F.lead("traded").over(series_window(SECTOR_KEYS)) / F.col("close") - 1)) \
+        .where("exit_date is not null and close > 0").select(*SECTOR_KEYS, "trade_date", "exit_date", "pct")
+
+    score = F.round(F.when(F.col("factor") == "pbr", F.col("z")).otherwise(-F.col("z")), 6) + 0.0
+    held = Window.partitionBy(*FACTOR_KEYS, "trade_date")
+    ranked = factor_long(zscores).where("z is not null").join(monthly, [*SECTOR_KEYS, "trade_date"]) \
+        .withColumn("score", score).withColumn("rank", F.row_number().over(held.orderBy("score", "sector"))) \
+        .withColumn("n_sectors", F.count("*").over(held)).withColumn("n_held", F.floor(F.col("n_sectors") / 3))
+    returns = ranked.where("n_held > 0").groupBy(
+        *FACTOR_KEYS, F.col("trade_date").alias("month_end"), "exit_date", "n_sectors", "n_held").agg(
+        F.avg(F.when(F.col("rank") <= F.col("n_held"), F.col("pct"))).alias("top_pct"),
+        F.avg(F.when(F.col("rank") > F.col("n_sectors") - F.col("n_held"), F.col("pct"))).alias("bottom_pct"),
+        F.avg("pct").alias("all_pct"))
+    so_far = series_window(FACTOR_KEYS, "month_end").rowsBetween(Window.unboundedPreceding, 0)
+    return returns.withColumn("spread_pct", F.col("top_pct") - F.col("bottom_pct")).withColumn(
+        "top_cum_pct", 100 * F.expm1(F.sum(F.log1p(F.col("top_pct") / 100)).over(so_far)))
+
+
 class Tables:
     """Lazy handles on the stored tables of one data folder."""
 
@@ -318,6 +352,12 @@ def market_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_overlay_frame(disp, stress_intervals_frame(disp), asof)
 
 
+def sector_rotation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether monthly rotation into the cheapest or strongest third of a market's sectors pays."""
+    d = Dashboard(spark, data_dir)
+    return sector_rotation_frame(d.aligned, d.zscores)
+
+
 def sector_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap as a sector-by-month matrix with ``yyyy-MM`` column headers."""
     return sector_month_matrix_frame(zscore_heatmap(spark, data_dir))

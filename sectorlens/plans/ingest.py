@@ -47,7 +47,7 @@ def refresh_valuation_panel(stored: DataFrame, classified: DataFrame, index_watc
     """
     ok = classified.filter(F.col("outcome") == "ok").select(
         "response_id", "universe_id", F.col("trade_day").alias("trade_date"), "fetched_at")
-    values = parse_ok_responses(classified).select("response_id", "index_name", "pbr")
+    values = parse_ok_responses(classified, index_watchlist).select("response_id", "index_name", "pbr")
     return conform_valuation_panel(stored, ok, values, index_watchlist)
 
 
@@ -241,7 +241,7 @@ def response_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_valuation_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One PBR row per usable response and watched index found in it."""
     t = Tables(spark, data_dir)
-    return parse_ok_responses(classify_responses_frame(t.pbr_responses, t.index_watchlist)).select(
+    return parse_ok_responses(classify_responses_frame(t.pbr_responses, t.index_watchlist), t.index_watchlist).select(
         "response_id", "universe_id", "trade_date", "index_name", "pbr"
     )
 
@@ -356,9 +356,9 @@ def refresh_restart_points(spark: SparkSession, data_dir: str,
                            reread_days: int = VALUATION_REREAD_DAYS) -> DataFrame:
     """Per market stopped by an expired session: committed end and the rerun's restart date."""
     t = Tables(spark, data_dir)
-    c = classify_responses_frame(t.pbr_responses, t.index_watchlist).select(
+    c = materialize(classify_responses_frame(t.pbr_responses, t.index_watchlist).select(
         "universe_id", F.col("trade_day").alias("trade_date"), "fetched_at", "outcome"
-    )
+    ), "response_outcomes")
     stops = c.filter(F.col("outcome") == "expired").groupBy("universe_id").agg(
         F.max("fetched_at").alias("stop_at"), F.max_by("trade_date", "fetched_at").alias("stop_date")
     )

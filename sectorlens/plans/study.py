@@ -246,6 +246,30 @@ def regime_accuracy_frame(pairs: DataFrame, useful_above: float = 0.52) -> DataF
              (F.col("dir_acc") > useful_above).alias("useful"))
 
 
+def skill_by_lead_frame(daily: DataFrame, expanding: DataFrame, weekly: DataFrame, series: DataFrame) -> DataFrame:
+    """Errors of each backtest's forecasts and of assuming no change, by steps ahead.
+
+    No change means the value at the last row a fold was trained on, for all its steps.
+    """
+    columns = [*FACTOR_KEYS, "scheme", "step", "pred", "actual", "naive"]
+    d = daily.where("horizon = 1").select(*FACTOR_KEYS, F.lit("daily").alias("scheme"), "step", F.col("pred_mean").alias("pred"),
+                                          "actual", F.col("origin_value").alias("naive"))
+    before = series.where("variant = 'smoothed'").select(
+        *FACTOR_KEYS, "trade_date", F.lag("value").over(series_window(FACTOR_KEYS)).alias("naive"))
+    e = expanding.join(before, [*FACTOR_KEYS, "trade_date"]).select(
+        *FACTOR_KEYS, F.lit("expanding").alias("scheme"), F.lit(1).alias("step"), F.col("pred_mean").alias("pred"), "actual", "naive")
+    first = weekly.where("step = 1").select(*FACTOR_KEYS, "fold", F.col("prev_actual").alias("naive"))
+    w = weekly.join(first, [*FACTOR_KEYS, "fold"]).withColumn("scheme", F.lit("weekly")).select(columns)
+    error, naive_error = F.col("actual") - F.col("pred"), F.col("actual") - F.col("naive")
+    return d.unionByName(e).unionByName(w).where("pred is not null and actual is not null") \
+        .groupBy(*FACTOR_KEYS, "scheme", "step").agg(
+            F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.sqrt(F.avg(naive_error * naive_error)).alias("naive_rmse"),
+            F.avg((F.abs(error) < F.abs(naive_error)).cast("double")).alias("closer_share")) \
+        .select(*FACTOR_KEYS, "scheme", "step", "n", "rmse", "naive_rmse",
+                F.when(F.col("naive_rmse") > 0, 1 - F.pow(F.col("rmse") / F.col("naive_rmse"), 2)).alias("skill"), "closer_share")
+
+
 def weekly_directions(weekly_fc: DataFrame) -> DataFrame:
     return weekly_fc.withColumn("pred_dir", sign_int(F.col("pred") - F.col("prev_actual"))).withColumn(
         "actual_dir", sign_int(F.col("actual") - F.col("prev_actual")))
@@ -526,6 +550,12 @@ def forecast_numeric_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.numeric_metrics(ex.unionByName(wk), keys, "pred", "actual", "d")
 
 
+def forecast_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forecasts of the three backtests beat assuming no change, by steps ahead."""
+    s = Study(spark, data_dir)
+    return skill_by_lead_frame(s.daily_forecasts, s.expanding_forecasts, s.weekly_forecasts, s.series)
+
+
 def expanding_regime_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direction calls of the smoothed forecasts against the raw dispersion, by regime."""
     s = Study(spark, data_dir)

@@ -1,17 +1,19 @@
 """Dispersion-spike alerts maintained as valuations and closes stream in.
 
 Both landed tables are read as streams and appended, per batch id, to landed
-logs.  After each micro-batch the alert table of every market touched by the
-batch is recomputed from the logs (a late row for an old date changes the
-rolling windows of all later dates of that market, so the market is the
-unit of recomputation) and written as a new version, with a row that names each
-market even if it has no alerts left.  A market's newest version counts.
+logs.  Once all that has arrived is logged, the alerts of every market with new rows
+are recomputed from the logs (a late row for an old date changes the rolling windows
+of all later dates of that market, so the market is the unit of recomputation) and
+written as a new version, with a row that names each market even if it has no
+alerts left.  A market's newest version counts.  Versions record the batches they
+cover, so a run that stopped before recomputing makes up for it the next time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sectorlens.plans.dashboard import (
     Tables,
@@ -20,22 +22,34 @@ from sectorlens.plans.dashboard import (
     dispersion_frame,
     stress_triggers_frame,
 )
-from sectorlens.sources.store import new_run_dir
+from sectorlens.sources.store import materialize, new_run_dir
+from sectorlens.sources.tables import read_table
 from sectorlens.streaming.common import read_batches, run_to_end, stream_table, write_batch
 
+ALERTS = ("universe_id bigint, factor string, trade_date date, z_std_z double, stress_until date, "
+          "pbr_batch int, bar_batch int, version int")
 
-ALERTS = "universe_id bigint, factor string, trade_date date, z_std_z double, stress_until date, version int"
-# Versions made from bars follow all those made from valuations.
-_BARS_AFTER = 1 << 30
 
+def _log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return read_batches(spark, folder, StructType([*schema, StructField("micro_batch", IntegerType())]))
 
-def _recompute(spark: SparkSession, run_dir: str, listings: DataFrame, touched: DataFrame,
-               pbr_schema, bar_schema, version: int) -> None:
-    pbr = read_batches(spark, f"{run_dir}/pbr_log", pbr_schema).drop("micro_batch")
-    bars = read_batches(spark, f"{run_dir}/bar_log", bar_schema).drop("micro_batch")
-    pbr = pbr.join(touched, "universe_id", "left_semi")
-    alerts = stress_triggers_frame(dispersion_frame(daily_zscores_frame(aligned_panels_frame(pbr, bars, listings))))
-    touched.unionByName(alerts, allowMissingColumns=True).write.mode("overwrite").parquet(f"{run_dir}/alerts/version={version}")
+
+def recompute_alerts(spark: SparkSession, run_dir: str, listings: DataFrame, pbr: DataFrame, bars: DataFrame) -> None:
+    """Write a new version of the alerts of all markets with rows in batches that no version covers yet."""
+    last = read_batches(spark, f"{run_dir}/alerts", ALERTS).agg(*[
+        F.coalesce(F.max(c), F.lit(-1)) for c in ("pbr_batch", "bar_batch", "version")]).first()
+    upto = [log.agg(F.coalesce(F.max("micro_batch"), F.lit(-1))).first()[0] for log in (pbr, bars)]
+    if upto == list(last[:2]):
+        return
+    tickers = bars.where(F.col("micro_batch") > last[1]).select("ticker").distinct()
+    touched = materialize(pbr.where(F.col("micro_batch") > last[0]).select("universe_id").unionByName(
+        listings.join(tickers, "ticker", "left_semi").select("universe_id")).distinct(), "touched_markets")
+    listed = listings.join(touched, "universe_id", "left_semi")
+    aligned = aligned_panels_frame(pbr.join(touched, "universe_id", "left_semi"), bars.join(listed, "ticker", "left_semi"), listed)
+    alerts = stress_triggers_frame(dispersion_frame(daily_zscores_frame(aligned)))
+    touched.unionByName(alerts, allowMissingColumns=True) \
+        .withColumns({"pbr_batch": F.lit(upto[0]), "bar_batch": F.lit(upto[1])}) \
+        .write.mode("overwrite").parquet(f"{run_dir}/alerts/version={last[2] + 1}")
 
 
 def newest_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -48,21 +62,13 @@ def newest_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def dispersion_alerts(spark: SparkSession, data_dir: str, run_dir: str, max_files: int = 1) -> DataFrame:
     t = Tables(spark, data_dir)
-    listings = t.etf_listings
-    pbr_schema = t.pbr_history.schema
-    bar_schema = t.etf_bars.schema
-
-    def on_pbr(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{run_dir}/pbr_log", batch_id)
-        _recompute(spark, run_dir, listings, batch.select("universe_id").distinct(), pbr_schema, bar_schema, batch_id)
-
-    def on_bars(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{run_dir}/bar_log", batch_id)
-        touched = batch.select("ticker").distinct().join(listings, "ticker").select("universe_id").distinct()
-        _recompute(spark, run_dir, listings, touched, pbr_schema, bar_schema, _BARS_AFTER + batch_id)
-
-    run_to_end(stream_table(spark, data_dir, "pbr_history", max_files), on_pbr, f"{run_dir}/cp_pbr")
-    run_to_end(stream_table(spark, data_dir, "etf_bars", max_files), on_bars, f"{run_dir}/cp_bars")
+    logs = []
+    for table in ("pbr_history", "etf_bars"):
+        folder = f"{run_dir}/{table}"
+        run_to_end(stream_table(spark, data_dir, table, max_files),
+                   lambda batch, batch_id, folder=folder: write_batch(batch, folder, batch_id), f"{run_dir}/checkpoint_{table}")
+        logs.append(_log(spark, folder, read_table(spark, data_dir, table).schema))
+    recompute_alerts(spark, run_dir, t.etf_listings, *logs)
     return newest_alerts(spark, run_dir)
 
 

@@ -160,3 +160,30 @@ def test_standardized_residuals_follow_the_recursion(st):
     ll = -0.5 * np.sum(np.log(2 * np.pi) + np.log(s2) + e ** 2 / s2)
     assert f.loglik == pytest.approx(ll, rel=1e-10)
     assert f.aic == pytest.approx(-2 * ll + 10) and f.nobs == len(e)
+
+
+def test_skill_by_lead_brute_force(st, daily):
+    weekly, expanding = st.weekly_forecasts.toPandas(), st.expanding_forecasts.toPandas()
+    series = st.series.toPandas().set_index([*KEYS, "variant", "trade_date"]).sort_index()["value"]
+    expected = {}
+
+    def add(r, scheme, step, pred, naive):
+        if not (math.isnan(pred) or math.isnan(r.actual)):
+            expected.setdefault((r.universe_id, r.factor, scheme, step), []).append((r.actual - pred, r.actual - naive))
+
+    for r in daily[daily.horizon == 1].itertuples():
+        add(r, "daily", r.step, r.pred_mean, r.origin_value)
+    for r in expanding.itertuples():
+        past = series.loc[(r.universe_id, r.factor, "smoothed")]
+        add(r, "expanding", 1, r.pred_mean, past[past.index < r.trade_date].iloc[-1])
+    known = {(r.universe_id, r.factor, r.fold): r.prev_actual for r in weekly[weekly.step == 1].itertuples()}
+    for r in weekly.itertuples():
+        add(r, "weekly", r.step, r.pred, known[r.universe_id, r.factor, r.fold])
+
+    got = S.skill_by_lead_frame(st.daily_forecasts, st.expanding_forecasts, st.weekly_forecasts, st.series).collect()
+    assert {(r.universe_id, r.factor, r.scheme, r.step) for r in got} == set(expected) and len(got) == len(expected)
+    for r in got:
+        e, naive = np.array(expected[r.universe_id, r.factor, r.scheme, r.step]).T
+        assert r.n == len(e) and r.closer_share == pytest.approx(np.mean(abs(e) < abs(naive)))
+        assert r.rmse == pytest.approx(np.sqrt(np.mean(e ** 2))) and r.naive_rmse == pytest.approx(np.sqrt(np.mean(naive ** 2)))
+        assert r.skill == pytest.approx(1 - np.mean(e ** 2) / np.mean(naive ** 2))

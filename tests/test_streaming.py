@@ -6,7 +6,8 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from sectorlens.plans import ingest
+from sectorlens.plans import bars, dashboard, ingest
+from sectorlens.streaming.alerts import dispersion_alerts
 from sectorlens.streaming.ingest import ingest_bars, ingest_responses
 
 
@@ -54,4 +55,22 @@ def test_bar_stream_latest_load_wins(spark, sf0001):
     for f in files:
         shutil.copy(f, target)
     final = ingest_bars(spark, root, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    assert _diff(final, ingest.refresh_sector_closes(spark, sf0001)) == 0
+    assert _diff(final, bars.refresh_sector_closes(spark, sf0001)) == 0
+
+
+def test_alerts_follow_late_rows_across_a_restart(spark, sf001):
+    root, files = _split_copy(sf001, "pbr_history", 3)
+    target = os.path.join(root, "pbr_history.parquet")
+    run_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for some in (files[:1], files[1:]):
+        for f in some:
+            shutil.copy(f, target)
+        found = dispersion_alerts(spark, root, run_dir)
+        batch = dashboard.stress_triggers_frame(dashboard.dispersion_timeseries(spark, root))
+        keys = ["universe_id", "factor", "trade_date", "stress_until"]
+        assert _diff(found.select(keys), batch.select(keys)) == 0
+    assert found.count() > 0
+    # Nothing new arrived, so no market is computed again.
+    versions = os.listdir(os.path.join(run_dir, "alerts"))
+    assert _diff(dispersion_alerts(spark, root, run_dir), found) == 0
+    assert sorted(os.listdir(os.path.join(run_dir, "alerts"))) == sorted(versions)
