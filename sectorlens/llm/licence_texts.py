@@ -1,5 +1,8 @@
 """Texts and one-line notices of common licences, by SPDX identifier where there is one."""
 
+import re
+from importlib.resources import files
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -64,7 +67,30 @@ required.
 
 _ISC_PROVISO = ", provided that the above copyright notice and this permission notice appear in all copies"
 
-# Whole texts, with and without their titles.
+_ADDRESS = re.compile(r"51\s+Franklin\s+St(reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA")
+# Where the Free Software Foundation had its office over the years; copies of its licences give any of them.
+_ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+              "675 Mass Ave, Cambridge, MA 02139, USA")
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The licences stored as files, in the forms in which they are usually copied.
+
+    These are the text as published, with each address of its publisher, and the same
+    without the advice on applying the licence that follows its terms.
+    """
+    found = []
+    for file in sorted(files("sectorlens.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        published = file.read_text("utf-8")
+        for text in dict.fromkeys([published, *(_ADDRESS.sub(a, published) for a in _ADDRESSES)]):
+            terms, end, _ = text.partition(_END_OF_TERMS)
+            found += [(file.name.removesuffix(".txt"), form) for form in dict.fromkeys([text, terms + end, terms])]
+    return found
+
+
+# Whole texts, the short ones with and without their titles.
 TEXTS = [
     ("MIT", _MIT_GRANT),
     ("MIT", "MIT License\n" + _MIT_GRANT),
@@ -79,6 +105,7 @@ TEXTS = [
     ("BSD-3-Clause", "BSD 3-Clause License\n" + _BSD_TERMS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     ("Zlib", _ZLIB_TERMS),
     ("Zlib", "zlib License\n" + _ZLIB_TERMS),
+    *_long_texts(),
 ]
 
 # Notices that name a licence on a line of their own.

@@ -33,8 +33,7 @@ def canonical(words: Column) -> Column:
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
     """(licence, digest, n_chars) of the canonical forms of (licence, text) pairs."""
-    rows = F.inline(F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in texts]))
-    words = spark.range(1).select(rows).select("licence", plain_words(F.col("text")).alias("words"))
+    words = spark.createDataFrame(texts, "licence string, text string").select("licence", plain_words(F.col("text")).alias("words"))
     return words.select("licence", F.sha2(canonical(F.col("words")), 256).alias("digest"), F.length("words").alias("n_chars")) \
         .dropDuplicates(["digest"])
 

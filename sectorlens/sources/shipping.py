@@ -28,7 +28,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql", ".txt")):
                     full = os.path.join(root, name)
                     arc = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, arc)
