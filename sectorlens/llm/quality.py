@@ -33,7 +33,7 @@ class Bands:
     limits: tuple[tuple[int, float, float], ...] = (
         (256, 0.30, 0.90), (512, 0.27, 0.80), (1024, 0.25, 0.74), (4096, 0.20, 0.72))
     chunk_bytes: int = 2048
-    # Share of the chunks that may lie outside the bands.
+    # Share of the bytes that may be in chunks on one side of the bands.
     chunk_share: float = 0.5
     level: int = 3
 
@@ -80,19 +80,36 @@ def _repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
+def _divisions(n: int, bands: Bands) -> list[list[int]]:
+    """Bounds of chunks that cover ``n`` bytes, counted from the start and from the end.
+
+    Encoded data before or after prose fills whole chunks of one of the two.  A rest too
+    short to be judged belongs to the chunk beside it; without a second chunk there is none.
+    """
+    size, least = bands.chunk_bytes, bands.limits[0][0]
+    if n <= size:
+        return []
+    rest = n % size
+    from_start, from_end = [*range(0, n, size), n], [0, *range(rest or size, n, size), n]
+    if 0 < rest < least:
+        del from_start[-2], from_end[1]
+    return [cuts for cuts in (from_start, from_end)[:2 if rest else 1] if len(cuts) > 2]
+
+
 def compression_side(text: bytes, bands: Bands, compressor: zstandard.ZstdCompressor) -> tuple[int, float | None]:
-    """The side of the bands on which a text lies, as a whole or in too many of its chunks, and its whole ratio."""
+    """The side of the bands on which a text lies, as a whole or with too many of its bytes, and its whole ratio."""
     if not text:
         return 0, None
     ratio = len(compressor.compress(text)) / len(text)
     if side := bands.side(len(text), ratio):
         return side, ratio
-    size = bands.chunk_bytes
-    chunks = [text[i:i + size] for i in range(0, len(text) - size + 1, size)]
-    sides = [bands.side(size, len(compressor.compress(c)) / size) for c in chunks] if len(chunks) > 1 else []
-    for side in (-1, 1):
-        if sides.count(side) > bands.chunk_share * len(sides):
-            return side, ratio
+    for cuts in _divisions(len(text), bands):
+        outside = {-1: 0, 0: 0, 1: 0}
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            outside[bands.side(b - a, len(compressor.compress(text[a:b])) / (b - a))] += b - a
+        for side in (-1, 1):
+            if outside[side] > bands.chunk_share * len(text):
+                return side, ratio
     return 0, ratio
 
 
