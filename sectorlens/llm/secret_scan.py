@@ -1,10 +1,11 @@
-"""Secrets in texts: known forms, and strings that a battery of randomness tests singles out."""
+"""Secrets in texts: known forms, and strings that look random and unlike the other text of the table."""
 
 from __future__ import annotations
 
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,20 @@ ENCODINGS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
-# A string fails the battery if one of its three tests gives a smaller chance than this.
-LEAST_CHANCE = 1e-3
-# How often neighbours in ordinary names and numbers change between lower case, upper case,
-# digits and marks, at most; and the share of false discoveries allowed in each length band.
-ORDINARY_CHANGES, FALSE_SHARE = 0.2, 0.001
+# Share of false discoveries allowed in each length band.
+FALSE_SHARE = 0.001
+# Long strings that uniform draws would match at least this often don't count as ordinary text.
+RANDOM_CHANCE = 0.01
 _STEPS = 4  # of evidence per factor of ten
+_MOST = 300  # factors of ten
+
+# Symbols of ordinary text without regard to case; all others share the last number.
+_SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789+/_-"
+_N = len(_SYMBOLS)
+_NUMBERS = np.full(256, _N)
+for _i, _c in enumerate(_SYMBOLS):
+    _NUMBERS[[ord(_c), ord(_c.upper())]] = _i
+_CLASSES = np.repeat([0, 1, 2], [26, 10, 4])
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -52,16 +61,21 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def looks_random(string: str) -> bool:
-    """Whether uniform draws from the string's inferred alphabet would often look less even.
+def _encoding(body: str) -> str | None:
+    return next((a for a in ENCODINGS.values() if set(body) <= set(a)), None)
+
+
+def random_chance(string: str) -> float:
+    """How often uniform draws from the string's inferred alphabet would look as uneven as it does.
 
     Tests the symbol counts (chi-squared), the runs above and below the middle of the
-    alphabet (Wald-Wolfowitz) and the correlation between neighbours.
+    alphabet (Wald-Wolfowitz) and the correlation between neighbours; the smallest of the
+    three chances is corrected for being the smallest.
     """
     body = string.rstrip("=")
-    alphabet = next((a for a in ENCODINGS.values() if set(body) <= set(a)), None)
+    alphabet = _encoding(body)
     if alphabet is None:
-        return False
+        return 0.0
     n, size = len(body), len(alphabet)
     values = np.array([alphabet.index(c) for c in body], float)
     counts = np.bincount(values.astype(int), minlength=size)
@@ -72,57 +86,126 @@ def looks_random(string: str) -> bool:
     above = values >= size / 2
     high, low = int(above.sum()), n - int(above.sum())
     if not high or not low:
-        return False
+        return 0.0
     mean = 2 * high * low / n + 1
     spread = math.sqrt(max((mean - 1) * (mean - 2) / (n - 1), 1e-9))
     runs = (1 + int((above[1:] != above[:-1]).sum()) - mean) / spread
     centred = values - values.mean()
     serial = float((centred[1:] * centred[:-1]).sum() / (centred ** 2).sum()) * math.sqrt(n)
-    chances = (0.5 * math.erfc(uneven / math.sqrt(2)), *(math.erfc(abs(z) / math.sqrt(2)) for z in (runs, serial)))
-    return min(chances) >= LEAST_CHANCE
+    least = min(0.5 * math.erfc(uneven / math.sqrt(2)), *(math.erfc(abs(z) / math.sqrt(2)) for z in (runs, serial)))
+    return -math.expm1(3 * math.log1p(-least)) if least < 1 else 1.0
 
 
-def evidence(string: str) -> float:
-    """-log10 of the chance that an ordinary name or number changes character class this often.
+def count_neighbours(text: str) -> np.ndarray:
+    """How often each symbol follows each other one, in all text and in long strings, and how often letters there change case.
 
-    It grows with the length, so that short strings need to be all the more mixed.
+    Long strings that look random are left out, so that secrets don't count as ordinary.
     """
-    classes = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in string.rstrip("=")]
-    n, k = len(classes) - 1, sum(a != b for a, b in zip(classes, classes[1:], strict=False))
-    p = ORDINARY_CHANGES
-    tail = sum(math.comb(n, i) * p ** i * (1 - p) ** (n - i) for i in range(k, n + 1)) if n < 1000 else \
-        0.5 * math.erfc((k - n * p) / math.sqrt(2 * n * p * (1 - p)))
-    return -math.log10(max(tail, 1e-300))
-
-
-def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, bool]]:
-    """(start, end, length band, evidence in steps, passes the battery) of long strings outside known spans."""
-    out = []
-    for m in _CANDIDATE.finditer(text):
-        string = m.group()
-        if string.isalpha() and (string[1:].islower() or string.isupper()):
-            continue  # one word; no change of class, so no evidence
-        if any(a < m.end() and m.start() < b for a, _, b in known):
-            continue
-        out.append((m.start(), m.end(), len(string).bit_length(), int(_STEPS * evidence(string)), looks_random(string)))
-    return out
-
-
-_CANDIDATE_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("band", pa.int64()), ("steps", pa.int64()),
-                                      ("random", pa.bool_())]))
+    long: list[str] = []
+
+    def sort_out(m: re.Match[str]) -> str:
+        if random_chance(m.group()) >= RANDOM_CHANCE:
+            return " "
+        long.append(m.group())
+        return m.group()
+
+    def pairs(part: str) -> tuple[np.ndarray, np.ndarray]:
+        raw = np.frombuffer(part.encode(), np.uint8)
+        numbers = _NUMBERS[raw]
+        letters = (numbers[:-1] < 26) & (numbers[1:] < 26)
+        changed = int((letters & ((raw[:-1] ^ raw[1:]) & 32 > 0)).sum())
+        return (np.bincount(numbers[:-1] * (_N + 1) + numbers[1:], minlength=(_N + 1) ** 2),
+                np.array([int(letters.sum()) - changed, changed]))
+
+    everywhere = pairs(_CANDIDATE.sub(sort_out, text))[0]
+    return np.concatenate([everywhere, *pairs(" ".join(long))])
+
+
+@dataclass(frozen=True)
+class Ordinary:
+    """log10 of the chances of the next symbol, and of keeping and changing case, in ordinary long strings."""
+
+    following: np.ndarray
+    case: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Ordinary:
+        """From the sums of ``count_neighbours``.
+
+        What the long strings lack is filled in from all text, and what that lacks by a plain
+        assumption: nine of ten neighbours are of one class (letters, digits, marks), and four
+        of five letters keep the case.  The assumption keeps a twentieth of the weight, as
+        names and numbers mix classes more often than prose does.
+        """
+        same = _CLASSES[:, None] == _CLASSES
+        plain = np.where(same, 0.9 / same.sum(1, keepdims=True), 0.1 / (~same).sum(1, keepdims=True))
+
+        def blend(seen: np.ndarray, assumed: np.ndarray, plain: np.ndarray) -> np.ndarray:
+            return 0.95 * (seen + 100 * assumed) / (seen.sum(-1, keepdims=True) + 100) + 0.05 * plain
+
+        text, long = counts[:-2].reshape(2, _N + 1, _N + 1)[:, :_N, :_N]
+        case = np.array([0.8, 0.2])
+        return cls(np.log10(blend(long, blend(text, plain, plain), plain)), np.log10(blend(counts[-2:], case, case)))
+
+
+def evidence(string: str, ordinary: Ordinary) -> float:
+    """log10 of how much likelier the string is as a random one than as ordinary text.
+
+    Random strings are uniform draws from any of the encodings, weighted by the chance that
+    the randomness tests give.  As a ratio of likelihoods, it exceeds x in ordinary text with
+    a chance of 10 ** -x at most.
+    """
+    body = string.rstrip("=")
+    alphabet, chance = _encoding(body), random_chance(string)
+    if alphabet is None or not chance:
+        return 0.0
+    raw = np.frombuffer(body.encode(), np.uint8)
+    numbers = _NUMBERS[raw]
+    before, after = numbers[:-1], numbers[1:]
+    changed = ((raw[:-1] ^ raw[1:]) & 32 > 0).astype(int)
+    # A letter after a digit or mark is as likely in either case.
+    case = np.where(after < 26, np.where(before < 26, ordinary.case[changed], math.log10(0.5)), 0)
+    ratio = -len(after) * math.log10(len(alphabet)) - float((ordinary.following[before, after] + case).sum())
+    return min(max(ratio + math.log10(2 * chance / len(ENCODINGS)), 0.0), _MOST)
+
+
+def _candidates(text: str, known: list[tuple[int, int, int]], ordinary: Ordinary) -> list[tuple[int, int, int, int]]:
+    """(start, end, length band, evidence in steps) of long strings outside known spans."""
+    return [(m.start(), m.end(), len(m.group()).bit_length(), int(_STEPS * evidence(m.group(), ordinary)))
+            for m in _CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in known)]
+
+
+_CANDIDATE_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("band", pa.int64()), ("steps", pa.int64())]))
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())]))
 
 
-def _scan(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
-    """``columns`` of ``docs`` with the arrays ``known`` and ``candidates``."""
+def ordinary_text(docs: DataFrame, text: str = "text") -> Ordinary:
+    """What ordinary text looks like in this table; each task sends one small table of counts at most."""
     ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = count_neighbours("")
+        for batch in by_size(batches, 0):
+            counts += count_neighbours("\n".join(t for t in batch.column(0).to_pylist() if t))
+        places = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], names=["place", "n"])
+
+    counts = count_neighbours("")
+    for row in docs.select(text).mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        counts[row["place"]] = row["n"]
+    return Ordinary.of(counts)
+
+
+def _scan(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
+    """``columns`` of ``docs`` with the arrays ``known spans`` and ``candidates``."""
+    ordinary = ordinary_text(docs, text)
     at = len(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, at):
             texts = [t or "" for t in batch.column(at).to_pylist()]
             known = [known_spans(t) for t in texts]
-            found = [_candidates(t, k) for t, k in zip(texts, known, strict=True)]
+            found = [_candidates(t, k, ordinary) for t, k in zip(texts, known, strict=True)]
             names = [f.name for f in _CANDIDATE_TYPE.value_type]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:at],
@@ -132,7 +215,7 @@ def _scan(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema]
     schema = ", ".join([*kept, "`known spans` array<struct<start:long,kind:long,end:long>>",
-                        "candidates array<struct<start:long,end:long,band:long,steps:long,random:boolean>>"])
+                        "candidates array<struct<start:long,end:long,band:long,steps:long>>"])
     return docs.select(*columns, F.col(text).alias("text to scan")).mapInArrow(run, schema)
 
 
@@ -162,13 +245,13 @@ def secret_spans(docs: DataFrame, columns: list[str], text: str = "text", false_
 
     Positions count code points and ends are exclusive.  Null and empty texts have no
     spans.  Rows are scanned one by one and whole, so repeated rows and null ids need no
-    care; only the limits on random strings depend on the rest of the table.  An empty
-    table gives no rows.
+    care; only the evidence and limits for random strings depend on the rest of the table.
+    An empty table gives no rows.
     """
     scanned = materialize(_scan(docs, columns, text), "secret_candidates")
     limits = [F.lit(x) for pair in discovery_limits(scanned, false_share).items() for x in pair]
     least = F.create_map(*limits) if limits else F.lit(None).cast("map<int,int>")
-    found = F.filter("candidates", lambda c: c["random"] & (c["steps"] >= F.try_element_at(least, c["band"].cast("int"))))
+    found = F.filter("candidates", lambda c: c["steps"] >= F.try_element_at(least, c["band"].cast("int")))
     added = F.transform(found, lambda c: F.struct(c["start"].alias("start"), F.lit(3).cast("long").alias("kind"), c["end"].alias("end")))
     return scanned.select(*columns, F.array_sort(F.concat("`known spans`", added)).alias("spans"))
 
