@@ -13,9 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sectorlens.llm.batches import by_size, texts_of
+from sectorlens.llm.batches import by_size, numbered, quoted, texts_of, typed
 from sectorlens.sources.shipping import ship_package
 
 # Texts of more bytes than this are encoded in halves of halves.
@@ -249,9 +250,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", diges
                 out["ids"] = _lists(found)
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], *out.values()], names=[*columns, *out])
 
-    kept = docs.select(*columns).schema
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), added])
-    return docs.withColumn(text, docs[text].cast("binary")).select(*columns, text).mapInArrow(run, schema)
+    kept = docs.select(*(F.col(quoted(c)) for c in columns))
+    texts = docs.select(*(F.col(quoted(c)) for c in columns), F.col(quoted(text)).cast("binary"))
+    return numbered(texts).mapInArrow(run, ", ".join([*typed(kept), added]))
 
 
 def _lists(found: list[np.ndarray]) -> pa.Array:

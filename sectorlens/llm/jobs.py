@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlens.llm import bpe, licences, mixing, quality, repeats, secret_scan, simhash, token_files, vectors, warc
-from sectorlens.sources.store import new_run_dir
+from sectorlens.llm import bpe, chat, licences, mixing, quality, repeats, secret_scan, simhash, token_files, vectors, warc
+from sectorlens.sources.store import materialize, new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
+# Keeps white space and case, as chat texts need.
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
@@ -33,18 +35,23 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of known secrets per document, a digest of their places, and all spans found."""
-    found = secret_scan.secret_spans(documents(spark, data_dir), ["doc_id"])
+    return secret_summary(secret_scan.secret_spans(documents(spark, data_dir), ["doc_id"]))
+
+
+def secret_summary(found: DataFrame) -> DataFrame:
+    """Spans per kind, a digest of the known ones' places, and all spans as text, from rows of (doc_id, spans)."""
     kinds = F.array(*map(F.lit, secret_scan.KINDS))
 
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.element_at(kinds, (s["kind"] + 1).cast("int")), s["start"], s["end"])), ",")
 
+    def count(kind: int) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{secret_scan.KINDS[kind]}")
+
     known = F.filter("spans", lambda s: s["kind"] < 3)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(secret_scan.KINDS)]
-    return found.select("doc_id", *counts[:3], F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
-                        counts[3])
+    return found.select("doc_id", count(0), count(1), count(2), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), count(3))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +96,9 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document in its group."""
     groups = simhash.near_duplicate_groups(documents(spark, data_dir))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("mark")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Format conversations as token ids, write them, and report what the written ids and loss spans hold."""
+    tokenizer = tokenizer_path(CHAT_TOKENIZER)
+    return chat.read_conversations(materialize(chat.format_conversations(conversations, tokenizer), "chats"), tokenizer)

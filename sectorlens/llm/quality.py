@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from sectorlens.llm.batches import by_size, texts_of
+from sectorlens.llm.batches import by_size, numbered, texts_of
 from sectorlens.sources.shipping import ship_package
 
 _SPACE = b" \t\n\r\x0b\x0c"
@@ -146,13 +146,18 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 
 def keep_good_texts(docs: DataFrame, text: str = "text", rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs`` whose texts pass the rules, with all their columns."""
+    """The rows of ``docs`` whose texts pass the rules, with all their columns.
+
+    Null and empty texts have no words and are dropped; repeated rows are kept or dropped
+    alike; an empty table gives an empty one.  Columns may have any names.
+    """
     ship_package(docs.sparkSession)
-    at = docs.columns.index(text)
+    names = docs.columns
+    at = names.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, at):
             kept = judge(texts_of(pc.cast(batch.column(at), pa.binary())), rules)["kept"]
-            yield batch.filter(kept)
+            yield batch.filter(kept).rename_columns(names)
 
-    return docs.mapInArrow(run, docs.schema)
+    return numbered(docs).mapInArrow(run, docs.schema)

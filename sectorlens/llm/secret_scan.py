@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorlens.llm.batches import by_size
+from sectorlens.llm.batches import by_size, numbered, quoted, typed
 from sectorlens.sources.shipping import ship_package
 from sectorlens.sources.store import materialize
 
@@ -171,8 +171,15 @@ def evidence(string: str, ordinary: Ordinary) -> float:
 
 def _candidates(text: str, known: list[tuple[int, int, int]], ordinary: Ordinary) -> list[tuple[int, int, int, int]]:
     """(start, end, length band, evidence in steps) of long strings outside known spans."""
-    return [(m.start(), m.end(), len(m.group()).bit_length(), int(_STEPS * evidence(m.group(), ordinary)))
-            for m in _CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in known)]
+    found, at, covered = [], 0, 0
+    for m in _CANDIDATE.finditer(text):
+        # Both lists run in order of their starts: no known span so far reaches beyond ``covered``.
+        while at < len(known) and known[at][0] < m.end():
+            covered = max(covered, known[at][2])
+            at += 1
+        if covered <= m.start():
+            found.append((m.start(), m.end(), len(m.group()).bit_length(), int(_STEPS * evidence(m.group(), ordinary))))
+    return found
 
 
 _CANDIDATE_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("band", pa.int64()), ("steps", pa.int64())]))
@@ -196,9 +203,10 @@ def ordinary_text(docs: DataFrame, text: str = "text") -> Ordinary:
     return Ordinary.of(counts)
 
 
-def _scan(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
-    """``columns`` of ``docs`` with the arrays ``known spans`` and ``candidates``."""
-    ordinary = ordinary_text(docs, text)
+def _scan(texts: DataFrame) -> DataFrame:
+    """All columns of ``texts`` but the last, which holds the text, with the arrays ``known`` and ``candidates``."""
+    *columns, text = texts.columns
+    ordinary = ordinary_text(texts, text)
     at = len(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,12 +219,11 @@ def _scan(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
                 [*batch.columns[:at],
                  pa.array([[dict(zip(("start", "kind", "end"), s, strict=True)) for s in k] for k in known], _SPAN_TYPE),
                  pa.array([[dict(zip(names, c, strict=True)) for c in f] for f in found], _CANDIDATE_TYPE)],
-                names=[*columns, "known spans", "candidates"])
+                names=[*columns, "known", "candidates"])
 
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema]
-    schema = ", ".join([*kept, "`known spans` array<struct<start:long,kind:long,end:long>>",
+    schema = ", ".join([*typed(texts)[:at], "known array<struct<start:long,kind:long,end:long>>",
                         "candidates array<struct<start:long,end:long,band:long,steps:long>>"])
-    return docs.select(*columns, F.col(text).alias("text to scan")).mapInArrow(run, schema)
+    return texts.mapInArrow(run, schema)
 
 
 def discovery_limits(scanned: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
@@ -246,17 +253,20 @@ def secret_spans(docs: DataFrame, columns: list[str], text: str = "text", false_
     Positions count code points and ends are exclusive.  Null and empty texts have no
     spans.  Rows are scanned one by one and whole, so repeated rows and null ids need no
     care; only the evidence and limits for random strings depend on the rest of the table.
-    An empty table gives no rows.
+    An empty table gives no rows.  A column of ``docs`` that is itself named ``spans`` is left out.
     """
-    scanned = materialize(_scan(docs, columns, text), "secret_candidates")
+    columns = [c for c in columns if c != "spans"]
+    texts = numbered(docs.select(*(F.col(quoted(c)) for c in [*columns, text])))
+    scanned = materialize(_scan(texts), "secret_candidates")
     limits = [F.lit(x) for pair in discovery_limits(scanned, false_share).items() for x in pair]
     least = F.create_map(*limits) if limits else F.lit(None).cast("map<int,int>")
     found = F.filter("candidates", lambda c: c["steps"] >= F.try_element_at(least, c["band"].cast("int")))
     added = F.transform(found, lambda c: F.struct(c["start"].alias("start"), F.lit(3).cast("long").alias("kind"), c["end"].alias("end")))
-    return scanned.select(*columns, F.array_sort(F.concat("`known spans`", added)).alias("spans"))
+    return scanned.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(columns)),
+                          F.array_sort(F.concat("known", added)).alias("spans"))
 
 
-def mask(text: str, spans: list[dict], mark: str) -> str:
+def mask_text(text: str, spans: list[dict], mark: str) -> str:
     """``text`` with each stretch covered by spans replaced by ``mark``."""
     out, at = [], 0
     for span in spans:
@@ -267,17 +277,22 @@ def mask(text: str, spans: list[dict], mark: str) -> str:
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]", false_share: float = FALSE_SHARE) -> DataFrame:
-    """All rows and columns of ``docs``, with ``mark`` in place of every secret found."""
-    columns = docs.columns
-    found = secret_spans(docs, columns, text, false_share)
-    at = columns.index(text)
+    """All rows and columns of ``docs``, with ``mark`` in place of every secret found.
+
+    Null and empty texts stay as they are; repeated rows are masked alike; an empty table
+    gives an empty one.  Columns may have any names.
+    """
+    names = docs.columns
+    plain = numbered(docs)
+    at = names.index(text)
+    found = secret_spans(plain, plain.columns, f"c{at}", false_share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, at):
-            spans = batch.column(len(columns)).to_pylist()
-            texts = [mask(t, s, mark) if s else t for t, s in zip(batch.column(at).to_pylist(), spans, strict=True)]
-            arrays = batch.columns[:len(columns)]
+            spans = batch.column(len(names)).to_pylist()
+            texts = [mask_text(t, s, mark) if s else t for t, s in zip(batch.column(at).to_pylist(), spans, strict=True)]
+            arrays = batch.columns[:len(names)]
             arrays[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(arrays, names=columns)
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return found.mapInArrow(run, docs.schema)

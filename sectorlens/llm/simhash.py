@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorlens.llm.batches import by_size, texts_of
+from sectorlens.llm.batches import by_size, numbered, texts_of
 from sectorlens.llm.components import connected_components
 from sectorlens.sources.shipping import ship_package
 from sectorlens.sources.store import materialize
@@ -153,18 +153,21 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
                      max_bits: int = 2) -> DataFrame:
     """One row of each group of near copies with all its columns: that with the smallest id, a null id last.
 
-    Among rows that share the smallest id, the first in the table's files is kept.
+    Among rows that share the smallest id, the first in the table's files is kept.  Null
+    and empty texts are copies of each other; an empty table gives an empty one.  Columns
+    may have any names.
     """
     columns = docs.columns
-    marked = materialize(with_fingerprints(docs.withColumn("simhash text", F.col(text)), "simhash text", shingle, "simhash mark")
+    plain, own_id, own_text = numbered(docs), f"c{columns.index(id_col)}", f"c{columns.index(text)}"
+    marked = materialize(with_fingerprints(plain.withColumn("simhash text", F.col(own_text)), "simhash text", shingle, "simhash mark")
                          .withColumn("simhash row", F.monotonically_increasing_id()), "simhash")
     rows = marked.select(F.col("simhash mark").alias("mark"), F.struct(
-        F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col("simhash row").alias("row")).alias("at"))
+        F.col(own_id).isNull().alias("last"), F.col(own_id).alias("id"), F.col("simhash row").alias("row")).alias("at"))
     first = rows.groupBy("mark").agg(F.min("at").alias("at")).join(_placed(rows, max_bits), "mark") \
         .groupBy("component").agg(F.min("at").alias("at")).select(F.col("at.row").alias("simhash row"))
     # The rows kept grow with the table, so they are never broadcast.
     kept = materialize(first, "simhash_kept").hint("merge")
-    return marked.join(kept, "simhash row", "left_semi").select(*[F.col(f"`{c}`") for c in columns])
+    return marked.join(kept, "simhash row", "left_semi").select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(columns)])
 
 
 def _placed(marked: DataFrame, max_bits: int) -> DataFrame:
