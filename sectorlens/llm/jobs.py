@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlens.llm import bpe, chat, licences, mixing, quality, repeats, secret_scan, simhash, token_files, vectors, warc
+from sectorlens.llm import (
+    bpe,
+    chat,
+    filter_audit,
+    licences,
+    mixing,
+    quality,
+    ranked_search,
+    repeats,
+    secret_scan,
+    simhash,
+    token_files,
+    vectors,
+    warc,
+)
 from sectorlens.sources.store import materialize, new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -102,3 +116,13 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
     """Format conversations as token ids, write them, and report what the written ids and loss spans hold."""
     tokenizer = tokenizer_path(CHAT_TOKENIZER)
     return chat.read_conversations(materialize(chat.format_conversations(conversations, tokenizer), "chats"), tokenizer)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item in their terms."""
+    return ranked_search.rank_documents(spark.read.parquet(f"{data_dir}/benchmark.parquet"), documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order of the filters."""
+    return filter_audit.audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
