@@ -35,11 +35,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading back cuts the lineage, so later steps and retries after a lost
     executor start from the written files instead of recomputing the plan.
     """
-    writer = df.write.mode("overwrite")
+    writer, reader = df.write.mode("overwrite"), df.sparkSession.read
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+        # Without rows there are no partitions, and so no files that tell the columns.
+        reader = reader.schema(df.select(*[c for c in df.columns if c not in partition_by], *partition_by).schema)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return reader.parquet(path)
 
 
 def materialize(df: DataFrame, job: str) -> DataFrame:
