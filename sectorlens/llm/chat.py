@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,13 +79,17 @@ class ChatTemplate:
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
-def token_spans(spans: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each of the sorted character spans, the first token that reaches into it and the first one after it.
+def token_spans(spans: list[tuple[int, int]], offsets: list[tuple[int, int]]) -> list[int]:
+    """For each of the character spans, the first token that reaches into it and the first one after it.
 
-    ``offsets`` holds the start and end of every token, both in ascending order.
+    ``offsets`` holds the start and end of every token, both in ascending order, so each
+    bound is found by halving what is left of them.
     """
-    first = np.searchsorted(offsets[:, 1], spans[:, 0], side="right")
-    return np.column_stack([first, np.maximum(first, np.searchsorted(offsets[:, 0], spans[:, 1], side="left"))])
+    out = [0]
+    for start, end in spans:
+        first = bisect_right(offsets, start, lo=out[-1], key=itemgetter(1))
+        out += [first, bisect_left(offsets, end, lo=first, key=itemgetter(0))]
+    return out[1:]
 
 
 _TOKENIZERS: dict[tuple[str, ChatTemplate], Tokenizer] = {}
@@ -102,6 +107,22 @@ def chat_tokenizer(tokenizer_file: str, template: ChatTemplate) -> Tokenizer:
     return _TOKENIZERS[key]
 
 
+def token_bytes(tokenizer: Tokenizer, marks: tuple[str, ...]) -> list[bytes]:
+    """The bytes that each id stands for.
+
+    Byte-level vocabularies write bytes as characters: printable ones of Latin-1 as
+    themselves, all others, in order, as the characters from 256 on.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in plain]
+    of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    out = [b""] * (1 + max(vocabulary.values()))
+    for token, number in vocabulary.items():
+        out[number] = token.encode() if token in marks else bytes(map(of.__getitem__, token))
+    return out
+
+
 _FORMATTED = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("n_turns", pa.int64()), ("ids", pa.list_(pa.int32())),
                         ("learned", pa.list_(pa.int32()))])
 
@@ -146,7 +167,7 @@ def format_conversations(rows: DataFrame, tokenizer_file: str, key: str = "conv_
                 tokenizer.encode_batch([r[0] for r in rendered], add_special_tokens=False), rendered, pieces, strict=True):
             ids.append(found.ids)
             taught = [s for s, (who, _) in zip(spans, turns, strict=True) if who in learn]
-            learned.append(token_spans(np.array(taught, np.int64).reshape(-1, 2), np.array(found.offsets)).ravel())
+            learned.append(token_spans(taught, found.offsets))
         keys, blocks, parts = zip(*(p[:3] for p in pieces), strict=True)
         columns = [blocks, parts, [len(p[-1]) for p in pieces], ids, learned]
         return pa.RecordBatch.from_arrays(
@@ -187,7 +208,7 @@ def read_conversations(formatted: DataFrame, tokenizer_file: str, template: Chat
     names = [key, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chat_tokenizer(tokenizer_file, template)
+        of = token_bytes(chat_tokenizer(tokenizer_file, template), template.marks).__getitem__
         done: list[tuple] = []
         now = None
         for batch in batches:
@@ -195,9 +216,10 @@ def read_conversations(formatted: DataFrame, tokenizer_file: str, template: Chat
                 if now is None or now.owner != owner:
                     done += [now.row()] if now else []
                     now = _Digest(owner)
-                stretches = [ids[a:b] for a, b in zip(learned[::2], learned[1::2], strict=True)]
-                whole, *texts = tokenizer.decode_batch([ids, *stretches], skip_special_tokens=False)
-                now.add(template.parse(whole), [template.unescape(t) for t in texts], len(whole), len(ids))
+                pieces = [*map(of, ids)]
+                whole = b"".join(pieces).decode()
+                taught = [template.unescape(b"".join(pieces[a:b]).decode()) for a, b in zip(learned[::2], learned[1::2], strict=True)]
+                now.add(template.parse(whole), taught, len(whole), len(ids))
             if len(done) >= 1000:
                 yield table(done)
                 done = []

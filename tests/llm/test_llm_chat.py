@@ -3,7 +3,6 @@
 import hashlib
 import random
 
-import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -31,11 +30,11 @@ def test_unusable_control_strings_are_refused():
 def test_token_spans_against_comparing_all_pairs():
     draw = random.Random(3)
     cuts = sorted(draw.sample(range(200), 60))
-    offsets = np.array([(a, b) for a, b in zip(cuts, cuts[1:]) for _ in range(draw.choice([1, 1, 2]))])
-    spans = np.array([(cuts[i], cuts[i + draw.choice([0, 1, 4])]) for i in range(0, 50, 6)])
-    for (start, end), (a, b) in zip(spans, chat.token_spans(spans, offsets), strict=True):
-        inside = [i for i, (x, y) in enumerate(offsets) if x < end and y > start]
-        assert list(range(a, b)) == inside
+    offsets = [(a, b) for a, b in zip(cuts, cuts[1:]) for _ in range(draw.choice([1, 1, 2]))]
+    spans = [(cuts[i], cuts[i + draw.choice([0, 1, 4])]) for i in range(0, 50, 6)]
+    found = chat.token_spans(spans, offsets)
+    for (start, end), a, b in zip(spans, found[::2], found[1::2], strict=True):
+        assert [*range(a, b)] == [i for i, (x, y) in enumerate(offsets) if x < end and y > start]
 
 
 def plain(rows):
@@ -78,4 +77,5 @@ def test_pieces_have_the_ids_of_the_whole():
     template = chat.ChatTemplate()
     tokenizer = chat.chat_tokenizer(jobs.tokenizer_path(jobs.CHAT_TOKENIZER), template)
     whole = tokenizer.encode(template.render(turns)[0], add_special_tokens=False).ids
+    assert tokenizer.decode(whole, skip_special_tokens=False) == template.render(turns)[0]
     assert whole == [i for t in turns for i in tokenizer.encode(template.render([t])[0], add_special_tokens=False).ids]
