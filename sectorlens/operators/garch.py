@@ -1,12 +1,12 @@
-"""AR(1)-GARCH(1,1) fits, residuals and forecasts as Spark jobs.
-
-Fits are independent per series or per walk-forward fold, so they are spread
-over tasks: each task receives one block of consecutive folds of one series
-together with just the rows those folds train on, and fits them in order,
-starting each fold from its predecessor's optimum.  The exchange is an
-explicit hash repartition on the block key with a fixed partition count, so
-adaptive execution cannot merge the small-but-costly groups into one task.
-Forecasts are closed forms evaluated in the JVM from the fit table.
+"""AR(1) models with changing variance as Spark jobs: fits, residuals and forecasts.
+
+Every series or walk-forward fold, model and starting point is a row.  Blocks of
+consecutive folds are spread over tasks, each with just the rows that its folds train on;
+a task moves all its starting points uphill together, and the greatest likelihood per fold
+and model is an ordinary aggregate.  The exchange is an
+explicit hash repartition on the block key with a fixed partition count, so adaptive
+execution cannot merge the small-but-costly groups into one task.  Forecasts are closed
+forms evaluated in the JVM from the fit table.
 """
 
 from __future__ import annotations
@@ -19,115 +19,146 @@ from pyspark.sql import types as T
 
 from sectorlens.config import MODEL_SCALE
 from sectorlens.operators import garch_kernel as K
-from sectorlens.operators.grouping import GID, group_keys, per_key_cogroup, spread
+from sectorlens.operators.grouping import GID, per_key_cogroup, spread
+from sectorlens.operators.local_search import minimise
 from sectorlens.sources.shipping import ship_package
 
-FIT_FIELDS = [
-    ("nobs", T.IntegerType()), ("const", T.DoubleType()), ("phi", T.DoubleType()),
-    ("omega", T.DoubleType()), ("alpha", T.DoubleType()), ("beta", T.DoubleType()),
-    ("loglik", T.DoubleType()), ("last_y", T.DoubleType()), ("last_resid", T.DoubleType()),
-    ("last_var", T.DoubleType()), ("converged", T.BooleanType()),
-]
-PVALUE_FIELDS = [(f"se_{n}", T.DoubleType()) for n in K.PARAM_NAMES] + \
-    [(f"p_{n}", T.DoubleType()) for n in K.PARAM_NAMES]
-
-
-def _fit_record(fit: K.GarchFit) -> dict:
-    if not fit.converged or fit.params is None:
-        return {"nobs": fit.nobs, "const": None, "phi": None, "omega": None, "alpha": None, "beta": None,
-                "loglik": None, "last_y": None, "last_resid": None, "last_var": None, "converged": False}
-    c, phi, omega, alpha, beta = (float(v) for v in fit.params)
-    return {"nobs": fit.nobs, "const": c, "phi": phi, "omega": omega, "alpha": alpha, "beta": beta,
-            "loglik": fit.loglik, "last_y": fit.last_y, "last_resid": fit.last_resid,
-            "last_var": fit.last_var, "converged": True}
-
-
-def fit_series(series: DataFrame, keys: list[str], value: str = "value", order: str = "pos",
-               scale: float = MODEL_SCALE, with_pvalues: bool = False) -> DataFrame:
-    """One fit per whole series of ``keys``: ``keys`` + ``FIT_FIELDS`` (+ robust p-values)."""
-    ship_package(series.sparkSession)
-    key_fields = [f for f in series.schema.fields if f.name in keys]
-    extra = PVALUE_FIELDS if with_pvalues else []
-    schema = T.StructType(key_fields + [T.StructField(n, t) for n, t in FIT_FIELDS + extra])
-    names = [f.name for f in schema.fields]
+PARAM_NAMES = ("const", "phi", "omega", "alpha", "beta")
+# Starting points (phi, alpha, beta); phi None is that of the plain AR(1).
+_RESPONSES = ((0.05, 0.9), (0.02, 0.3), (0.3, 0.3), (0.9, 0.05), (0.0, 0.97), (0.4, 0.6), (1.0, 0.0), (0.97, 0.01))
+STARTS = tuple((None, alpha, beta) for alpha, beta in _RESPONSES)
+# Around outliers, short series have several optima that differ in phi.
+WIDE_STARTS = tuple((phi, alpha, beta) for phi in (None, 0.2, 0.7, 1.0, 1.4) for alpha, beta in _RESPONSES)
+SCOUTS = tuple((phi, alpha, beta) for phi in (None, 0.1, 0.5, 0.8, 0.95, 1.1, 1.3)
+               for alpha, beta in (*_RESPONSES, (0.1, 0.9), (0.1, 0.8), (0.02, 0.95)))
+# Values that a task handles at a time: points times rows.
+TOGETHER = 100_000
+
+FIT_FIELDS = ["nobs", "const", "phi", "omega", "alpha", "beta", "loglik", "last_y", "last_resid", "last_var", "converged"]
+_FOUND = ("const", "phi", "omega", "alpha", "gamma", "beta", "nu", "loglik", "last_resid", "last_var")
+
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        y = pdf[value].astype("float64").to_numpy() * scale
-        fit = K.fit_garch(y)
-        row = {**{k: pdf[k].iloc[0] for k in keys}, **_fit_record(fit)}
-        if with_pvalues:
-            se = pv = [None] * 5
-            if row["converged"]:
-                s, p = K.robust_pvalues(fit.params, y)
-                se = [None if not np.isfinite(v) else float(v) for v in s]
-                pv = [None if not np.isfinite(v) else float(v) for v in p]
-            row.update({f"se_{n}": se[i] for i, n in enumerate(K.PARAM_NAMES)})
-            row.update({f"p_{n}": pv[i] for i, n in enumerate(K.PARAM_NAMES)})
-        return pd.DataFrame([row], columns=names)
-
-    sel = spread(series.select(*keys, order, value), keys)
-    return sel.groupBy(*group_keys(keys)).applyInPandas(run, schema)
-
-
-def fit_folds(series: DataFrame, plan: DataFrame, keys: list[str], block_size: int = 8,
-              warm_only: bool = False, value: str = "value", scale: float = MODEL_SCALE) -> DataFrame:
-    """Fit every fold of ``plan`` on its training rows ``[train_start, train_end)``.
-
-    ``series``: ``keys, pos, value``.  ``plan``: ``keys, scheme, fold, train_start,
-    train_end`` (other columns ignored).  Folds are grouped in blocks of
-    ``block_size`` consecutive folds; each block is one task that receives the
-    union of its folds' training rows.  Each fold is searched on its own, so its fit does
-    not depend on its neighbours.  Only with ``warm_only``, for expanding folds, which
-    differ by one row of thousands, does a fit start from the previous fold's optimum.
-    Output: ``keys, scheme, fold`` + ``FIT_FIELDS``.
+def local_fits(model: K.Model, series: list[np.ndarray], starts: np.ndarray, drivers: list[np.ndarray] | None = None) -> pd.DataFrame:
+    """The optima that the rows of ``starts`` lead to, with the number of their series as ``at``.
+
+    A start has phi, alpha and beta, and may have the constant and omega.
+    """
+    data = K.sample(series, drivers)
+    starts = np.column_stack([starts, np.full((len(starts), 5 - starts.shape[1]), np.nan)])
+    at = np.repeat(np.arange(len(series)), len(starts))
+    theta, _, rows = minimise(
+        lambda points, folds: K.objective(model, points, data, folds),
+        K.start_points(model, data, at, np.tile(starts, (len(series), 1))), at, data.rows[at],
+        lambda points: K.place(points, data.x.shape[1]))
+    return pd.DataFrame({"at": at[rows], **K.estimates(model, theta, data, at[rows])})
+
+
+def fit_folds(series: DataFrame, plan: DataFrame, keys: list[str], block_size: int = 8, value: str = "value",
+              scale: float = MODEL_SCALE, starts: tuple = WIDE_STARTS, scouts: tuple = (),
+              models: tuple[K.Model, ...] = (K.Model(),), drivers: tuple[str, ...] = ()) -> DataFrame:
+    """Fit ``models`` to every fold of ``plan`` on its training rows ``[train_start, train_end)``.
+
+    ``series``: ``keys, pos, value`` and ``drivers``, columns that the mean depends on
+    besides the value before.  ``plan``: ``keys, scheme, fold, train_start, train_end``
+    (other columns ignored).  Every fold is searched from all ``starts``.  With ``scouts``,
+    more starting points, the outer folds of a block are searched from those too, and where
+    that leads, all folds of the block start as well: good for long folds that differ by a
+    row or so.  Output: ``keys, scheme, fold, variance, errors``, FIT_FIELDS,
+    ``gamma``, ``nu`` and ``driver0``, ``driver1`` and so on.  Without a finite maximum (a
+    constant series, missing values, or rows that an AR(1) fits exactly) ``converged`` is
+    false and the estimates are null.
     """
     ship_package(series.sparkSession)
     gkeys = [*keys, "scheme", "_block"]
-    p = plan.select(*keys, "scheme", "fold", "train_start", "train_end").withColumn(
-        "_block", (F.col("fold") / F.lit(block_size)).cast("int")
-    )
-    ranges = p.groupBy(*gkeys).agg(F.min("train_start").alias("_lo"), F.max("train_end").alias("_hi"))
-    s = series.select(*keys, "pos", value)
-    rows = s.join(ranges, keys).filter((F.col("pos") >= F.col("_lo")) & (F.col("pos") < F.col("_hi"))).select(
-        *gkeys, "pos", value
-    )
+    kinds = F.explode(F.array(*[F.struct(F.lit(m.variance).alias("variance"), F.lit(m.errors).alias("errors")) for m in models]))
+    points = F.explode(F.array(*[F.struct(*[F.lit(v).cast("double").alias(n) for n, v in zip(("phi", "alpha", "beta"), s, strict=True)])
+                                 for s in starts]))
+    folds = plan.select(*keys, "scheme", "fold", "train_start", "train_end") \
+        .withColumn("_block", (F.col("fold") / F.lit(block_size)).cast("int"))
+    ranges = folds.groupBy(*gkeys).agg(F.min("train_start").alias("_lo"), F.max("train_end").alias("_hi"))
+    rows = series.select(*keys, "pos", value, *drivers).join(ranges, keys) \
+        .filter((F.col("pos") >= F.col("_lo")) & (F.col("pos") < F.col("_hi"))).select(*gkeys, "pos", value, *drivers)
+    tasks = folds.select("*", kinds.alias("m")).select("*", "m.*", points.alias("s")).drop("m").select("*", "s.*").drop("s")
     # Fresh attribute ids on each side: both derive from ``series``, and the
     # co-group must not see them as one ambiguous self-join.
     rows = spread(rows.select(*[F.col(c).alias(c) for c in rows.columns]), gkeys)
-    p = spread(p.select(*[F.col(c).alias(c) for c in p.columns]), gkeys)
+    tasks = spread(tasks.select(*[F.col(c).alias(c) for c in tasks.columns]), gkeys)
 
-    key_fields = [f for f in plan.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField("scheme", T.StringType()),
-                                        T.StructField("fold", T.IntegerType())]
-                          + [T.StructField(n, t) for n, t in FIT_FIELDS])
-    names = [f.name for f in schema.fields]
+    found = [*_FOUND, *(f"driver{i}" for i in range(len(drivers)))]
+    by = [*keys, "scheme", "fold", "variance", "errors"]
+    schema = T.StructType([f for f in tasks.schema.fields if f.name in by]
+                          + [T.StructField("nobs", T.IntegerType()), T.StructField("last_y", T.DoubleType())]
+                          + [T.StructField(n, T.DoubleType()) for n in found])
+    names = schema.names
 
-    def fit_block(rows_pdf: pd.DataFrame, folds_pdf: pd.DataFrame) -> pd.DataFrame:
-        if folds_pdf.empty:
+    def fit_block(rows_pdf: pd.DataFrame, tasks_pdf: pd.DataFrame) -> pd.DataFrame:
+        if tasks_pdf.empty:
             return pd.DataFrame(columns=names)
-        rows_pdf = rows_pdf.sort_values("pos")
-        pos = rows_pdf["pos"].to_numpy()
-        vals = rows_pdf[value].astype("float64").to_numpy() * scale
-        lo = int(pos[0]) if len(pos) else 0
-        y_all = np.full(int(pos[-1]) - lo + 1 if len(pos) else 0, np.nan)
-        y_all[pos - lo] = vals
+        first = int(rows_pdf["pos"].min()) if len(rows_pdf) else 0
+        values = np.full((1 + len(drivers), int(rows_pdf["pos"].max()) - first + 1 if len(rows_pdf) else 0), np.nan)
+        values[:, rows_pdf["pos"].to_numpy() - first] = rows_pdf[[value, *drivers]].astype("float64").to_numpy().T
+        values[0] *= scale
         out = []
-        warm = hess = None
-        for rec in folds_pdf.sort_values("fold").itertuples(index=False):
-            y = y_all[int(rec.train_start) - lo:int(rec.train_end) - lo]
-            fit = K.fit_garch(y, warm=warm, multi_start=warm is None, warm_hessian=hess)
-            if warm is not None and not fit.converged:
-                fit = K.fit_garch(y)
-            if warm_only and fit.converged:
-                warm, hess = fit.params, fit.hessian
-            row = {k: getattr(rec, k) for k in keys}
-            row.update({"scheme": rec.scheme, "fold": int(rec.fold), **_fit_record(fit)})
-            out.append(row)
-        return pd.DataFrame(out, columns=names)
+        for (variance, errors), own in tasks_pdf.groupby(["variance", "errors"], sort=True):
+            starting = own[["phi", "alpha", "beta"]].drop_duplicates().astype("float64").to_numpy()
+            own = own[[*by, "train_start", "train_end"]].drop_duplicates("fold").sort_values("fold")
+            parts = [values[:, a - first:b - first] for a, b in zip(own["train_start"], own["train_end"], strict=True)]
+            own = own[by].assign(nobs=[max(p.shape[1] - 1, 0) for p in parts], last_y=[p[0, -1] if p.size else np.nan for p in parts])
+            good = [i for i, p in enumerate(parts) if K.usable(p[0]) and np.isfinite(p[:, 1:]).all()]
+            out.append(own.drop(index=own.index[good]))
+            if scouts and good:
+                outer = [parts[i][0] for i in sorted({good[0], good[-1]})]
+                ahead = local_fits(K.Model(variance, errors), outer, np.array(scouts, float))
+                starting = np.concatenate([ahead[["phi", "alpha", "beta", "const", "omega"]].to_numpy(),
+                                           np.column_stack([starting, np.full((len(starting), 2), np.nan)])])
+            together = max(1, TOGETHER // (len(starting) * max((parts[i].shape[1] for i in good), default=1)))
+            for at in range(0, len(good), together):
+                batch = good[at:at + together]
+                fits = local_fits(K.Model(variance, errors), [parts[i][0] for i in batch], starting,
+                                  [parts[i][1:] for i in batch] if drivers else None)
+                out.append(own.iloc[[batch[i] for i in fits.pop("at")]].reset_index(drop=True).join(fits))
+        return pd.concat(out, ignore_index=True).reindex(columns=names)
 
     run = per_key_cogroup(fit_block, gkeys, names)
-    return rows.groupBy(GID).cogroup(p.groupBy(GID)).applyInPandas(run, schema)
+    optima = rows.groupBy(GID).cogroup(tasks.groupBy(GID)).applyInPandas(run, schema)
+    # NaN stands for null in what pandas returns.
+    values = [F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in found]
+    best = optima.select(*by, "nobs", "last_y", *values).groupBy(*by).agg(
+        F.max("nobs").alias("nobs"), F.max_by(F.struct("last_y", *found), "loglik").alias("best"))
+    return best.select(*by, "nobs", "best.*", F.col("best.loglik").isNotNull().alias("converged")) \
+        .select(*by, *FIT_FIELDS, *[c for c in found if c not in FIT_FIELDS])
+
+
+def whole_series(series: DataFrame, keys: list[str]) -> DataFrame:
+    """A plan with one fold per series that trains on all its rows."""
+    return series.groupBy(*keys).agg((F.max("pos") + 1).cast("int").alias("train_end")).select(
+        *keys, F.lit("whole").alias("scheme"), F.lit(0).alias("fold"), F.lit(0).alias("train_start"), "train_end")
+
+
+def fit_series(series: DataFrame, keys: list[str], **options) -> DataFrame:
+    """One fit per whole series of ``keys`` and model: ``fit_folds`` without its fold columns."""
+    return fit_folds(series, whole_series(series, keys), keys, **options).drop("scheme", "fold")
+
+
+def with_robust_errors(fits: DataFrame, series: DataFrame, keys: list[str], value: str = "value", order: str = "pos",
+                       scale: float = MODEL_SCALE) -> DataFrame:
+    """Converged plain fits of whole series with sandwich errors ``se_`` and p-values ``p_`` of each parameter."""
+    ship_package(series.sparkSession)
+    added = [f"{kind}_{n}" for kind in ("se", "p") for n in PARAM_NAMES]
+    schema = T.StructType([f for f in fits.schema.fields if f.name in keys] + [T.StructField(n, T.DoubleType()) for n in added])
+
+    def errors(s_pdf: pd.DataFrame, f_pdf: pd.DataFrame) -> pd.DataFrame:
+        if s_pdf.empty or f_pdf.empty:
+            return pd.DataFrame(columns=schema.names)
+        y = s_pdf.sort_values(order)[value].astype("float64").to_numpy() * scale
+        found = np.concatenate(K.robust_pvalues(f_pdf[list(PARAM_NAMES)].iloc[0].astype("float64").to_numpy(), y))
+        return f_pdf[keys].reset_index(drop=True).assign(**{n: [v] for n, v in zip(added, found, strict=True)})[schema.names]
+
+    s = spread(series.select(*[F.col(c).alias(c) for c in (*keys, order, value)]), keys)
+    ok = spread(fits.filter("converged").select(*[F.col(c).alias(c) for c in (*keys, *PARAM_NAMES)]), keys)
+    found = s.groupBy(GID).cogroup(ok.groupBy(GID)).applyInPandas(per_key_cogroup(errors, keys, schema.names), schema)
+    real = [F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in added]
+    return fits.filter("converged").join(found.select(*keys, *real), keys)
 
 
 def standardized_residuals(series: DataFrame, fits: DataFrame, keys: list[str], value: str = "value",
@@ -140,14 +171,14 @@ def standardized_residuals(series: DataFrame, fits: DataFrame, keys: list[str],
     schema = T.StructType(key_fields + date_field + [T.StructField("std_resid", T.DoubleType()),
                                                       T.StructField("std_resid_sq", T.DoubleType())])
     names = [f.name for f in schema.fields]
-    ok = fits.filter(F.col("converged")).select(*keys, *K.PARAM_NAMES)
+    ok = fits.filter(F.col("converged")).select(*keys, *PARAM_NAMES)
 
     def resid_one(s_pdf: pd.DataFrame, f_pdf: pd.DataFrame) -> pd.DataFrame:
         if s_pdf.empty or f_pdf.empty:
             return pd.DataFrame(columns=names)
         s_pdf = s_pdf.sort_values(order)
         y = s_pdf[value].astype("float64").to_numpy() * scale
-        params = f_pdf[list(K.PARAM_NAMES)].iloc[0].astype("float64").to_numpy()
+        params = f_pdf[list(PARAM_NAMES)].iloc[0].astype("float64").to_numpy()
         z = K.standardized_residuals(params, y)
         out = s_pdf[keys + [date_col]].iloc[1:].reset_index(drop=True)
         out["std_resid"] = z

@@ -1,26 +1,18 @@
-"""AR(1)-GARCH(1,1) maximum likelihood for one series (NumPy only).
+"""Likelihood of AR(1) models with changing variance, for many parameter points at once (NumPy only).
 
-This is the per-task helper of the volatility jobs in ``operators.garch``;
-Spark distributes the fits (one per series or walk-forward fold), this module
-does the arithmetic of one fit.
+The jobs in ``operators.garch`` make a row of every series or fold, model and starting
+point; this module holds the arithmetic that their tasks share.
 
-Model, with ``y`` the scaled series and ``m = T - 1`` rows from the second on::
+Model, with ``y`` the scaled series and the rows from the second on::
 
-    y[t]  = c + phi * y[t-1] + e[t],     e[t] ~ N(0, s2[t])
-    s2[t] = omega + alpha * e[t-1]^2 + beta * s2[t-1]
-    s2[1] = omega + (alpha + beta) * b
+    y[t]  = c + phi * y[t-1] (+ coefficients of drivers) + e[t],     e[t] with variance s2[t]
+    s2[t] = omega + (alpha + gamma * (e[t-1] < 0)) * e[t-1]^2 + beta * s2[t-1]
+    s2[1] = omega + (alpha + gamma / 2 + beta) * b
 
-``b`` is the 0.94^i-weighted mean of the first min(75, m) squared OLS AR(1)
-residuals.  The log-likelihood ``L = -1/2 sum(ln 2pi + ln s2 + e^2 / s2)`` is
-maximised subject to ``omega > 0, alpha, beta >= 0, alpha + beta <= 1``.
-
-The variance recursion is a first-order linear filter with coefficient
-``beta``; it is evaluated in blocks with small matrix products, so one
-likelihood evaluation of many parameter points is a handful of vectorised
-NumPy calls instead of a Python loop over rows.  The optimiser is a damped
-Newton method on an unconstrained transform of the parameters with
-finite-difference derivatives, started from OLS and a fixed grid of
-(alpha, beta) pairs; it is deterministic.
+``b`` is the 0.94^i-weighted mean of the first 75 squared OLS AR(1) residuals at most.
+``gamma`` is 0 but in "gjr" models; errors are normal or Student's t with ``nu`` degrees of
+freedom.  omega > 0; alpha, alpha + gamma and beta are at least 0; their persistence
+``alpha + gamma / 2 + beta`` is at most 1.
 """
 
 from __future__ import annotations
@@ -33,46 +25,25 @@ import numpy as np
 LN2PI = math.log(2.0 * math.pi)
 BACKCAST_DECAY = 0.94
 BACKCAST_ROWS = 75
-BLOCK = 64
-# (alpha, beta) starting pairs tried before the Newton iterations.
-START_GRID = ((0.05, 0.90), (0.10, 0.80), (0.15, 0.70), (0.05, 0.50), (0.02, 0.96), (0.25, 0.50), (0.02, 0.20))
-# Optima often lie where alpha is 0 or alpha + beta is 1, so each edge has starts of its own.
-EDGE_GRID = ((0.0, 0.5), (0.0, 0.9), (0.1, 0.9), (0.5, 0.5))
-PARAM_NAMES = ("const", "phi", "omega", "alpha", "beta")
 # Smallest omega, in units of the series variance (fits run on standardised data).
 OMEGA_FLOOR = 1e-10
+# Degrees of freedom of Student-t errors; starts lie at START_NU.
+LEAST_NU, MOST_NU, START_NU = 2.05, 500.0, 8.0
 
 
 def linear_filter(u: np.ndarray, coef: np.ndarray, s0: np.ndarray) -> np.ndarray:
-    """``y[t] = coef * y[t-1] + u[t]`` with ``y[-1] = s0``, row-wise.
+    """``y[t] = coef * y[t-1] + u[t]`` with ``y[-1] = s0``, row-wise; ``u`` is (P, n), the others (P,).
 
-    ``u`` is (P, n); ``coef`` and ``s0`` are (P,).  Inside blocks of ``BLOCK``
-    rows the filter is a lower-triangular matrix of powers of ``coef``; the
-    block ends follow the same recurrence with coefficient ``coef**BLOCK``,
-    solved recursively, so no power above ``BLOCK`` is ever formed.
+    Each pass doubles the number of rows before it that a row has taken up, until what
+    would be added is too small to count.
     """
-    P, n = u.shape
-    if n == 0:
-        return u.copy()
-    B = min(BLOCK, n)
-    nb = -(-n // B)
-    U = np.zeros((P, nb * B))
-    U[:, :n] = u
-    U = U.reshape(P, nb, B)
-    pw = np.ones((P, B + 1))
-    for k in range(1, B + 1):
-        pw[:, k] = pw[:, k - 1] * coef
-    idx = np.arange(B)
-    D = idx[:, None] - idx[None, :]
-    L = np.where(D >= 0, pw[:, np.clip(D, 0, None)], 0.0)  # (P, B, B)
-    local = U @ np.swapaxes(L, 1, 2)  # local[p, k, i] = sum_j L[p, i, j] U[p, k, j]
-    if nb == 1:
-        ends_prev = s0[:, None]
-    else:
-        ends = linear_filter(local[:, :, B - 1], pw[:, B], s0)  # (P, nb)
-        ends_prev = np.concatenate([s0[:, None], ends[:, :-1]], axis=1)
-    Y = local + pw[:, None, 1:] * ends_prev[:, :, None]
-    return Y.reshape(P, nb * B)[:, :n]
+    y, added, power, reach = u.copy(), np.empty_like(u), coef[:, None], 1
+    y[:, 0] += coef * s0
+    while reach < u.shape[1] and power.max() > 1e-18:
+        np.multiply(y[:, :-reach], power, out=added[:, reach:])
+        y[:, reach:] += added[:, reach:]
+        power, reach = power * power, 2 * reach
+    return y
 
 
 def backcast(resid: np.ndarray) -> float:
@@ -87,361 +58,242 @@ def ols_ar1(y: np.ndarray) -> tuple[float, float, np.ndarray]:
     return float(coef[0]), float(coef[1]), y[1:] - X @ coef
 
 
-def terms(params: np.ndarray, y: np.ndarray, b: float):
-    """Per-row log-likelihood terms, residuals and variances for (P, 5) parameters."""
-    c, phi, omega, alpha, beta = (params[:, i] for i in range(5))
-    e = y[None, 1:] - c[:, None] - phi[:, None] * y[None, :-1]
-    e2 = e * e
-    prev = np.concatenate([np.full((len(c), 1), b), e2[:, :-1]], axis=1)
-    u = omega[:, None] + alpha[:, None] * prev
-    s2 = linear_filter(u, beta, np.full(len(c), b))
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        ll = -0.5 * (LN2PI + np.log(s2) + e2 / s2)
-    return ll, e, s2
-
-
-def theta_to_params(theta: np.ndarray) -> np.ndarray:
-    """Unconstrained (P, 5) -> natural (c, phi, omega, alpha, beta).
+@dataclass(frozen=True)
+class Model:
+    """Which terms a model has besides the plain ones."""
 
-    ``alpha + beta = sin^2(theta3)`` and ``alpha / (alpha + beta) = sin^2(theta4)``
-    cover the closed constraint set, and ``omega = theta2^2 + OMEGA_FLOOR`` keeps
-    omega positive.  An optimum on the boundary (``alpha + beta = 1``,
-    ``alpha = 0``, ``beta = 0`` or omega at its floor) is then an ordinary
-    stationary point in theta, so Newton's method converges there too.
-    """
-    p = np.sin(theta[:, 3]) ** 2
-    s = np.sin(theta[:, 4]) ** 2
-    omega = theta[:, 2] ** 2 + OMEGA_FLOOR
-    return np.column_stack([theta[:, 0], theta[:, 1], omega, p * s, p * (1.0 - s)])
+    variance: str = "garch"
+    errors: str = "normal"
 
+    @property
+    def skewed(self) -> bool:
+        return self.variance == "gjr"
 
-def params_to_theta(params: np.ndarray) -> np.ndarray:
-    alpha = np.maximum(params[:, 3], 0.0)
-    beta = np.maximum(params[:, 4], 0.0)
-    p = np.clip(alpha + beta, 0.0, 1.0)
-    s = np.clip(np.where(alpha + beta > 0, alpha / np.maximum(alpha + beta, 1e-300), 0.5), 0.0, 1.0)
-    return np.column_stack([params[:, 0], params[:, 1], np.sqrt(np.maximum(params[:, 2] - OMEGA_FLOOR, 0.0)),
-                            np.arcsin(np.sqrt(p)), np.arcsin(np.sqrt(s))])
+    @property
+    def heavy(self) -> bool:
+        return self.errors == "t"
 
 
 @dataclass
-class GarchFit:
-    converged: bool
-    params: np.ndarray | None = None  # natural, original scale
-    loglik: float | None = None
-    nobs: int = 0
-    last_y: float | None = None
-    last_resid: float | None = None
-    last_var: float | None = None
-    iterations: int = 0
-    hessian: np.ndarray | None = None  # of the objective in theta, reusable by a neighbouring fit
-
-
-class _Problem:
-    """One series, standardised for conditioning; the objective is -L / m."""
-
-    def __init__(self, y: np.ndarray):
-        self.y_raw = y
-        self.mean = float(np.mean(y))
-        self.sd = float(np.std(y))
-        self.z = (y - self.mean) / self.sd
-        self.m = len(y) - 1
-        c, phi, resid = ols_ar1(self.z)
-        self.ols = (c, phi, float(np.mean(resid ** 2)))
-        self.b = backcast(resid)
-
-    def objective(self, theta: np.ndarray) -> np.ndarray:
-        ll, _e, _s2 = terms(theta_to_params(theta), self.z, self.b)
-        f = -ll.sum(axis=1) / self.m
-        f[~np.isfinite(f)] = np.inf
-        return f
-
-    def gradient(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
-        """Objective and its exact gradient at one ``theta``.
-
-        The derivatives of the variance recursion with respect to each
-        parameter are first-order filters with the same coefficient ``beta``,
-        so they are evaluated together with one call of ``linear_filter``.
-        """
-        prm = theta_to_params(theta[None, :])[0]
-        c, phi, omega, alpha, beta = prm
-        z, b, m = self.z, self.b, self.m
-        y1, y0 = z[1:], z[:-1]
-        e = y1 - c - phi * y0
-        e2 = e * e
-        prev_e2 = np.concatenate([[b], e2[:-1]])
-        s2 = linear_filter((omega + alpha * prev_e2)[None, :], np.array([beta]), np.array([b]))[0]
-        if not np.all(s2 > 0):
-            return float("inf"), np.full(5, np.nan)
-        prev_s2 = np.concatenate([[b], s2[:-1]])
-        prev_e = np.concatenate([[0.0], e[:-1]])
-        prev_y0 = np.concatenate([[0.0], y0[:-1]])
-        inputs = np.stack([
-            alpha * 2.0 * prev_e * -1.0,      # d s2 / d c
-            alpha * 2.0 * prev_e * -prev_y0,  # d s2 / d phi
-            np.ones(m),                       # d s2 / d omega
-            prev_e2,                          # d s2 / d alpha
-            prev_s2,                          # d s2 / d beta
-        ])
-        ds2 = linear_filter(inputs, np.full(5, beta), np.zeros(5))
-        w_s2 = 1.0 / s2 - e2 / (s2 * s2)
-        w_e = 2.0 * e / s2
-        dl = -0.5 * (ds2 @ w_s2)
-        dl[0] += -0.5 * np.sum(w_e * -1.0)
-        dl[1] += -0.5 * np.sum(w_e * -y0)
-        ll = -0.5 * np.sum(LN2PI + np.log(s2) + e2 / s2)
-        # Chain rule from (c, phi, omega, alpha, beta) to theta.
-        t2, t3, t4 = theta[2], theta[3], theta[4]
-        pp, ss = np.sin(t3) ** 2, np.sin(t4) ** 2
-        dp, ds = np.sin(2 * t3), np.sin(2 * t4)
-        g_theta = np.array([
-            dl[0],
-            dl[1],
-            dl[2] * 2.0 * t2,
-            dl[3] * ss * dp + dl[4] * (1.0 - ss) * dp,
-            dl[3] * pp * ds - dl[4] * pp * ds,
-        ])
-        return float(-ll / m), -g_theta / m
-
-    def to_original(self, params_std: np.ndarray) -> np.ndarray:
-        c, phi, omega, alpha, beta = params_std
-        return np.array([self.sd * c + self.mean * (1.0 - phi), phi, self.sd ** 2 * omega, alpha, beta])
-
-    def from_original(self, params: np.ndarray) -> np.ndarray:
-        c, phi, omega, alpha, beta = params
-        return np.array([(c - self.mean * (1.0 - phi)) / self.sd, phi, omega / self.sd ** 2, alpha, beta])
-
-    def starts(self) -> np.ndarray:
-        c, phi, v = self.ols
-        rows = [[c, phi, v * max(1.0 - a - bb, 0.02), a, bb] for a, bb in (*START_GRID, *EDGE_GRID)]
-        return params_to_theta(np.array(rows))
-
-
-_STEPS = 2.0 ** -np.arange(0, 14)
-
-
-def _points(theta: np.ndarray, h: float, with_pairs: bool):
-    """theta, theta +- h e_i, and (for the Hessian) theta + h e_i + h e_j for i < j."""
-    k = len(theta)
-    pts = [theta]
-    for i in range(k):
-        for sgn in (1, -1):
-            t = theta.copy()
-            t[i] += sgn * h
-            pts.append(t)
-    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)] if with_pairs else []
-    for i, j in pairs:
-        t = theta.copy()
-        t[i] += h
-        t[j] += h
-        pts.append(t)
-    return np.array(pts), pairs
-
-
-def _derivatives(prob: _Problem, theta: np.ndarray, h: float = 1e-4, hessian: bool = True):
-    """Objective, gradient and (optionally) Hessian.
-
-    Without the Hessian the exact gradient is used.  With it, one batched
-    evaluation gives a central-difference gradient and the Hessian.
-
-    The Hessian's diagonal is central; its off-diagonal terms are forward
-    differences, which need 21 points instead of 51 and are accurate enough
-    for the Newton direction (convergence is judged on the gradient).
+class Sample:
+    """Standardised training rows of some folds, padded to one length."""
+
+    y: np.ndarray  # (folds, rows)
+    x: np.ndarray  # (folds, terms of the mean, rows): 1, the value before, drivers
+    inside: np.ndarray  # (folds, rows), 1 up to the end of the fold
+    b: np.ndarray
+    ols: np.ndarray  # (folds, 3): constant, phi and variance of the plain AR(1)
+    scale: np.ndarray  # (folds, 2 + 2 * drivers): mean and deviation of the series, then of each driver
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.inside.sum(axis=1)
+
+
+def usable(y: np.ndarray) -> bool:
+    """Whether the likelihood has a maximum: it grows without end where a plain AR(1) leaves no residuals."""
+    if len(y) < 4 or not np.all(np.isfinite(y)) or np.std(y) <= 1e-12 * max(1.0, float(np.max(np.abs(y)))):
+        return False
+    z = (y - y.mean()) / y.std()
+    return float(np.mean(ols_ar1(z)[2] ** 2)) > 1e-18
+
+
+def sample(series: list[np.ndarray], drivers: list[np.ndarray] | None = None) -> Sample:
+    """Put usable series, each with its (drivers, rows) array of outside terms, side by side."""
+    n, k = max(map(len, series)) - 1, 2 + (len(drivers[0]) if drivers else 0)
+    out = Sample(np.zeros((len(series), n)), np.zeros((len(series), k, n)), np.zeros((len(series), n)), np.zeros(len(series)),
+                 np.zeros((len(series), 3)), np.ones((len(series), 2 * (k - 1))))
+    for i, y in enumerate(series):
+        m = len(y) - 1
+        out.scale[i, :2] = y.mean(), y.std()
+        z = (y - out.scale[i, 0]) / out.scale[i, 1]
+        c, phi, resid = ols_ar1(z)
+        out.b[i], out.ols[i] = backcast(resid), (c, phi, np.mean(resid ** 2))
+        out.y[i, :m], out.x[i, 0, :m], out.x[i, 1, :m], out.inside[i, :m] = z[1:], 1.0, z[:-1], 1.0
+        for j, x in enumerate(drivers[i] if drivers else []):
+            mean, spread = x[1:].mean(), x[1:].std()
+            out.scale[i, 2 + 2 * j:4 + 2 * j] = mean, spread if spread > 0 else 1.0
+            out.x[i, 2 + j, :m] = (x[1:] - mean) / out.scale[i, 3 + 2 * j]
+    return out
+
+
+def start_points(model: Model, data: Sample, at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Free parameters for folds ``at`` from rows of phi, alpha, beta, const and omega on the scale of the series.
+
+    NaN stands for phi of the plain AR(1), and for the constant and omega that suit the others.
     """
-    if not hessian:
-        f0, g = prob.gradient(theta)
-        return f0, g, None
-    k = len(theta)
-    pts, pairs = _points(theta, h, hessian)
-    f = prob.objective(pts)
-    f0 = f[0]
-    g = np.zeros(k)
-    H = np.zeros((k, k)) if hessian else None
-    for i in range(k):
-        fp, fm = f[1 + 2 * i], f[2 + 2 * i]
-        g[i] = (fp - fm) / (2 * h)
-        if hessian:
-            H[i, i] = (fp - 2 * f0 + fm) / (h * h)
-    base = 1 + 2 * k
-    for n, (i, j) in enumerate(pairs):
-        fij = f[base + n]
-        H[i, j] = H[j, i] = (fij - f[1 + 2 * i] - f[1 + 2 * j] + f0) / (h * h)
-    return f0, g, H
-
-
-def _direction(g: np.ndarray, H: np.ndarray) -> np.ndarray:
-    lam, V = np.linalg.eigh(H)
-    lam = np.maximum(np.abs(lam), 1e-6 * max(1.0, np.max(np.abs(lam))))
-    return -(V @ ((V.T @ g) / lam))
-
-
-def _line_search(prob: _Problem, theta: np.ndarray, d: np.ndarray, f0: float, slope: float):
-    """Full step if it satisfies Armijo, else the first of a batched backtracking ladder."""
-    full = theta + d
-    f_full = float(prob.objective(full[None, :])[0])
-    if f_full <= f0 + 1e-4 * slope:
-        return full, f_full, True
-    cand = theta[None, :] + _STEPS[1:, None] * d[None, :]
-    fc = prob.objective(cand)
-    ok = np.where(fc <= f0 + 1e-4 * _STEPS[1:] * slope)[0]
-    if len(ok):
-        return cand[ok[0]], float(fc[ok[0]]), True
-    j = int(np.argmin(fc))
-    if fc[j] < f0 and fc[j] < f_full:
-        return cand[j], float(fc[j]), True
-    if f_full < f0:
-        return full, f_full, True
-    return theta, f0, False
-
-
-def _newton(prob: _Problem, theta: np.ndarray, max_iter: int = 100, gtol: float = 1e-7,
-            hessian: np.ndarray | None = None):
-    """Damped Newton; with ``hessian`` given, iterate on it (gradients only) until it stops helping."""
-    f0 = float(prob.objective(theta[None, :])[0])
-    H = None
-    if not np.isfinite(f0):
-        return theta, f0, False, 0, H
-    fixed = hessian is not None and np.all(np.isfinite(hessian))
-    H = hessian if fixed else None
-    it = 0
-    stall = 0
-    fixed_iters = 0
-    for it in range(1, max_iter + 1):
-        if fixed:
-            f0, g, _ = _derivatives(prob, theta, hessian=False)
-            fixed_iters += 1
-        else:
-            f0, g, H = _derivatives(prob, theta)
-        if not (np.isfinite(f0) and np.all(np.isfinite(g)) and np.all(np.isfinite(H))):
-            return theta, f0, False, it, H
-        if np.max(np.abs(g)) < gtol:
-            return theta, f0, True, it, H
-        d = _direction(g, H)
-        new_theta, f1, moved = _line_search(prob, theta, d, f0, float(g @ d))
-        if not moved:
-            if fixed:
-                fixed = False
-                continue
-            return theta, f0, True, it, H
-        gain = f0 - f1
-        theta = new_theta
-        if fixed and (fixed_iters >= 8 or gain < 0):
-            fixed = False
-        if gain < 1e-13 * max(1.0, abs(f0)) or (gain < 1e-10 * max(1.0, abs(f0)) and np.max(np.abs(g)) < 1e-5):
-            stall += 1
-            if stall >= 3:
-                return theta, f1, True, it, H
-        else:
-            stall = 0
-    f1 = float(prob.objective(theta[None, :])[0])
-    return theta, f1, bool(abs(f0 - f1) < 1e-9 * max(1.0, abs(f1))), it, H
-
-
-def fit_garch(y: np.ndarray, warm: np.ndarray | None = None, multi_start: bool = True,
-              warm_hessian: np.ndarray | None = None) -> GarchFit:
-    """Fit one series ``y`` (already scaled), searching from every start and keeping the best optimum.
-
-    ``warm``: natural parameters to start from (a neighbouring fold's optimum);
-    ``warm_hessian``: that fit's objective Hessian, reused for the warm start.
+    phi, alpha, beta, const, omega = starts.T.copy()
+    c, ols_phi, v = data.ols[at].T.copy()
+    for i in np.flatnonzero(~np.isnan(phi)):
+        m = int(data.inside[at[i]].sum())
+        resid = data.y[at[i], :m] - phi[i] * data.x[at[i], 1, :m]
+        c[i] = np.median(resid)
+        v[i] = np.mean((resid - c[i]) ** 2)
+    phi, p, (mean, sd) = np.where(np.isnan(phi), ols_phi, phi), alpha + beta, data.scale[at, :2].T
+    c = np.where(np.isnan(const), c, (const - mean * (1 - phi)) / sd)
+    omega = np.where(np.isnan(omega), v * np.maximum(1.0 - p, 0.02), omega / sd ** 2)
+    share = np.where(p > 0, alpha / np.maximum(p, 1e-300), 0.5)
+    cols = [c, phi, *np.zeros((data.x.shape[1] - 2, len(at))), np.sqrt(omega),
+            np.arcsin(np.sqrt(np.clip(p, 0, 1))), np.arcsin(np.sqrt(np.clip(share, 0, 1)))]
+    if model.skewed:
+        cols.append(np.full(len(at), 0.7))
+    if model.heavy:
+        cols.append(np.full(len(at), math.asin(math.sqrt((1 / START_NU - 1 / MOST_NU) / (1 / LEAST_NU - 1 / MOST_NU)))))
+    return np.column_stack(cols)
+
+
+def place(theta: np.ndarray, k: int) -> np.ndarray:
+    """Coordinates that are equal where free parameters, of which several stand for one model, mean the same."""
+    return np.concatenate([theta[:, :k], np.abs(theta[:, k:k + 1]), np.sin(theta[:, k + 1:]) ** 2], axis=1)
+
+
+def _split(model: Model, theta: np.ndarray, k: int):
+    """omega, responses to shocks above and below 0, beta and nu of free parameters.
+
+    Squared sines keep every share inside its bounds, and an optimum on a bound is an
+    ordinary stationary point.
     """
-    y = np.asarray(y, dtype="float64")
-    T = len(y)
-    if T < 8 or not np.all(np.isfinite(y)) or np.std(y) <= 0:
-        return GarchFit(converged=False, nobs=max(T - 1, 0))
-    prob = _Problem(y)
-    starts = []
-    if warm is not None and np.all(np.isfinite(warm)):
-        starts.append(params_to_theta(prob.from_original(warm)[None, :])[0])
-    if multi_start or not starts:
-        starts.extend(prob.starts())
-    best = None
-    total_it = 0
-    for n, s in enumerate(starts):
-        reuse = warm_hessian if (n == 0 and warm is not None) else None
-        theta, f, conv, it, H = _newton(prob, np.array(s, dtype="float64"), hessian=reuse)
-        total_it += it
-        if np.isfinite(f) and (best is None or f < best[1] - 1e-12):
-            best = (theta, f, conv, H)
-    if best is None:
-        return GarchFit(converged=False, nobs=T - 1, iterations=total_it)
-    params = prob.to_original(theta_to_params(best[0][None, :])[0])
-    ll, e, s2 = terms(params[None, :], y, prob.b * prob.sd ** 2)
-    loglik = float(ll.sum())
-    if not np.isfinite(loglik):
-        return GarchFit(converged=False, nobs=T - 1, iterations=total_it)
-    return GarchFit(converged=bool(best[2]), params=params, loglik=loglik, nobs=T - 1,
-                    last_y=float(y[-1]), last_resid=float(e[0, -1]), last_var=float(s2[0, -1]),
-                    iterations=total_it, hessian=best[3])
+    shares = np.sin(theta[:, k + 1:]) ** 2
+    p, s = shares[:, 0], shares[:, 1]
+    r = shares[:, 2] if model.skewed else np.full(len(theta), 0.5)
+    nu = 1 / (1 / MOST_NU + (1 / LEAST_NU - 1 / MOST_NU) * shares[:, -1]) if model.heavy else None
+    return theta[:, k] ** 2 + OMEGA_FLOOR, 2 * p * s * r, 2 * p * s * (1 - r), p * (1 - s), nu, (p, s, r)
+
+
+def _paths(model: Model, theta: np.ndarray, data: Sample, at: np.ndarray):
+    """Residuals, their squares, variances and those one row before."""
+    k = data.x.shape[1]
+    omega, above, below, beta, nu, shares = _split(model, theta, k)
+    e = data.y[at]
+    for j in range(k):
+        e -= theta[:, j, None] * data.x[at, j]
+    e2, b = e * e, data.b[at]
+    response = np.where(e < 0, below[:, None], above[:, None]) if model.skewed else above[:, None]
+    u = np.empty_like(e)
+    u[:, 0] = (above + below) / 2 * b
+    u[:, 1:] = (response * e2)[:, :-1]
+    u += omega[:, None]
+    s2 = linear_filter(u, beta, b)
+    return e, e2, s2, response, beta, nu, shares
+
+
+def objective(model: Model, theta: np.ndarray, data: Sample, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Minus the mean log-likelihood of standardised rows, and its exact gradient, at each free parameter point.
+
+    The variances run forwards; what a change of one variance does to the rest of the sum
+    runs backwards through the same filter, so the gradient costs two filters in all.
+    """
+    with np.errstate(all="ignore"):
+        e, e2, s2, response, beta, nu, (p, s, r) = _paths(model, theta, data, at)
+        k, inside, m, b = data.x.shape[1], data.inside[at], data.rows[at], data.b[at]
+        inverse = inside / s2
+        if model.heavy:
+            room = (nu - 2)[:, None]
+            z = e2 / (room * s2)
+            log_z, part = np.log1p(z), (nu[:, None] + 1) / (1 + z)
+            total = -0.5 * ((np.log(s2) + (nu[:, None] + 1) * log_z) * inside).sum(axis=1) + m * _t_constant(nu)
+            by_s2, by_e = 0.5 * inverse * (part * z - 1), -part * e * inverse / room
+            by_nu = m * _t_constant(nu, slope=True) + 0.5 * ((part * z / room - log_z) * inside).sum(axis=1)
+        else:
+            z = e2 * inverse
+            total = -0.5 * (np.einsum("pn,pn->p", np.log(s2), inside) + z.sum(axis=1) + LN2PI * m)
+            by_e = -e * inverse
+            z -= 1.0
+            by_s2 = np.multiply(z, 0.5 * inverse, out=z)
+        ahead = linear_filter(by_s2[:, ::-1], beta, np.zeros(len(theta)))[:, ::-1]
+        by_e[:, :-1] += 2 * (response * e)[:, :-1] * ahead[:, 1:]
+        grad = np.empty_like(theta)
+        for j in range(k):
+            grad[:, j] = -np.einsum("pn,pn->p", by_e, data.x[at, j])
+        grad[:, k] = ahead.sum(axis=1) * 2 * theta[:, k]
+        shock = ahead[:, 1:] * e2[:, :-1]
+        first = ahead[:, 0] * b
+        by_below = np.where(e[:, :-1] < 0, shock, 0).sum(axis=1) + first / 2 if model.skewed else 0.0
+        by_above = shock.sum(axis=1) + first - by_below
+        by_beta = np.einsum("pn,pn->p", ahead[:, 1:], s2[:, :-1]) + first
+        mixed = 2 * r * by_above + 2 * (1 - r) * by_below
+        turn = np.sin(2 * theta[:, k + 1:])
+        grad[:, k + 1] = (s * mixed + (1 - s) * by_beta) * turn[:, 0]
+        grad[:, k + 2] = p * (mixed - by_beta) * turn[:, 1]
+        if model.skewed:
+            grad[:, k + 3] = 2 * p * s * (by_above - by_below) * turn[:, 2]
+        if model.heavy:
+            grad[:, -1] = -by_nu * nu ** 2 * (1 / LEAST_NU - 1 / MOST_NU) * turn[:, -1]
+        value, slope = -total / m, -grad / m[:, None]
+    bad = ~np.isfinite(value) | ~np.isfinite(slope).all(axis=1)
+    value[bad], slope[bad] = np.inf, 0.0
+    return value, slope
+
+
+def _t_constant(nu: np.ndarray, slope: bool = False) -> np.ndarray:
+    """What the log-density of a Student-t error with variance 1 has besides its kernel, or how that changes with nu."""
+    def at(x: float) -> float:
+        return math.lgamma((x + 1) / 2) - math.lgamma(x / 2) - 0.5 * math.log(math.pi * (x - 2))
+
+    if not slope:
+        return np.array([at(x) for x in nu])
+    steps = [min(1e-4 * x, 0.01 * (x - 2)) for x in nu]
+    return np.array([(at(x + h) - at(x - h)) / (2 * h) for x, h in zip(nu, steps, strict=True)])
+
+
+def estimates(model: Model, theta: np.ndarray, data: Sample, at: np.ndarray) -> dict[str, np.ndarray]:
+    """Parameters on the scale of the series, log-likelihood, and the last residual and variance."""
+    k = data.x.shape[1]
+    omega, above, below, beta, nu, _ = _split(model, theta, k)
+    e, _, s2, *_ = _paths(model, theta, data, at)
+    value, _ = objective(model, theta, data, at)
+    mean, sd = data.scale[at, 0], data.scale[at, 1]
+    last = data.rows[at].astype(int) - 1
+    points = np.arange(len(at))
+    drivers = {f"driver{j}": sd * theta[:, 2 + j] / data.scale[at, 3 + 2 * j] for j in range(k - 2)}
+    away = sum((c * data.scale[at, 2 + 2 * j] for j, c in enumerate(drivers.values())), np.zeros(len(at)))
+    return {"const": sd * theta[:, 0] + mean * (1 - theta[:, 1]) - away, "phi": theta[:, 1], **drivers,
+            "omega": sd ** 2 * omega, "alpha": above, "gamma": below - above, "beta": beta,
+            "nu": nu if nu is not None else np.full(len(at), np.nan),
+            "loglik": -(value + np.log(sd)) * data.rows[at],
+            "last_resid": e[points, last] * sd, "last_var": s2[points, last] * sd ** 2}
+
+
+def series_paths(params: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-likelihood terms, residuals and variances of plain models (P, 5: const, phi, omega, alpha, beta) on one series."""
+    c, phi, omega, alpha, beta = np.asarray(params, dtype="float64").T[:, :, None]
+    b = backcast(ols_ar1(y)[2])
+    e = y[None, 1:] - c - phi * y[None, :-1]
+    before = np.concatenate([np.full((len(c), 1), b), e[:, :-1] ** 2], axis=1)
+    s2 = linear_filter(omega + alpha * before, beta[:, 0], np.full(len(c), b))
+    with np.errstate(all="ignore"):
+        return -0.5 * (LN2PI + np.log(s2) + e * e / s2), e, s2
 
 
 def loglik_at(params: np.ndarray, y: np.ndarray) -> float:
-    """The log-likelihood L of natural ``params`` on scaled ``y``, with the backcast of the OLS residuals."""
-    _c, _phi, resid = ols_ar1(y)
-    ll, _e, _s2 = terms(np.asarray(params, dtype="float64")[None, :], y, backcast(resid))
-    return float(ll.sum())
+    """The log-likelihood of a plain model's parameters on a scaled series."""
+    return float(series_paths(np.asarray(params)[None, :], y)[0].sum())
 
 
 def standardized_residuals(params: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """``e[t] / sqrt(s2[t])`` for rows 2..T at natural ``params``."""
-    _c, _phi, resid = ols_ar1(y)
-    _ll, e, s2 = terms(np.asarray(params, dtype="float64")[None, :], y, backcast(resid))
+    """``e[t] / sqrt(s2[t])`` for rows 2..T of a plain model."""
+    _, e, s2 = series_paths(np.asarray(params)[None, :], y)
     return (e / np.sqrt(s2))[0]
 
 
 def robust_pvalues(params: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sandwich (Bollerslev-Wooldridge) standard errors and two-sided normal p-values.
+    """Sandwich (Bollerslev-Wooldridge) standard errors and two-sided normal p-values of a plain model.
 
     Scores and the Hessian are central finite differences of the per-row terms
     with steps relative to each parameter.
     """
-    _c, _phi, resid = ols_ar1(y)
-    b = backcast(resid)
     k = len(params)
-    h = np.maximum(np.abs(params), 1e-3) * 1e-4
-    pts = [params]
-    for i in range(k):
-        for sgn in (1, -1):
-            p = params.copy()
-            p[i] += sgn * h[i]
-            pts.append(p)
-    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
-    for i, j in pairs:
-        for si, sj in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
-            p = params.copy()
-            p[i] += si * h[i]
-            p[j] += sj * h[j]
-            pts.append(p)
-    ll, _e, _s2 = terms(np.array(pts), y, b)
-    f = ll.sum(axis=1)
-    scores = np.zeros((ll.shape[1], k))
-    H = np.zeros((k, k))
-    for i in range(k):
-        scores[:, i] = (ll[1 + 2 * i] - ll[2 + 2 * i]) / (2 * h[i])
-        H[i, i] = (f[1 + 2 * i] - 2 * f[0] + f[2 + 2 * i]) / (h[i] ** 2)
-    base = 1 + 2 * k
-    for n, (i, j) in enumerate(pairs):
-        fpp, fpm, fmp, fmm = f[base + 4 * n: base + 4 * n + 4]
-        H[i, j] = H[j, i] = (fpp - fpm - fmp + fmm) / (4 * h[i] * h[j])
+    steps = np.diag(np.maximum(np.abs(params), 1e-3) * 1e-4)
+    h = steps.diagonal()
+    single = series_paths(np.concatenate([params + steps, params - steps]), y)[0]
+    scores = (single[:k] - single[k:]) / (2 * h[:, None])
+    pairs = [params + a * steps[i] + b * steps[j] for i in range(k) for j in range(k) for a in (1, -1) for b in (1, -1)]
+    f = series_paths(np.array(pairs), y)[0].sum(axis=1).reshape(k, k, 4)
+    H = (f[..., 0] - f[..., 1] - f[..., 2] + f[..., 3]) / (4 * np.outer(h, h))
     try:
-        Hinv = np.linalg.inv(H)
+        inverse = np.linalg.inv(H)
     except np.linalg.LinAlgError:
         return np.full(k, np.nan), np.full(k, np.nan)
-    cov = Hinv @ (scores.T @ scores) @ Hinv
-    se = np.sqrt(np.where(np.diag(cov) > 0, np.diag(cov), np.nan))
-    z = params / se
-    pv = np.array([math.erfc(abs(v) / math.sqrt(2.0)) if np.isfinite(v) else np.nan for v in z])
-    return se, pv
-
-
-def forecast_path(params: np.ndarray, last_y: float, last_resid: float, last_var: float, steps: int):
-    """Mean ``mu[1..H]`` and forecast-error variance ``V[1..H]`` from the end of a fit."""
-    c, phi, omega, alpha, beta = params
-    mu = np.empty(steps)
-    v = np.empty(steps)
-    prev = last_y
-    for h in range(steps):
-        prev = c + phi * prev
-        mu[h] = prev
-        v[h] = omega + alpha * last_resid ** 2 + beta * last_var if h == 0 else omega + (alpha + beta) * v[h - 1]
-    V = np.array([sum(phi ** (2 * j) * v[h - j] for j in range(h + 1)) for h in range(steps)])
-    return mu, V
+    cov = np.diag(inverse @ (scores @ scores.T) @ inverse)
+    se = np.sqrt(np.where(cov > 0, cov, np.nan))
+    return se, np.array([math.erfc(abs(z) / math.sqrt(2.0)) if np.isfinite(z) else np.nan for z in params / se])

@@ -28,7 +28,17 @@ from sectorlens.operators.acf import autocorrelation, partial_autocorrelation
 from sectorlens.operators.diagnostics import adf_report, ar1_residuals, arch_lm_report
 from sectorlens.operators.ewma import recursive_ewma_spans
 from sectorlens.operators.folds import daily_folds, expanding_folds, weekly_folds, with_origin_date
-from sectorlens.operators.garch import fit_folds, fit_series, forecast_columns, standardized_residuals
+from sectorlens.operators.garch import (
+    FIT_FIELDS,
+    SCOUTS,
+    STARTS,
+    WIDE_STARTS,
+    fit_folds,
+    fit_series,
+    forecast_columns,
+    standardized_residuals,
+    with_robust_errors,
+)
 from sectorlens.operators.windows import moving_average, series_window, with_position
 from sectorlens.plans.dashboard import FACTOR_KEYS, Tables, _dispersion
 from sectorlens.sources.store import materialize
@@ -92,9 +102,9 @@ def ewma_trend_frame(dispersion: DataFrame, spans=TREND_SPANS) -> DataFrame:
 # ---------------------------------------------------------------- fits
 
 
-def full_fit_frame(series: DataFrame, with_pvalues: bool = False) -> DataFrame:
+def full_fit_frame(series: DataFrame) -> DataFrame:
     """One AR(1)-GARCH(1,1) fit per whole model series, with criteria."""
-    fits = fit_series(series, SERIES_KEYS, with_pvalues=with_pvalues)
+    fits = fit_series(series, SERIES_KEYS)
     L = F.col("loglik")
     persistence = F.col("alpha") + F.col("beta")
     return fits.withColumn("persistence", persistence).withColumn("stable", persistence < 1).withColumn(
@@ -150,12 +160,15 @@ def fold_plan_frame(series: DataFrame, weekly_series: DataFrame, schemes=("daily
                       "origin_date", "n")
 
 
-BLOCKS = {"daily": (8, False), "expanding": (32, True), "weekly": (16, False)}
+# Folds in a task, and how each is searched; expanding folds are long, and a row longer than the one before.
+SEARCHES = {"daily": (8, {"starts": WIDE_STARTS}), "expanding": (32, {"starts": STARTS, "scouts": SCOUTS}),
+            "weekly": (32, {"starts": WIDE_STARTS})}
 
 
 def fold_fits_frame(series: DataFrame, plan: DataFrame, scheme: str) -> DataFrame:
-    block, warm_only = BLOCKS[scheme]
-    return fit_folds(series, plan.filter(F.col("scheme") == scheme), SERIES_KEYS, block, warm_only)
+    block, search = SEARCHES[scheme]
+    fits = fit_folds(series, plan.filter(F.col("scheme") == scheme), SERIES_KEYS, block, **search)
+    return fits.select(*SERIES_KEYS, "scheme", "fold", *FIT_FIELDS)
 
 
 def _values_at(series: DataFrame, pos_col: str, prefix: str) -> DataFrame:
@@ -444,7 +457,8 @@ def garch_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def garch_coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, robust p-value and significance stars per fitted parameter."""
-    return coefficient_table(full_fit_frame(Study(spark, data_dir).series, with_pvalues=True))
+    s = Study(spark, data_dir)
+    return coefficient_table(with_robust_errors(s.full_fits, s.series, SERIES_KEYS))
 
 
 def garch_standardized_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

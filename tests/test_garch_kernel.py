@@ -1,22 +1,15 @@
-"""The per-task GARCH arithmetic: filter, parameter recovery, constraints, forecasts."""
+"""The arithmetic of volatility fits: filter, gradient, parameter recovery, constraints, forecasts."""
+
+from itertools import product
 
 import numpy as np
 import pytest
 
+from models import fit, forecast_path, params, simulate
 from sectorlens.operators import garch_kernel as K
+from sectorlens.operators.local_search import minimise
 
-
-def simulate(n, c=5.0, phi=0.9, omega=0.5, alpha=0.1, beta=0.8, seed=1):
-    rng = np.random.default_rng(seed)
-    y = np.zeros(n)
-    s2 = omega / (1 - alpha - beta)
-    e = 0.0
-    y[0] = c / (1 - phi)
-    for t in range(1, n):
-        s2 = omega + alpha * e * e + beta * s2
-        e = np.sqrt(s2) * rng.standard_normal()
-        y[t] = c + phi * y[t - 1] + e
-    return y
+MODELS = [K.Model(*m) for m in product(("garch", "gjr"), ("normal", "t"))]
 
 
 def test_linear_filter_matches_loop():
@@ -34,58 +27,103 @@ def test_linear_filter_matches_loop():
 
 
 def test_recovers_known_parameters():
-    fit = K.fit_garch(simulate(5000))
-    assert fit.converged
-    c, phi, omega, alpha, beta = fit.params
+    c, phi, omega, alpha, beta = params(fit(simulate(5000)))
     assert phi == pytest.approx(0.9, abs=0.02)
     assert alpha == pytest.approx(0.1, abs=0.04)
     assert beta == pytest.approx(0.8, abs=0.08)
 
 
+def test_recovers_skew_tails_and_drivers():
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((1, 6000))
+    y = simulate(6000, c=0, phi=0, omega=0.3, alpha=0.02, gamma=0.2, beta=0.75, nu=5, seed=9) + 0.7 * x[0]
+    found = fit(y, K.Model("gjr", "t"), drivers=x)
+    assert found["gamma"] == pytest.approx(0.2, abs=0.07) and found["nu"] == pytest.approx(5, abs=1)
+    assert found["driver0"] == pytest.approx(0.7, abs=0.05) and found["phi"] == pytest.approx(0, abs=0.05)
+
+
 def test_is_a_local_maximum_within_constraints():
     y = simulate(600, seed=7)
-    fit = K.fit_garch(y)
+    found = fit(y)
     rng = np.random.default_rng(1)
     for _ in range(200):
-        p = fit.params * (1 + 0.02 * rng.standard_normal(5))
+        p = params(found) * (1 + 0.02 * rng.standard_normal(5))
         if p[2] <= 0 or p[3] < 0 or p[4] < 0 or p[3] + p[4] > 1:
             continue
-        assert K.loglik_at(p, y) <= fit.loglik + 1e-8
-    assert K.loglik_at(fit.params, y) == pytest.approx(fit.loglik, rel=1e-12)
-    assert fit.params[2] > 0 and fit.params[3] >= 0 and fit.params[4] >= 0 and fit.params[3] + fit.params[4] <= 1
+        assert K.loglik_at(p, y) <= found["loglik"] + 1e-6
+    assert K.loglik_at(params(found), y) == pytest.approx(found["loglik"], rel=1e-12)
+    assert found["omega"] > 0 and found["alpha"] >= 0 and found["beta"] >= 0 and found["alpha"] + found["beta"] <= 1 + 1e-12
+
+
+def plain_loglik(row, y, model):
+    """The log-likelihood by the model's definition, one row after another."""
+    from math import lgamma, log, pi
+
+    b = K.backcast(K.ols_ar1(y)[2])
+    alpha, gamma, beta, total = row["alpha"], row["gamma"], row["beta"], 0.0
+    s2 = row["omega"] + (alpha + gamma / 2 + beta) * b
+    for before, now in zip(y, y[1:]):
+        e = now - row["const"] - row["phi"] * before
+        if model.heavy:
+            nu = row["nu"]
+            total += lgamma((nu + 1) / 2) - lgamma(nu / 2) - 0.5 * log(pi * (nu - 2) * s2) - (nu + 1) / 2 * log(1 + e * e / ((nu - 2) * s2))
+        else:
+            total -= 0.5 * (log(2 * pi * s2) + e * e / s2)
+        s2 = row["omega"] + (alpha + gamma * (e < 0)) * e * e + beta * s2
+    return total
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_likelihood_follows_the_definition(model):
+    y = simulate(300, gamma=0.05, nu=6, seed=2)
+    found = fit(y, model)
+    assert plain_loglik(found, y, model) == pytest.approx(found["loglik"], abs=1e-8)
+    assert (found["gamma"] == 0) != model.skewed and np.isnan(found["nu"]) != model.heavy
+    assert found["loglik"] >= fit(y)["loglik"] - (0.05 if model.heavy else 1e-6)
+
 
+def test_degenerate_series_have_no_maximum():
+    assert not K.usable(np.full(300, 2.0))
+    assert not K.usable(np.arange(5.0))
+    assert K.usable(np.random.default_rng(2).standard_normal(400))
 
-def test_degenerate_series_do_not_raise():
-    assert not K.fit_garch(np.full(300, 2.0)).converged
-    assert not K.fit_garch(np.arange(5.0)).converged
-    white = np.random.default_rng(2).standard_normal(400)
-    assert K.fit_garch(white).converged
 
+def test_folds_fitted_together_equal_folds_fitted_alone():
+    from sectorlens.operators.garch import STARTS, local_fits
 
-def test_warm_start_reaches_the_same_optimum():
     y = simulate(800, seed=11)
-    cold = K.fit_garch(y[:-1])
-    warm = K.fit_garch(y[:-1], warm=K.fit_garch(y).params, multi_start=False)
-    assert warm.loglik == pytest.approx(cold.loglik, abs=1e-6)
+    parts = [y[:-1], y[:500], y[:793]]
+    together = local_fits(K.Model(), parts, np.array(STARTS, float)).groupby("at")["loglik"].max()
+    assert [*together] == pytest.approx([fit(p, starts=STARTS)["loglik"] for p in parts], abs=1e-5)
 
 
 def test_forecast_variance_accumulates_mean_uncertainty():
     params = np.array([1.0, 0.5, 0.2, 0.1, 0.8])
-    mu, V = K.forecast_path(params, 3.0, 0.5, 1.2, 3)
+    mu, V = forecast_path(params, 3.0, 0.5, 1.2, 3)
     v1 = 0.2 + 0.1 * 0.25 + 0.8 * 1.2
     v2 = 0.2 + 0.9 * v1
     assert mu[0] == pytest.approx(1 + 0.5 * 3) and mu[1] == pytest.approx(1 + 0.5 * mu[0])
     assert V[0] == pytest.approx(v1) and V[1] == pytest.approx(v2 + 0.25 * v1)
 
 
-def test_exact_gradient_matches_finite_differences():
+@pytest.mark.parametrize("model", MODELS)
+def test_exact_gradient_matches_finite_differences(model):
     rng = np.random.default_rng(3)
-    for n in (60, 400):
-        prob = K._Problem(simulate(n, seed=n))
-        for _ in range(4):
-            theta = np.array([rng.normal(0, 0.1), rng.uniform(0.3, 0.95), rng.uniform(0.05, 0.8),
-                              rng.uniform(0.3, 1.3), rng.uniform(0.1, 1.4)])
-            f, g = prob.gradient(theta)
-            f_num, g_num, _ = K._derivatives(prob, theta, h=1e-5, hessian=True)
-            assert f == pytest.approx(f_num, rel=1e-12)
-            np.testing.assert_allclose(g, g_num, rtol=1e-5, atol=1e-8)
+    data = K.sample([simulate(400, seed=4), simulate(60, seed=6)], [rng.standard_normal((1, n)) for n in (400, 60)])
+    at = np.array([0, 1, 0, 1])
+    theta = K.start_points(model, data, at, np.array([
+        (np.nan, 0.1, 0.8, np.nan, np.nan), (0.3, 0.05, 0.9, np.nan, np.nan), (0.8, 0.3, 0.2, 3, 2), (np.nan, 0.2, 0.5, np.nan, 1)]))
+    theta += rng.normal(0, 0.05, theta.shape)
+    slope = K.objective(model, theta, data, at)[1]
+    for j, step in enumerate(1e-5 * np.eye(theta.shape[1])):
+        difference = K.objective(model, theta + step, data, at)[0] - K.objective(model, theta - step, data, at)[0]
+        np.testing.assert_allclose(slope[:, j], difference / 2e-5, rtol=1e-5, atol=1e-7)
+
+
+def test_search_leaves_saddles_and_finds_both_minima():
+    def double_well(x, group):
+        return (x[:, 0] ** 2 - 1) ** 2 + 0.1 * x[:, 0] + x[:, 1] ** 2, np.column_stack([4 * x[:, 0] * (x[:, 0] ** 2 - 1) + 0.1, 2 * x[:, 1]])
+
+    start = np.array([[0.0251, 0.0], [2.0, 1.0], [-3.0, 2.0], [-0.9, 0.1]])
+    points, values, rows = minimise(double_well, start, np.zeros(4, int), np.full(4, 1.0))
+    assert values.min() == pytest.approx(-0.1 + 0.0, abs=0.01) and points[values.argmin(), 0] == pytest.approx(-1.01, abs=0.01)

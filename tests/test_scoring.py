@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sectorlens.operators import evaluate as E
+from models import forecast_path
 from sectorlens.operators import garch_kernel as K
 from sectorlens.plans import study as S
 
@@ -34,7 +35,7 @@ def test_daily_forecasts_follow_the_fits(st, daily):
     row = daily.sort_values(["universe_id", "factor", "fold", "horizon", "trade_date"]).iloc[0]
     f = fits[(fits.universe_id == row.universe_id) & (fits.factor == row.factor) & (fits.fold == row.fold)].iloc[0]
     params = np.array([f.const, f.phi, f.omega, f.alpha, f.beta])
-    mu, V = K.forecast_path(params, f.last_y, f.last_resid, f.last_var, 21)
+    mu, V = forecast_path(params, f.last_y, f.last_resid, f.last_var, 21)
     assert row.pred_mean == pytest.approx(mu[row.step - 1] / 100, rel=1e-9)
     assert row.pred_vol == pytest.approx(math.sqrt(V[row.step - 1]) / 100, rel=1e-9)
     s = series[(series.universe_id == row.universe_id) & (series.factor == row.factor)].set_index("pos")

@@ -6,12 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from models import fit, forecast_path
 from sectorlens.operators import garch_kernel as K
 from sectorlens.operators.acf import autocorrelation, partial_autocorrelation
 from sectorlens.operators.evaluate import horizon_metrics, signal_bin
 from sectorlens.operators.folds import daily_folds, expanding_folds, weekly_folds
-from sectorlens.operators.garch import fit_folds, forecast_columns
-from sectorlens.plans.study import SERIES_KEYS, daily_forecasts_frame, describe_frame, weekly_series_frame
+from sectorlens.operators.garch import fit_folds, fit_series, forecast_columns
+from sectorlens.plans.study import (
+    SERIES_KEYS,
+    Study,
+    daily_forecasts_frame,
+    describe_frame,
+    weekly_as_model_series,
+    weekly_series_frame,
+)
 
 
 def _model_series(spark, lengths, seed=0):
@@ -56,12 +64,40 @@ def test_fold_fits_equal_direct_fits(spark):
     y = np.array([r.value for r in s.orderBy("pos").collect()]) * 100
     for f in fits:
         t = 252 + 21 * f.fold
-        direct = K.fit_garch(y[t - 252:t])
+        direct = fit(y[t - 252:t])
         assert f.converged and f.loglik == pytest.approx(direct.loglik, abs=1e-4)
         params = np.array([f.const, f.phi, f.omega, f.alpha, f.beta])
         assert K.loglik_at(params, y[t - 252:t]) == pytest.approx(f.loglik, rel=1e-10)
 
 
+@pytest.mark.parametrize("scheme", ["daily", "expanding", "weekly"])
+def test_no_fold_falls_short_of_its_own_wider_search(spark, scheme, sf0001):
+    study = Study(spark, sf0001)
+    data = weekly_as_model_series(study.weekly) if scheme == "weekly" else study.series
+    values = {}
+    for r in data.orderBy("pos").collect():
+        values.setdefault(tuple(r[k] for k in SERIES_KEYS), []).append(r["value"] * 100)
+    fits = study.fits(scheme).orderBy(*SERIES_KEYS, "fold").collect()
+    plan = {(*(r[k] for k in SERIES_KEYS), r.fold): r for r in study.plan((scheme,)).collect()}
+    assert len(fits) == len(plan) > 0
+    wider = [(phi, a, b) for phi in (None, 0.05, 0.5, 0.9, 1.2) for a, b in ((0.1, 0.8), (0.02, 0.95), (0.5, 0.1), (0.01, 0.1), (0.2, 0.8))]
+    for f in fits[::max(1, len(fits) // 40)]:
+        fold = plan[(*(f[k] for k in SERIES_KEYS), f.fold)]
+        y = np.array(values[tuple(f[k] for k in SERIES_KEYS)])[fold.train_start:fold.train_end]
+        assert f.converged and f.loglik > fit(y, starts=wider)["loglik"] - 1e-3
+        assert K.loglik_at([f.const, f.phi, f.omega, f.alpha, f.beta], y) == pytest.approx(f.loglik, abs=1e-6)
+
+
+def test_series_without_a_finite_maximum(spark):
+    rows = [(f, t, v) for f, values in {"constant": [2.0] * 60, "exact": [0.5 ** t for t in range(60)], "short": [1.0, 2.0, 4.0],
+                                        "gap": [1.0, None, 3.0, 2.0, 5.0], "six": [1.0, 3.0, 2.0, 5.0, 4.0, 4.5]}.items()
+            for t, v in enumerate(values)]
+    fits = {r["f"]: r for r in fit_series(spark.createDataFrame(rows, "f string, pos int, value double"), ["f"]).collect()}
+    assert {f: r["converged"] for f, r in fits.items()} == {"constant": False, "exact": False, "short": False, "gap": False, "six": True}
+    assert all(fits[f][c] is None for f in ("constant", "exact") for c in ("const", "loglik", "last_var"))
+    assert fits["constant"]["nobs"] == 59
+
+
 def test_forecast_columns_match_numpy(spark):
     params = (0.7, 0.93, 2.5, 0.12, 0.85)
     df = spark.createDataFrame([(*params, 80.0, 3.0, 9.0)],
@@ -70,7 +106,7 @@ def test_forecast_columns_match_numpy(spark):
     df = df.select("*", F.explode(F.sequence(F.lit(1), F.lit(21))).alias("step"))
     mu, var = forecast_columns(F.col("step"))
     got = df.select("step", mu.alias("mu"), var.alias("v")).orderBy("step").toPandas()
-    emu, ev = K.forecast_path(np.array(params), 80.0, 3.0, 9.0, 21)
+    emu, ev = forecast_path(np.array(params), 80.0, 3.0, 9.0, 21)
     np.testing.assert_allclose(got.mu, emu, rtol=1e-12)
     np.testing.assert_allclose(got.v, ev, rtol=1e-12)
 
