@@ -16,6 +16,7 @@ from sectorlens.config import INDEX_START, PRICE_START, VALUATION_REREAD_DAYS, V
 from sectorlens.functions.dates import roll_back_to_friday, weekdays_between
 from sectorlens.operators.panel import names_by_dates
 from sectorlens.plans.dashboard import Tables
+from sectorlens.sources.csv import csv_field
 from sectorlens.sources.responses import (
     classify_responses,
     classify_responses_frame,
@@ -381,12 +382,6 @@ def refresh_restart_points(spark: SparkSession, data_dir: str,
     )
 
 
-def _csv_field(name: Column) -> Column:
-    """``name`` as a CSV field, in quotes where it holds a comma, a quote or a line break."""
-    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(name.rlike('[",\\r\\n]'), quoted).otherwise(name)
-
-
 def wide_valuation_lines(panel: DataFrame, index_watchlist: DataFrame) -> DataFrame:
     """CSV lines of each market's wide panel, one file per market and year.
 
@@ -410,7 +405,7 @@ def wide_valuation_lines(panel: DataFrame, index_watchlist: DataFrame) -> DataFr
     body = body.withColumn("line_no", F.row_number().over(w)).drop("trade_date")
     header = body.select("universe_id", "year").distinct().join(names, "universe_id").select(
         "universe_id", "year", F.lit(0).alias("line_no"),
-        F.concat_ws(",", F.lit("날짜"), F.transform("cols", _csv_field)).alias("line"),
+        F.concat_ws(",", F.lit("날짜"), F.transform("cols", csv_field)).alias("line"),
     )
     return header.unionByName(body.select("universe_id", "year", "line_no", "line"))
 
