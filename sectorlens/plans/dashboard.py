@@ -420,3 +420,25 @@ def index_after_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return changes_after_stress(_dispersion(t), index_closes_frame(t.index_bars, t.markets)).select(
         "universe_id", "factor", "horizon", "regime", "n", "mean_pct", "median_pct", "worst_pct", "fall_share")
+
+
+def price_change_frame(aligned: DataFrame) -> DataFrame:
+    """Log change of each sector's price by calendar year, split into re-rating and growth of book value.
+
+    Only rows with a positive PBR and close count.  A year starts from the last such row
+    before it, however old, so that the years of a sector add up to its whole change.
+    """
+    year = F.year("trade_date").alias("year")
+    ends = aligned.where("pbr > 0 and close > 0").groupBy(*SECTOR_KEYS, year).agg(*[
+        F.struct(date("trade_date").alias("date"), by("close", "trade_date").alias("close"), by("pbr", "trade_date").alias("pbr")).alias(name)
+        for name, date, by in (("first", F.min, F.min_by), ("end", F.max, F.max_by))])
+    spans = ends.withColumn("start", F.coalesce(F.lag("end").over(series_window(SECTOR_KEYS, "year")), "first"))
+    parts = {c: 100 * F.log(F.col(f"end.{c}") / F.col(f"start.{c}")) for c in ("close", "pbr")}
+    return spans.select(*SECTOR_KEYS, "year", F.col("start.date").alias("start_date"), F.col("end.date").alias("end_date"),
+                        parts["close"].alias("price_pct"), parts["pbr"].alias("rerating_pct"),
+                        (parts["close"] - parts["pbr"]).alias("book_pct"))
+
+
+def price_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sector earned its yearly price change or only became dearer."""
+    return price_change_frame(_aligned(Tables(spark, data_dir)))

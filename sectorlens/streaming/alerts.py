@@ -1,77 +1,35 @@
-"""Dispersion-spike alerts maintained as valuations and closes stream in.
-
-Both landed tables are read as streams and appended, per batch id, to landed
-logs.  Once all that has arrived is logged, the alerts of every market with new rows
-are recomputed from the logs (a late row for an old date changes the rolling windows
-of all later dates of that market, so the market is the unit of recomputation) and
-written as a new version, with a row that names each market even if it has no
-alerts left.  A market's newest version counts.  Versions record the batches they
-cover, so a run that stopped before recomputing makes up for it the next time.
-"""
+"""Dispersion-spike alerts and the weekly stress report, maintained as valuations and closes stream in."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from sectorlens.plans.dashboard import (
-    Tables,
-    aligned_panels_frame,
-    daily_zscores_frame,
-    dispersion_frame,
-    stress_triggers_frame,
-)
+from sectorlens.plans.dashboard import stress_triggers_frame
+from sectorlens.plans.stress import weekly_stress_frame
 from sectorlens.sources.store import materialize, new_run_dir
-from sectorlens.sources.tables import read_table
-from sectorlens.streaming.common import read_batches, run_to_end, stream_table, write_batch
-
-ALERTS = ("universe_id bigint, factor string, trade_date date, z_std_z double, stress_until date, "
-          "pbr_batch int, bar_batch int, version int")
-
-
-def _log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return read_batches(spark, folder, StructType([*schema, StructField("micro_batch", IntegerType())]))
+from sectorlens.streaming.markets import MarketReport
 
+ALERTS = "universe_id bigint, factor string, trade_date date, z_std_z double, stress_until date"
+WEEKS = ("universe_id bigint, factor string, week_end date, last_std double, max_std_z double, "
+         "n_spikes bigint, n_stress_days bigint")
 
-def recompute_alerts(spark: SparkSession, run_dir: str, listings: DataFrame, pbr: DataFrame, bars: DataFrame) -> None:
-    """Write a new version of the alerts of all markets with rows in batches that no version covers yet."""
-    last = read_batches(spark, f"{run_dir}/alerts", ALERTS).agg(*[
-        F.coalesce(F.max(c), F.lit(-1)) for c in ("pbr_batch", "bar_batch", "version")]).first()
-    upto = [log.agg(F.coalesce(F.max("micro_batch"), F.lit(-1))).first()[0] for log in (pbr, bars)]
-    if upto == list(last[:2]):
-        return
-    tickers = bars.where(F.col("micro_batch") > last[1]).select("ticker").distinct()
-    touched = materialize(pbr.where(F.col("micro_batch") > last[0]).select("universe_id").unionByName(
-        listings.join(tickers, "ticker", "left_semi").select("universe_id")).distinct(), "touched_markets")
-    listed = listings.join(touched, "universe_id", "left_semi")
-    aligned = aligned_panels_frame(pbr.join(touched, "universe_id", "left_semi"), bars.join(listed, "ticker", "left_semi"), listed)
-    alerts = stress_triggers_frame(dispersion_frame(daily_zscores_frame(aligned)))
-    touched.unionByName(alerts, allowMissingColumns=True) \
-        .withColumns({"pbr_batch": F.lit(upto[0]), "bar_batch": F.lit(upto[1])}) \
-        .write.mode("overwrite").parquet(f"{run_dir}/alerts/version={last[2] + 1}")
 
+def dispersion_alerts(spark: SparkSession, data_dir: str, run_dir: str, max_files: int = 1) -> DataFrame:
+    return MarketReport(spark, run_dir, "alerts", ALERTS, stress_triggers_frame).follow(data_dir, max_files)
 
-def newest_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The alerts in each market's newest version."""
-    versions = read_batches(spark, f"{run_dir}/alerts", ALERTS)
-    newest = versions.groupBy("universe_id").agg(F.max("version").alias("version"))
-    return versions.join(newest, ["universe_id", "version"]).where("factor is not null") \
-        .select("universe_id", "factor", "trade_date", "z_std_z", "stress_until")
 
+def weekly_stress(spark: SparkSession, data_dir: str, run_dir: str, max_files: int = 1) -> DataFrame:
+    def build(dispersion: DataFrame) -> DataFrame:
+        return weekly_stress_frame(materialize(dispersion, "streamed_dispersion"))
 
-def dispersion_alerts(spark: SparkSession, data_dir: str, run_dir: str, max_files: int = 1) -> DataFrame:
-    t = Tables(spark, data_dir)
-    logs = []
-    for table in ("pbr_history", "etf_bars"):
-        folder = f"{run_dir}/{table}"
-        run_to_end(stream_table(spark, data_dir, table, max_files),
-                   lambda batch, batch_id, folder=folder: write_batch(batch, folder, batch_id), f"{run_dir}/checkpoint_{table}")
-        logs.append(_log(spark, folder, read_table(spark, data_dir, table).schema))
-    recompute_alerts(spark, run_dir, t.etf_listings, *logs)
-    return newest_alerts(spark, run_dir)
+    return MarketReport(spark, run_dir, "weekly_stress", WEEKS, build).follow(data_dir, max_files)
 
 
 def streaming_dispersion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispersion-spike triggers per market and factor, maintained as rows stream in."""
     return dispersion_alerts(spark, data_dir, new_run_dir(spark, "streaming_dispersion_alerts"))
+
+
+def streaming_weekly_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's dispersion, spikes and days under stress by week, maintained as rows stream in."""
+    return weekly_stress(spark, data_dir, new_run_dir(spark, "streaming_weekly_stress"))

@@ -5,9 +5,11 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from sectorlens.plans import bars, dashboard, ingest
-from sectorlens.streaming.alerts import dispersion_alerts
+from sectorlens.plans.stress import weekly_stress_frame
+from sectorlens.streaming.alerts import dispersion_alerts, weekly_stress
 from sectorlens.streaming.ingest import ingest_bars, ingest_responses
 
 
@@ -74,3 +76,19 @@ def test_alerts_follow_late_rows_across_a_restart(spark, sf001):
     versions = os.listdir(os.path.join(run_dir, "alerts"))
     assert _diff(dispersion_alerts(spark, root, run_dir), found) == 0
     assert sorted(os.listdir(os.path.join(run_dir, "alerts"))) == sorted(versions)
+
+
+def test_weekly_stress_is_corrected_by_late_rows(spark, sf001):
+    root, files = _split_copy(sf001, "etf_bars", 3)
+    target = os.path.join(root, "etf_bars.parquet")
+    run_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    found = []
+    # The oldest third arrives last.
+    for some in (files[:2], files[2:]):
+        for f in some:
+            shutil.copy(f, target)
+        found.append({tuple(r)[:3]: tuple(r)[3:] for r in weekly_stress(spark, root, run_dir).collect()})
+        batch = weekly_stress_frame(dashboard.dispersion_timeseries(spark, root)).collect()
+        assert found[-1].keys() == {tuple(r)[:3] for r in batch}
+        assert all(found[-1][tuple(r)[:3]] == pytest.approx(tuple(r)[3:], abs=1e-9) for r in batch)
+    assert any(found[0][k] != found[1][k] for k in found[0].keys() & found[1].keys())
