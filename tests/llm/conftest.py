@@ -14,6 +14,11 @@ def prose(seed: int, n: int) -> str:
     return " ".join(draw.choice(PROSE) + draw.choice(["", "", "s", "ing", "ed", "ly", "er"]) for _ in range(n))
 
 
+@pytest.fixture(scope="session")
+def make_prose():
+    return prose
+
+
 @pytest.fixture(scope="session")
 def odd_texts() -> list[str | None]:
     """Made up: empty, missing, blank, repeated, non-Latin and very long texts."""
