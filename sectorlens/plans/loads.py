@@ -42,7 +42,8 @@ def _held_values(rows: DataFrame, value: str, order: str) -> DataFrame:
 
 def _sector_spans(sides: list[DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
     """The load from which each sector has one name on both sides and that which brings a second one; names with their sectors."""
-    names = [side.groupBy("universe_id", "raw_name").agg(F.min("load_date").alias("since"))
+    # Written first, so that names are normalised once each and not in filters pushed down to every landed row.
+    names = [materialize(side.groupBy("universe_id", "raw_name").agg(F.min("load_date").alias("since")), "landed_names")
              .withColumn("sector", normalize_sector_name(F.col("raw_name"))) for side in sides]
     firsts = [n.groupBy(*SECTOR_KEYS).agg(F.array_sort(F.collect_list("since")).alias(f"since{i}")) for i, n in enumerate(names)]
     start, end = (f(F.get("since0", F.lit(i)), F.get("since1", F.lit(i))) for i, f in enumerate((F.greatest, F.least)))
