@@ -59,6 +59,11 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source
     have size 0 and count as documents without words; rows with a null source form a source
     of their own; repeated rows are drawn alike; an empty table gives no rows.  The same
     rows and seed always give the same plan, wherever the rows lie.
+
+    Documents are drawn one by one, so a source misses its target by chance: with ``f`` the
+    fraction of its rate, by ``sqrt(f * (1 - f) * sum(size ** 2))`` words in the usual case.
+    That is up to 7% of the source's size for 50 documents of one length, more where few long
+    documents hold most words, and vanishes as a source grows.
     """
     sizes = materialize(docs.select(F.col(id_col), F.col(source).alias("source"), word_count(text).alias("size")), "mix_sizes")
     targets = materialize(source_targets(sizes, **shares).withColumnRenamed("source", "name"), "mix_targets")
