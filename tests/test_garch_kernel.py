@@ -97,6 +97,13 @@ def test_folds_fitted_together_equal_folds_fitted_alone():
     assert [*together] == pytest.approx([fit(p, starts=STARTS)["loglik"] for p in parts], abs=1e-5)
 
 
+def test_filter_is_the_same_for_few_and_many_points():
+    rng = np.random.default_rng(5)
+    u, coef = rng.random((K.MANY_POINTS + 5, 90)), rng.random(K.MANY_POINTS + 5)
+    few = np.concatenate([K.linear_filter(u[i:i + 5], coef[i:i + 5], coef[i:i + 5]) for i in range(0, len(u), 5)])
+    np.testing.assert_allclose(K.linear_filter(u, coef, coef), few, rtol=1e-12)
+
+
 def test_forecast_variance_accumulates_mean_uncertainty():
     params = np.array([1.0, 0.5, 0.2, 0.1, 0.8])
     mu, V = forecast_path(params, 3.0, 0.5, 1.2, 3)
