@@ -97,6 +97,27 @@ def test_folds_fitted_together_equal_folds_fitted_alone():
     assert [*together] == pytest.approx([fit(p, starts=STARTS)["loglik"] for p in parts], abs=1e-5)
 
 
+def test_optima_are_followed_through_folds_in_line(monkeypatch):
+    """As good as searching every fold, for far less work; also where another optimum takes over on the way."""
+    from sectorlens.operators import garch as G
+
+    steady, turning = simulate(620, seed=11), simulate(520, phi=0.2, alpha=0.1, beta=0.2, seed=3)
+    turning[460:] += np.where(np.arange(60) % 7 == 0, 9.0, 0.0)
+    evaluated = []
+    objective = K.objective
+    monkeypatch.setattr(K, "objective", lambda model, theta, *rest: evaluated.append(len(theta)) or objective(model, theta, *rest))
+    for y in (steady, turning):
+        folds = [y[:t] for t in range(420, len(y))]
+        work = []
+        for search in (lambda: G.fits_in_line(K.Model(), folds, np.array(G.STARTS, float), np.array(G.SCOUTS, float)),
+                       lambda: G.local_fits(K.Model(), folds, np.array(G.WIDE_STARTS, float))):
+            evaluated.clear()
+            work.append((search().groupby("at")["loglik"].max(), sum(evaluated)))
+        (found, few), (wide, many) = work
+        assert list(found.index) == list(range(len(folds))) and (found - wide).min() > -1e-3
+        assert y is turning or few < many / 10
+
+
 def test_filter_is_the_same_for_few_and_many_points():
     rng = np.random.default_rng(5)
     u, coef = rng.random((K.MANY_POINTS + 5, 90)), rng.random(K.MANY_POINTS + 5)
