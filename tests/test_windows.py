@@ -102,3 +102,17 @@ def test_ewma_trend_lines_job_matches_pandas(spark, sf0001):
             mine = got[(got.universe_id == u) & (got.factor == f) & (got.span == span)].sort_values("trade_date")
             np.testing.assert_allclose(mine.ema.astype(float).to_numpy(), x.ewm(span=span, adjust=False).mean(),
                                        rtol=1e-10, equal_nan=True)
+
+
+def test_tasks_of_windows_hold_no_more_rows_as_tables_grow(spark, monkeypatch):
+    from sectorlens.operators import windows
+    from sectorlens.plans.dashboard import daily_zscores_frame
+    from sectorlens.sources.store import materialize
+
+    monkeypatch.setattr(windows, "TASK_ROWS", 100)
+    aligned = materialize(spark.range(4000).selectExpr(
+        "id % 80 universe_id", "'a' sector", "date_add(date'2020-01-01', cast(id div 80 as int)) trade_date",
+        "double(id % 7) pbr", "double(id % 5 + 1) close"), "aligned")
+    scored = daily_zscores_frame(aligned, window=5).rdd.glom().map(lambda rows: [r["universe_id"] for r in rows]).collect()
+    assert len(scored) == 40 and max(map(len, scored)) < 500
+    assert sum(len(set(task)) for task in scored) == 80
