@@ -14,11 +14,20 @@ WEEKS = ("universe_id bigint, factor string, week_end date, last_std double, max
          "n_spikes bigint, n_stress_days bigint")
 
 
-def dispersion_alerts(spark: SparkSession, data_dir: str, run_dir: str, max_files: int = 1) -> DataFrame:
-    return MarketReport(spark, run_dir, "alerts", ALERTS, stress_triggers_frame).follow(data_dir, max_files)
+def _alerts(spark: SparkSession, run_dir: str) -> MarketReport:
+    return MarketReport(spark, run_dir, "alerts", ALERTS, stress_triggers_frame)
 
 
-def weekly_stress(spark: SparkSession, data_dir: str, run_dir: str, max_files: int = 1) -> DataFrame:
+def dispersion_alerts(spark: SparkSession, data_dir: str, run_dir: str, max_files: int | None = None) -> DataFrame:
+    return _alerts(spark, run_dir).follow(data_dir, max_files)
+
+
+def newest_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The alerts that stand under ``run_dir``, without taking in what has arrived since."""
+    return _alerts(spark, run_dir).newest()
+
+
+def weekly_stress(spark: SparkSession, data_dir: str, run_dir: str, max_files: int | None = None) -> DataFrame:
     def build(dispersion: DataFrame) -> DataFrame:
         return weekly_stress_frame(materialize(dispersion, "streamed_dispersion"))
 

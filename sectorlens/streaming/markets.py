@@ -35,7 +35,7 @@ class MarketReport:
         self.spark, self.run_dir, self.build = spark, run_dir, build
         self.folder, self.schema = f"{run_dir}/{name}", f"{columns}, {COVERED}"
 
-    def follow(self, data_dir: str, max_files: int = 1) -> DataFrame:
+    def follow(self, data_dir: str, max_files: int | None = None) -> DataFrame:
         """Take in all that has arrived in ``data_dir`` and return the report."""
         logs = []
         for table in ("pbr_history", "etf_bars"):

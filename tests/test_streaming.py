@@ -92,3 +92,16 @@ def test_weekly_stress_is_corrected_by_late_rows(spark, sf001):
         assert found[-1].keys() == {tuple(r)[:3] for r in batch}
         assert all(found[-1][tuple(r)[:3]] == pytest.approx(tuple(r)[3:], abs=1e-9) for r in batch)
     assert any(found[0][k] != found[1][k] for k in found[0].keys() & found[1].keys())
+
+
+def test_many_landed_files_are_few_micro_batches(spark, sf0001, tmp_path):
+    from pathlib import Path
+
+    from sectorlens.plans.ingest import response_outcome_counts
+    from sectorlens.streaming.ingest import count_outcomes
+
+    for name in ("pbr_responses", "index_watchlist"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(6).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    got = count_outcomes(spark, f"{tmp_path}/in", f"{tmp_path}/run")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, response_outcome_counts(spark, sf0001).select(got.columns).collect()))
+    assert len([p for p in Path(tmp_path, "run/checkpoint/commits").iterdir() if p.name.isdigit()]) == 1
