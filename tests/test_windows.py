@@ -116,3 +116,16 @@ def test_tasks_of_windows_hold_no_more_rows_as_tables_grow(spark, monkeypatch):
     scored = daily_zscores_frame(aligned, window=5).rdd.glom().map(lambda rows: [r["universe_id"] for r in rows]).collect()
     assert len(scored) == 40 and max(map(len, scored)) < 500
     assert sum(len(set(task)) for task in scored) == 80
+
+
+def test_tasks_that_align_panels_hold_no_more_rows_as_tables_grow(spark, monkeypatch):
+    from sectorlens.operators import windows
+    from sectorlens.operators.panel import align_panels
+    from sectorlens.sources.store import materialize
+
+    monkeypatch.setattr(windows, "TASK_ROWS", 100)
+    rows = spark.range(2000).selectExpr("id % 20 universe_id", "'KRX 은행' index_name", "'KODEX 은행' etf_name",
+                                        "date_add(date'2020-01-01', cast(id div 20 as int)) trade_date", "double(id) pbr", "double(-id) close")
+    stored = materialize(rows, "rows")
+    tasks = align_panels(stored, stored).rdd.glom().map(len).collect()
+    assert len(tasks) == 40 and sum(tasks) == 2000 and max(tasks) < 150
