@@ -17,6 +17,7 @@ from sectorlens.plans.study import (
     Study,
     daily_forecasts_frame,
     describe_frame,
+    fitted_folds,
     weekly_as_model_series,
     weekly_series_frame,
 )
@@ -158,3 +159,11 @@ def test_signal_bins(spark):
     label, order = signal_bin(F.abs(F.col("z")))
     got = [(r[0], r[1]) for r in df.select(label, order).collect()]
     assert got == [(None, None), ("0-0.5", 0), ("0.5-1.0", 1), ("0.5-1.0", 1), (">4.0", 5)]
+
+
+def test_forecasts_are_spread_over_tasks(spark):
+    folds = spark.range(100).selectExpr("1L universe_id", "'pbr' factor", "'raw' variant", "'daily' scheme", "int(id) fold")
+    found = fitted_folds(folds, folds.selectExpr("*", "2 nobs", "0D phi"), "daily")
+    tasks = found.select("fold", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["fold"] for r in tasks) == list(range(100))
+    assert len({r["task"] for r in tasks}) > 10
