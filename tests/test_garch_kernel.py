@@ -155,3 +155,12 @@ def test_search_leaves_saddles_and_finds_both_minima():
     start = np.array([[0.0251, 0.0], [2.0, 1.0], [-3.0, 2.0], [-0.9, 0.1]])
     points, values, rows = minimise(double_well, start, np.zeros(4, int), np.full(4, 1.0))
     assert values.min() == pytest.approx(-0.1 + 0.0, abs=0.01) and points[values.argmin(), 0] == pytest.approx(-1.01, abs=0.01)
+
+
+def test_starts_with_one_phi_share_their_level(monkeypatch):
+    data, medians, median = K.sample([simulate(200), simulate(150)]), [], np.median
+    monkeypatch.setattr(np, "median", lambda x: medians.append(len(x)) or median(x))
+    starts = np.array([[phi, alpha, 0.5, np.nan, np.nan] for phi in (0.2, 0.7) for alpha in (0.1, 0.2, 0.3)])
+    found = K.start_points(K.Model(), data, np.repeat([0, 1], 6), np.tile(starts, (2, 1)))
+    assert sorted(medians) == [149, 149, 199, 199]
+    assert found[0, 0] == median(data.y[0] - 0.2 * data.x[0, 1])
