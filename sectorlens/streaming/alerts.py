@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorlens.plans.dashboard import stress_triggers_frame
 from sectorlens.plans.stress import weekly_stress_frame
-from sectorlens.sources.store import materialize, new_run_dir
+from sectorlens.sources.store import new_run_dir, store_panel
 from sectorlens.streaming.markets import MarketReport
 
 ALERTS = "universe_id bigint, factor string, trade_date date, z_std_z double, stress_until date"
@@ -29,7 +29,7 @@ def newest_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def weekly_stress(spark: SparkSession, data_dir: str, run_dir: str, max_files: int | None = None) -> DataFrame:
     def build(dispersion: DataFrame) -> DataFrame:
-        return weekly_stress_frame(materialize(dispersion, "streamed_dispersion"))
+        return weekly_stress_frame(store_panel(dispersion, "streamed_dispersion"))
 
     return MarketReport(spark, run_dir, "weekly_stress", WEEKS, build).follow(data_dir, max_files)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sectorlens.plans.dashboard import Tables, aligned_panels_frame, daily_zscores_frame, dispersion_frame
-from sectorlens.sources.store import materialize
+from sectorlens.sources.store import materialize, store_panel
 from sectorlens.sources.tables import read_table
 from sectorlens.streaming.common import read_batches, run_to_end, stream_table, write_batch
 
@@ -59,7 +59,7 @@ class MarketReport:
             listings.join(tickers, "ticker", "left_semi").select("universe_id")).distinct(), "touched_markets")
         listed = listings.join(touched, "universe_id", "left_semi")
         aligned = aligned_panels_frame(pbr.join(touched, "universe_id", "left_semi"), bars.join(listed, "ticker", "left_semi"), listed)
-        report = self.build(dispersion_frame(daily_zscores_frame(materialize(aligned, "streamed_aligned"))))
+        report = self.build(dispersion_frame(daily_zscores_frame(store_panel(aligned, "streamed_aligned"))))
         touched.unionByName(report, allowMissingColumns=True) \
             .withColumns({"pbr_batch": F.lit(upto[0]), "bar_batch": F.lit(upto[1])}) \
             .write.mode("overwrite").parquet(f"{self.folder}/version={last[2] + 1}")

@@ -129,3 +129,16 @@ def test_tasks_that_align_panels_hold_no_more_rows_as_tables_grow(spark, monkeyp
     stored = materialize(rows, "rows")
     tasks = align_panels(stored, stored).rdd.glom().map(len).collect()
     assert len(tasks) == 40 and sum(tasks) == 2000 and max(tasks) < 150
+
+
+def test_files_of_stored_panels_hold_no_more_rows_as_tables_grow(spark, monkeypatch):
+    from sectorlens.plans.dashboard import daily_zscores_frame, dispersion_frame
+    from sectorlens.sources import store
+
+    monkeypatch.setattr(store, "PANEL_FILE_ROWS", 100)
+    aligned = store.store_panel(spark.range(0, 4000, 1, 1).selectExpr(
+        "id % 8 universe_id", "'a' sector", "date_add(date'2020-01-01', cast(id div 8 as int)) trade_date",
+        "double(id % 7) pbr", "double(id % 5 + 1) close"), "aligned")
+    cross_sections = dispersion_frame(daily_zscores_frame(aligned, window=5), window=5)
+    assert aligned.count() == 4000 and len(aligned.inputFiles()) == 40
+    assert cross_sections.count() == 8000 and len(cross_sections.inputFiles()) >= 80
