@@ -1,5 +1,6 @@
 """The arithmetic of volatility fits: filter, gradient, parameter recovery, constraints, forecasts."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -164,3 +165,20 @@ def test_starts_with_one_phi_share_their_level(monkeypatch):
     found = K.start_points(K.Model(), data, np.repeat([0, 1], 6), np.tile(starts, (2, 1)))
     assert sorted(medians) == [149, 149, 199, 199]
     assert found[0, 0] == median(data.y[0] - 0.2 * data.x[0, 1])
+
+
+def test_likelihood_of_long_series_goes_in_blocks(monkeypatch):
+    rng = np.random.default_rng(3)
+    data = K.sample([simulate(n, seed=n) for n in (3000, 2990, 2700)])
+    at = np.sort(rng.integers(0, 3, 300))
+    theta = np.column_stack([np.zeros(300), np.full(300, 0.9), np.full(300, 0.3), rng.uniform(0.5, 2, (300, 2))])
+    assert len(data.by_row) == 3
+    tracemalloc.start()
+    value, slope = K.objective(K.Model(), theta, data, at)
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 4 * 8 * 3000 * 300  # residuals, variances and little else as long as the series
+    monkeypatch.setattr(K, "LONG", 10 ** 9)
+    whole = K.objective(K.Model(), theta, data, at)
+    np.testing.assert_allclose(value, whole[0], rtol=1e-12)
+    np.testing.assert_allclose(slope, whole[1], rtol=1e-9, atol=1e-12)
